@@ -109,3 +109,20 @@ def mean_as_double(c: Column | str) -> Column:
     """Mean as a double computed from the exact sum, also for DECIMAL inputs."""
     x = col_of(c)
     return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def ntz_to_instant(c: Column | str) -> Column:
+    """A zoneless UTC wall time as an instant (TIMESTAMP), whatever the session time zone.
+
+    Streaming watermarks and event-time windows need instants.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_of(c)))
+
+
+def instant_to_ntz(c: Column | str) -> Column:
+    """An instant as its zoneless UTC wall time, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), _epoch_ntz())

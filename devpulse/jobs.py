@@ -8,6 +8,8 @@ and return what they read back from there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,9 @@ from devpulse.plans import (commits, correlation, dashboard, landing_health, loa
                             snapshots, staging)
 from devpulse.session import new_work_dir
 from devpulse.sources import parse
-from devpulse.sources.landing import read_landed, read_table
+from devpulse.sources.landing import read_landed, read_table, table_path
 from devpulse.sources.warehouse import Warehouse
-
-from functools import reduce
+from devpulse.streaming import incremental
 
 
 # --------------------------------------------------------------------------- shared inputs
@@ -397,3 +398,56 @@ def repo_detail_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "activity-csv")
     table = _state(spark, data_dir).drop("id")
     return staging.inferred_schema_report(spark, table, f"{root}/repo_analysis_csv")
+
+
+# --------------------------------------------------------------------------- streams
+
+def _paths(data_dir: str, names) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in names}
+
+
+def stream_dedup_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-dedup")
+    return incremental.dedup_deliveries(spark, _paths(data_dir, LANDED_TABLES), f"{root}/landing_dedup",
+                                        f"{root}/checkpoint")
+
+
+def stream_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-quarantine")
+    return incremental.quarantine_rejects(spark, _paths(data_dir, LANDED_TABLES), f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_tag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_dir(spark, "stream-tag-days")
+    return incremental.tag_daily_counts(spark, table_path(data_dir, "question_pages"), f"{root}/out",
+                                        f"{root}/checkpoint")
+
+
+def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, root = _warehouse(spark, "stream-alerts")
+    return incremental.status_alerts(spark, _paths(data_dir, LANDED_TABLES), wh, f"{root}/out", f"{root}/checkpoint")
+
+
+def stream_commit_latest_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, root = _warehouse(spark, "stream-commit-series")
+    return incremental.commit_latest_series(spark, table_path(data_dir, "commit_activity_responses"), wh,
+                                            f"{root}/checkpoint")
+
+
+def stream_popular_repos_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, root = _warehouse(spark, "stream-popular-repos")
+    return incremental.popular_repos_insert(spark, table_path(data_dir, "repo_search_pages"), wh,
+                                            f"{root}/checkpoint", read_table(spark, data_dir, "popular_repos_state"))
+
+
+def stream_questions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, root = _warehouse(spark, "stream-questions")
+    return incremental.questions_refresh(spark, table_path(data_dir, "question_pages"), wh, f"{root}/out",
+                                         f"{root}/checkpoint")
+
+
+def stream_repo_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, root = _warehouse(spark, "stream-activity")
+    paths = _paths(data_dir, ["repo_search_pages", "repo_detail_responses", "commit_activity_responses"])
+    return incremental.repo_activity_upsert(spark, paths, wh, f"{root}/out", f"{root}/checkpoint",
+                                            _state(spark, data_dir))

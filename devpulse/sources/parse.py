@@ -86,21 +86,26 @@ def object_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
-def _items_pages(landing: DataFrame, schema: StructType, require_ok_status: bool) -> DataFrame:
-    pages = distinct_responses(landing)
+def _items_pages(landing: DataFrame, schema: StructType, require_ok_status: bool, dedup: bool = True) -> DataFrame:
+    pages = distinct_responses(landing) if dedup else landing
     if require_ok_status:
         pages = pages.where(F.col("status") == 200)
+    extra = [c for c in ("landed_at",) if c in landing.columns]
     parsed = pages.where(is_json_object(F.col("body"))).select(
-        *ENVELOPE, F.from_json("body", schema).alias("j"))
+        *ENVELOPE, *extra, F.from_json("body", schema).alias("j"))
     return parsed.where(F.col("j.items").isNotNull())
 
 
-def repo_search_hits(landing: DataFrame) -> DataFrame:
-    """One typed row per repository listed on a valid search page, with its 0-based position."""
-    pages = _items_pages(landing, SEARCH_BODY, require_ok_status=True)
-    hits = pages.select(*ENVELOPE, F.posexplode("j.items").alias("position", "item"))
+def repo_search_hits(landing: DataFrame, dedup: bool = True, with_landed_at: bool = False) -> DataFrame:
+    """One typed row per repository listed on a valid search page, with its 0-based position.
+
+    With ``dedup`` off, re-delivered pages are not dropped (a stream drops them with state).
+    """
+    pages = _items_pages(landing, SEARCH_BODY, require_ok_status=True, dedup=dedup)
+    extra = ["landed_at"] if with_landed_at else []
+    hits = pages.select(*ENVELOPE, *extra, F.posexplode("j.items").alias("position", "item"))
     return hits.select(
-        "response_id", "run_date", "request_key", "request_order", "fetched_at",
+        "response_id", "run_date", "request_key", "request_order", "fetched_at", *extra,
         F.col("position").cast("int").alias("position"),
         F.col("item.full_name").alias("full_name"),
         F.col("item.language").alias("language"),
@@ -162,9 +167,9 @@ def commit_series_usable(status: Column, body: Column) -> Column:
     return not_pending & F.coalesce(is_array | empty_object, F.lit(False))
 
 
-def parse_commit_weeks(landing: DataFrame) -> DataFrame:
+def parse_commit_weeks(landing: DataFrame, dedup: bool = True) -> DataFrame:
     """Usable commit-activity responses with their parsed week structs."""
-    responses = distinct_responses(landing)
+    responses = distinct_responses(landing) if dedup else landing
     usable = responses.where(commit_series_usable(F.col("status"), F.col("body")))
     is_array = F.json_array_length("body").isNotNull()
     weeks = F.when(is_array, F.from_json("body", WEEKS)).otherwise(F.array().cast(WEEKS))
@@ -176,9 +181,9 @@ def week_totals(weeks: Column) -> Column:
     return F.transform(weeks, lambda w: F.coalesce(w["total"], F.lit(0).cast("bigint")))
 
 
-def commit_activity_series(landing: DataFrame) -> DataFrame:
+def commit_activity_series(landing: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per usable weekly-commit response with its totals; pending and broken responses give none."""
-    weeks = parse_commit_weeks(landing)
+    weeks = parse_commit_weeks(landing, dedup)
     totals = week_totals(F.col("weeks"))
     return weeks.select(
         "response_id", "run_date", "repository", "status", "fetched_at",
@@ -200,9 +205,9 @@ def latest_commit_weeks(landing: DataFrame) -> DataFrame:
                     ["run_date", "status", "weeks"])
 
 
-def question_hits(landing: DataFrame) -> DataFrame:
+def question_hits(landing: DataFrame, dedup: bool = True) -> DataFrame:
     """One typed row per question listed on a page whose body holds an items array (status not checked)."""
-    pages = _items_pages(landing, QUESTION_BODY, require_ok_status=False)
+    pages = _items_pages(landing, QUESTION_BODY, require_ok_status=False, dedup=dedup)
     hits = pages.select(*ENVELOPE, F.posexplode("j.items").alias("position", "item"))
     return hits.select(
         "response_id", "run_date", "request_key", "request_order", "fetched_at",

@@ -45,8 +45,9 @@ class Warehouse:
         """Writes ``df`` to a new version and points the table at it (rows and schema replaced)."""
         path = self._new_version(table)
         df.write.mode("errorifexists").parquet(path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet LOCATION '{path}'")
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
