@@ -96,7 +96,9 @@ DETAIL_RECORDS_CTE = f"""
                {_iso('body', '$.updated_at')} AS updated_at,
                {_iso('body', '$.pushed_at')} AS pushed_at,
                CASE WHEN json_type(body, '$.license') = 'OBJECT'
-                    THEN coalesce({_str('body', '$.license.key')}, 'none') ELSE 'none' END AS license
+                    THEN coalesce({_str('body', '$.license.key')}, 'none') ELSE 'none' END AS license,
+               CASE WHEN json_type(body, '$.topics') = 'ARRAY' THEN json_extract_string(body, '$.topics[*]') END
+                   AS topics
         FROM detail_typed
         WHERE jt = 'OBJECT'
           AND (CASE WHEN jt = 'OBJECT' THEN NOT list_contains(json_keys(body), 'message') END)
@@ -109,7 +111,7 @@ REPO_DETAIL_RECORDS_SQL = "WITH" + DETAIL_RECORDS_CTE + """
 
 REPO_SNAPSHOT_CTE = DETAIL_RECORDS_CTE + """, repo_snapshot AS (
         SELECT d.repository, d.stars, d.forks, d.open_issues, d.language, d.updated_at, d.archived,
-               d.pushed_at, d.license, s.first_seen, s.last_seen, s.n_lookups
+               d.pushed_at, d.license, d.topics, s.first_seen, s.last_seen, s.n_lookups
         FROM (SELECT * FROM detail_records
               QUALIFY row_number() OVER (PARTITION BY repository ORDER BY fetched_at DESC, response_id DESC) = 1) d
         JOIN (SELECT repository, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
@@ -130,14 +132,16 @@ COMMIT_SERIES_CTE = f"""
     ), commit_series AS (
         SELECT response_id, run_date, request_key AS repository, status, fetched_at,
                CAST(CASE WHEN jt = 'ARRAY' THEN json_array_length(body) ELSE 0 END AS INTEGER) AS n_weeks,
-               CASE WHEN jt = 'ARRAY' THEN {_WEEK_TOTALS} ELSE CAST([] AS BIGINT[]) END AS week_totals
+               CASE WHEN jt = 'ARRAY' THEN {_WEEK_TOTALS} ELSE CAST([] AS BIGINT[]) END AS week_totals,
+               body
         FROM commit_typed
         WHERE coalesce(status <> 202, true)
           AND (jt = 'ARRAY' OR (jt = 'OBJECT' AND (CASE WHEN jt = 'OBJECT' THEN len(json_keys(body)) = 0 END)))
     )"""
 
 COMMIT_ACTIVITY_SERIES_SQL = "WITH" + COMMIT_SERIES_CTE + """
-    SELECT *, CAST(coalesce(list_sum(week_totals), 0) AS BIGINT) AS total_commits FROM commit_series"""
+    SELECT * EXCLUDE (body), CAST(coalesce(list_sum(week_totals), 0) AS BIGINT) AS total_commits
+    FROM commit_series"""
 
 QUESTION_HITS_CTE = _items("question_pages", False) + f""", question_hits AS (
         SELECT response_id, run_date, request_key, request_order, fetched_at, CAST(position AS INTEGER) AS position,
@@ -481,6 +485,436 @@ LANDING_DELAY_STATS_SQL = " UNION ALL ".join(
     for t in ("repo_search_pages", "repo_detail_responses", "commit_activity_responses", "question_pages",
               "answer_pages"))
 
+# --------------------------------------------------------------------------- loads
+
+_LANGS20 = ("('python', 'javascript', 'java', 'go', 'typescript', 'c++', 'c#', 'ruby', 'rust', 'kotlin', 'php', "
+            "'swift', 'scala', 'dart', 'shell', 'r', 'elixir', 'haskell', 'objective-c', 'perl')")
+
+
+def _leaderboard_candidates(per: str) -> str:
+    """Leaderboard candidates of each ``per`` group (a run and searched language, or one page)."""
+    return f""", lb_candidates AS (
+        SELECT * FROM search_hits
+        WHERE request_key IN {_LANGS20}
+          AND full_name IS NOT NULL AND stargazers_count IS NOT NULL AND forks_count IS NOT NULL
+          AND open_issues_count IS NOT NULL AND updated_at IS NOT NULL
+          AND lower(language) = request_key AND stargazers_count > 1000
+    ), lb_once AS (
+        SELECT * FROM lb_candidates
+        QUALIFY row_number() OVER (PARTITION BY {per}, full_name ORDER BY request_order, fetched_at, position) = 1
+    ), lb_batch AS (
+        SELECT run_date, request_order, fetched_at, position, landed_at, response_id,
+               full_name AS name, request_key AS language,
+               CAST(stargazers_count AS INTEGER) AS stars, CAST(forks_count AS INTEGER) AS forks,
+               CAST(open_issues_count AS INTEGER) AS open_issues, updated_at AS last_updated,
+               {_dec('stargazers_count / CASE WHEN forks_count <> 0 THEN forks_count ELSE 1 END', 2)}
+                   AS stars_forks_ratio
+        FROM lb_once
+        QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY stargazers_count DESC, full_name ASC) <= 20
+    )"""
+
+
+SEARCH_HITS_WITH_LANDING_CTE = SEARCH_HITS_CTE.replace(
+    "SELECT response_id, run_date, request_key, request_order, fetched_at, CAST(position AS INTEGER) AS position,",
+    "SELECT response_id, run_date, request_key, request_order, fetched_at, landed_at, "
+    "CAST(position AS INTEGER) AS position,")
+
+LEADERBOARD_BATCH_CTE = SEARCH_HITS_WITH_LANDING_CTE + _leaderboard_candidates("run_date, request_key")
+
+_LB_COLUMNS = "name, language, stars, forks, open_issues, last_updated, stars_forks_ratio"
+
+POPULAR_REPOS_LOAD_SQL = "WITH" + LEADERBOARD_BATCH_CTE + f"""
+    SELECT {_LB_COLUMNS} FROM popular_repos_state
+    UNION ALL
+    SELECT {_LB_COLUMNS} FROM lb_batch
+    WHERE name NOT IN (SELECT name FROM popular_repos_state)
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY run_date, request_order, fetched_at, position) = 1"""
+
+POPULAR_REPOS_REFRESH_SQL = "WITH" + LEADERBOARD_BATCH_CTE + f"""
+    SELECT {_LB_COLUMNS} FROM popular_repos_state WHERE name NOT IN (SELECT name FROM lb_batch)
+    UNION ALL
+    SELECT {_LB_COLUMNS} FROM lb_batch
+    QUALIFY row_number() OVER (PARTITION BY name
+                               ORDER BY run_date DESC, request_order DESC, fetched_at DESC, position DESC) = 1"""
+
+STREAM_POPULAR_REPOS_INSERT_SQL = "WITH" + SEARCH_HITS_WITH_LANDING_CTE + _leaderboard_candidates("response_id") + \
+    f"""
+    SELECT {_LB_COLUMNS} FROM popular_repos_state
+    UNION ALL
+    SELECT {_LB_COLUMNS} FROM lb_batch
+    WHERE name NOT IN (SELECT name FROM popular_repos_state)
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY landed_at, response_id, position) = 1"""
+
+ACTIVITY_BATCH_CTE = SEARCH_HITS_CTE + f""", searched AS (
+        SELECT DISTINCT run_date, full_name AS repository FROM search_hits
+        WHERE request_key = 'pushed:>2024-12-01 stars:>1000' AND CAST(pushed_at AS DATE) > DATE '2024-12-01'
+          AND stargazers_count > 1000 AND full_name IS NOT NULL
+    ), det AS (
+        SELECT run_date, request_key AS repository, body, {_guarded('body')} AS jt
+        FROM (SELECT DISTINCT * FROM repo_detail_responses)
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), det_ok AS (
+        SELECT * FROM det
+        WHERE jt = 'OBJECT' AND (CASE WHEN jt = 'OBJECT' THEN NOT list_contains(json_keys(body), 'message') END)
+    ), com AS (
+        SELECT run_date, request_key AS repository, status, body, {_guarded('body')} AS jt
+        FROM (SELECT DISTINCT * FROM commit_activity_responses)
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), com_ok AS (
+        SELECT run_date, repository,
+               CASE WHEN jt = 'ARRAY' THEN {_WEEK_TOTALS} ELSE CAST([] AS BIGINT[]) END AS totals
+        FROM com
+        WHERE coalesce(status <> 202, true)
+          AND (jt = 'ARRAY' OR (jt = 'OBJECT' AND (CASE WHEN jt = 'OBJECT' THEN len(json_keys(body)) = 0 END)))
+    ), base AS (
+        SELECT s.run_date, s.repository,
+               coalesce({_int('d.body', '$.stargazers_count')}, 0) AS stars,
+               coalesce({_int('d.body', '$.forks_count')}, 0) AS forks,
+               coalesce({_int('d.body', '$.open_issues_count')}, 0) AS open_issues,
+               CASE WHEN NOT list_contains(json_keys(d.body), 'language') THEN 'Unknown'
+                    ELSE {_str('d.body', '$.language')} END AS language,
+               {_iso('d.body', '$.updated_at')} AS last_updated,
+               CAST(coalesce(list_sum(c.totals), 0) AS BIGINT) AS total, len(c.totals) AS n
+        FROM searched s JOIN det_ok d USING (run_date, repository) JOIN com_ok c USING (run_date, repository)
+    ), rounded AS (
+        SELECT *,
+               CASE WHEN n = 0 THEN 0
+                    ELSE (total * 100) // n + CASE WHEN 2 * ((total * 100) % n) > n THEN 1
+                                                   WHEN 2 * ((total * 100) % n) = n THEN ((total * 100) // n) % 2
+                                                   ELSE 0 END END AS avg_cents
+        FROM base
+    ), activity_batch AS (
+        SELECT run_date, repository, CAST(stars AS INTEGER) AS stars, CAST(forks AS INTEGER) AS forks,
+               CAST(total AS INTEGER) AS total_commits_last_year,
+               CAST(CAST(avg_cents AS DECIMAL(18, 0)) / 100 AS DECIMAL(10, 2)) AS avg_weekly_commits,
+               CAST(open_issues AS INTEGER) AS open_issues, language, last_updated,
+               CASE WHEN stars > 0 THEN {_dec('total / stars', 4)} ELSE CAST(0 AS DECIMAL(10, 4)) END
+                   AS commits_per_star,
+               {_dec('0.6 * (avg_cents / 100.0) + 0.4 * open_issues', 2)} AS activity_score
+        FROM rounded
+    )"""
+
+REPO_ACTIVITY_BATCH_SQL = "WITH" + ACTIVITY_BATCH_CTE + " SELECT * FROM activity_batch"
+
+# The activity table after the load. New repositories may get any distinct ids above the stored maximum, so
+# their id is left NULL here and tests check those ids apart.
+REPO_ACTIVITY_LOAD_WITHOUT_NEW_IDS_SQL = "WITH" + ACTIVITY_BATCH_CTE + """, latest AS (
+        SELECT * FROM activity_batch QUALIFY row_number() OVER (PARTITION BY repository ORDER BY run_date DESC) = 1
+    )
+    SELECT id, repository, stars, forks, total_commits_last_year, avg_weekly_commits, open_issues, language,
+           last_updated, analysis_date, commits_per_star, activity_score
+    FROM repo_analysis_state WHERE repository NOT IN (SELECT repository FROM latest)
+    UNION ALL
+    SELECT s.id, l.repository, l.stars, l.forks, l.total_commits_last_year, l.avg_weekly_commits,
+           l.open_issues, l.language, l.last_updated, l.run_date, l.commits_per_star, l.activity_score
+    FROM latest l LEFT JOIN repo_analysis_state s ON l.repository = s.repository"""
+
+QUESTION_EXTRACT_CTE = QUESTION_HITS_CTE + f""", qe_items AS (
+        SELECT * FROM question_hits
+        WHERE request_key IN ('python', 'javascript', 'java', 'docker')
+          AND question_id IS NOT NULL AND creation_ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key
+                                   ORDER BY creation_ts DESC, question_id ASC, request_order, fetched_at, position)
+                <= 50
+    ), qe_first AS (
+        SELECT * FROM qe_items
+        QUALIFY row_number() OVER (PARTITION BY run_date, question_id ORDER BY request_order, fetched_at, position) = 1
+    ), question_load AS (
+        SELECT question_id,
+               coalesce(title, '') AS title,
+               coalesce(array_to_string(tags, ','), '') AS tags,
+               CAST(coalesce(view_count, 0) AS INTEGER) AS view_count,
+               CAST(coalesce(answer_count, 0) AS INTEGER) AS answer_count,
+               CAST(coalesce(score, 0) AS INTEGER) AS score,
+               CAST(creation_ts AS DATE) AS creation_date,
+               coalesce(is_answered, false) AS is_answered,
+               CASE WHEN coalesce(view_count, 0) > 0
+                    THEN {_dec('coalesce(answer_count, 0) / view_count', 4)}
+                    ELSE CAST(0 AS DECIMAL(10, 4)) END AS answer_ratio
+        FROM qe_first WHERE run_date = (SELECT max(run_date) FROM qe_first)
+    )"""
+
+QUESTIONS_SNAPSHOT_LOAD_SQL = "WITH" + QUESTION_EXTRACT_CTE + " SELECT * FROM question_load"
+
+ANALYSIS_STALENESS_SQL = "WITH" + REPO_SNAPSHOT_CTE + """
+    SELECT s.repository, s.analysis_date, s.stars AS stored_stars, r.stars AS current_stars,
+           r.stars - s.stars AS star_delta,
+           CAST(CAST(r.last_seen AS DATE) - s.analysis_date AS INTEGER) AS days_since_analysis
+    FROM repo_analysis_state s LEFT JOIN repo_snapshot r ON s.repository = r.repository"""
+
+REPO_TOPIC_COUNTS_SQL = "WITH" + REPO_SNAPSHOT_CTE + f"""
+    SELECT language, topic, count(DISTINCT repository) AS repos FROM (
+        SELECT coalesce({_norm('language')}, 'unknown') AS language, repository, unnest(topics) AS topic
+        FROM repo_snapshot)
+    GROUP BY language, topic"""
+
+REPO_LANGUAGE_CHANGES_SQL = "WITH" + DETAIL_RECORDS_CTE + f"""
+    SELECT repository, changed_at, old_language, new_language FROM (
+        SELECT repository, fetched_at AS changed_at, {_norm('language')} AS new_language,
+               lag({_norm('language')}) OVER (PARTITION BY repository ORDER BY fetched_at, response_id) AS old_language
+        FROM detail_records WHERE language IS NOT NULL)
+    WHERE old_language IS NOT NULL AND old_language <> new_language"""
+
+TRENDING_REPOS_BY_LANGUAGE_SQL = "WITH" + REPO_SNAPSHOT_CTE + f""", runs AS (
+        SELECT run_date, dense_rank() OVER (ORDER BY run_date DESC) AS recency
+        FROM (SELECT DISTINCT run_date FROM repo_detail_responses)
+    ), per_run AS (
+        SELECT repository, run_date, stars FROM detail_records WHERE stars IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY repository, run_date ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), g AS (
+        SELECT repository, arg_max(stars, run_date) FILTER (WHERE recency <= 4) AS s_in,
+               arg_max(stars, run_date) FILTER (WHERE recency > 4) AS s_before
+        FROM per_run JOIN runs USING (run_date) GROUP BY repository
+    ), ranked AS (
+        SELECT {_norm('sn.language')} AS language, g.repository, g.s_in - g.s_before AS gain,
+               row_number() OVER (PARTITION BY {_norm('sn.language')}
+                                  ORDER BY g.s_in - g.s_before DESC, g.repository ASC) AS rank
+        FROM g JOIN repo_snapshot sn ON g.repository = sn.repository
+        WHERE g.s_in IS NOT NULL AND g.s_before IS NOT NULL AND sn.language IS NOT NULL
+    )
+    SELECT language, CAST(rank AS INTEGER) AS rank, repository, gain FROM ranked WHERE rank <= 10"""
+
+WEEKLY_REPO_GROWTH_SQL = "WITH" + REPO_SNAPSHOT_CTE + f""", wk AS (
+        SELECT CAST(date_trunc('week', CAST(first_seen AS DATE)) AS DATE) AS week_start, count(*) AS new_repos
+        FROM repo_snapshot WHERE {_norm('language')} = 'python' GROUP BY 1
+    ), weeks AS (
+        SELECT CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE) AS week_start
+        FROM wk
+    ), filled AS (
+        SELECT weeks.week_start, coalesce(wk.new_repos, 0) AS new_repos FROM weeks LEFT JOIN wk USING (week_start)
+    ), running AS (
+        SELECT *, SUM(new_repos) OVER (ORDER BY week_start) AS running_total FROM filled
+    )
+    SELECT week_start, CAST(new_repos AS BIGINT) AS new_repos, CAST(running_total AS BIGINT) AS running_total,
+           new_repos / lag(running_total) OVER (ORDER BY week_start) AS growth_rate
+    FROM running"""
+
+ANSWERS_CTE = f"""
+    apages AS (
+        SELECT DISTINCT * FROM answer_pages
+    ), atyped AS (
+        SELECT *, {_guarded('body')} AS jt FROM apages
+    ), avalid AS (
+        SELECT *, json_extract(body, '$.items[*]') AS items FROM atyped
+        WHERE jt = 'OBJECT' AND (CASE WHEN jt = 'OBJECT' THEN json_type(body, '$.items') END) = 'ARRAY'
+    ), alisted AS (
+        SELECT *, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS position FROM avalid
+    ), answers AS (
+        SELECT answer_id, question_id, creation_ts, is_accepted FROM (
+            SELECT fetched_at, response_id, position,
+                   {_int('item', '$.answer_id')} AS answer_id, {_int('item', '$.question_id')} AS question_id,
+                   {_epoch('item', '$.creation_date')} AS creation_ts, {_bool('item', '$.is_accepted')} AS is_accepted
+            FROM alisted)
+        WHERE answer_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY answer_id ORDER BY fetched_at DESC, response_id DESC, position ASC) = 1
+    )"""
+
+ACCEPTED_ANSWER_RATE_BY_TAG_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + "," + ANSWERS_CTE + """
+    , per_q AS (SELECT question_id, bool_or(coalesce(is_accepted, false)) AS has_accepted FROM answers GROUP BY 1)
+    SELECT tag, count(*) AS with_answers, count(*) FILTER (WHERE has_accepted) AS with_accepted,
+           count(*) FILTER (WHERE has_accepted) / count(*) AS accepted_rate
+    FROM snapshot_tags JOIN per_q USING (question_id) GROUP BY tag"""
+
+FIRST_ANSWER_LATENCY_BY_TAG_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + "," + ANSWERS_CTE + """
+    , fa AS (SELECT question_id, min(creation_ts) AS first_ts FROM answers WHERE creation_ts IS NOT NULL GROUP BY 1)
+    , qt AS (SELECT DISTINCT question_id, creation_ts, tag
+             FROM (SELECT question_id, creation_ts, unnest(tag_list) AS tag FROM question_snapshot)
+             WHERE tag IS NOT NULL)
+    SELECT tag, count(*) AS answered_questions, AVG(CAST(latency AS DOUBLE)) AS avg_seconds,
+           CAST(quantile_disc(latency, 0.5) AS BIGINT) AS median_seconds
+    FROM (SELECT qt.tag, date_diff('second', qt.creation_ts, fa.first_ts) AS latency
+          FROM qt JOIN fa USING (question_id))
+    GROUP BY tag"""
+
+QUESTION_VIEW_GROWTH_SQL = "WITH" + QUESTION_HITS_CTE + """, obs AS (
+        SELECT * FROM question_hits WHERE question_id IS NOT NULL AND view_count IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY response_id, question_id ORDER BY position) = 1
+    ), g AS (
+        SELECT question_id,
+               first(view_count ORDER BY fetched_at, response_id) AS first_views,
+               first(view_count ORDER BY fetched_at DESC, response_id DESC) AS last_views,
+               date_diff('microsecond', min(fetched_at), max(fetched_at)) / 1e6 / 86400 AS days
+        FROM obs GROUP BY question_id HAVING count(DISTINCT fetched_at) >= 2
+    )
+    SELECT question_id, first_views, last_views, days, (last_views - first_views) / days AS views_per_day FROM g"""
+
+TITLE_WORD_COUNTS_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + r""", qt AS (
+        SELECT DISTINCT question_id, t AS tag, title
+        FROM (SELECT *, unnest(string_split(tags, ',')) AS t FROM question_table)
+        WHERE t IN ('python', 'javascript', 'java', 'docker')
+    ), words AS (
+        SELECT tag, question_id,
+               unnest(regexp_split_to_array(lower(replace(replace(replace(replace(replace(title,
+                   '&quot;', '"'), '&#39;', chr(39)), '&lt;', '<'), '&gt;', '>'), '&amp;', '&')),
+                   '[^\p{L}\p{Nd}]+')) AS word
+        FROM qt
+    )
+    SELECT tag, word, count(DISTINCT question_id) AS questions FROM words WHERE word <> '' GROUP BY tag, word"""
+
+TAG_NEIGHBORS_JACCARD_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + """, sizes AS (
+        SELECT tag, count(*) AS n FROM snapshot_tags GROUP BY tag
+    ), pairs AS (
+        SELECT a.tag, b.tag AS neighbor, count(*) AS shared
+        FROM snapshot_tags a JOIN snapshot_tags b ON a.question_id = b.question_id AND a.tag <> b.tag
+        GROUP BY a.tag, b.tag
+    ), scored AS (
+        SELECT p.tag, p.neighbor, p.shared / (sa.n + sb.n - p.shared) AS jaccard, p.shared
+        FROM pairs p JOIN sizes sa ON p.tag = sa.tag JOIN sizes sb ON p.neighbor = sb.tag
+    )
+    SELECT tag, CAST(rank AS INTEGER) AS rank, neighbor, jaccard, shared FROM (
+        SELECT *, row_number() OVER (PARTITION BY tag ORDER BY jaccard DESC, neighbor ASC) AS rank FROM scored)
+    WHERE rank <= 5"""
+
+# --------------------------------------------------------------------------- commit series
+
+LATEST_SERIES_CTE = COMMIT_SERIES_CTE + """, latest_series AS (
+        SELECT * FROM commit_series
+        QUALIFY row_number() OVER (PARTITION BY repository ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), series_weeks AS (
+        SELECT repository, w FROM (SELECT repository, unnest(json_extract(body, '$[*]')) AS w FROM latest_series
+                                   WHERE json_type(body) = 'ARRAY')
+        WHERE json_type(w, '$.week') IN ('UBIGINT', 'BIGINT')
+    ), weekly AS (
+        SELECT repository, CAST(make_timestamp(CAST(json_extract(w, '$.week') AS BIGINT) * 1000000) AS DATE)
+                   AS week_start,
+               SUM(CASE WHEN json_type(w, '$.total') IN ('UBIGINT', 'BIGINT')
+                        THEN CAST(json_extract(w, '$.total') AS BIGINT) ELSE 0 END) AS commits,
+               CAST(SUM(CASE WHEN json_type(w, '$.days') = 'ARRAY'
+                             THEN len(list_filter(json_extract(w, '$.days[*]'),
+                                                  lambda d: TRY_CAST(d AS BIGINT) > 0)) ELSE 0 END) AS INTEGER)
+                   AS active_days
+        FROM series_weeks GROUP BY 1, 2
+    )"""
+
+REPO_WEEKLY_COMMITS_SQL = "WITH" + LATEST_SERIES_CTE + """
+    SELECT repository, week_start, CAST(commits AS BIGINT) AS commits, active_days FROM weekly"""
+
+REPO_COMMIT_ROLLING_AVG_SQL = "WITH" + LATEST_SERIES_CTE + """
+    SELECT repository, week_start, CAST(commits AS BIGINT) AS commits,
+           AVG(CAST(commits AS DOUBLE)) OVER (PARTITION BY repository ORDER BY week_start
+                                              ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS rolling_avg
+    FROM weekly"""
+
+LANGUAGE_WEEKLY_COMMITS_CTE = LATEST_SERIES_CTE + "," + REPO_SNAPSHOT_CTE + f""", lang_weekly AS (
+        SELECT coalesce({_norm('s.language')}, 'unknown') AS language, w.week_start,
+               count(DISTINCT w.repository) AS repos, SUM(w.commits) AS commits
+        FROM weekly w JOIN repo_snapshot s ON w.repository = s.repository GROUP BY 1, 2
+    )"""
+
+LANGUAGE_WEEKLY_COMMITS_SQL = "WITH" + LANGUAGE_WEEKLY_COMMITS_CTE + """
+    SELECT language, week_start, repos, CAST(commits AS BIGINT) AS commits FROM lang_weekly"""
+
+LANGUAGE_WEEKLY_QUESTIONS_VS_COMMITS_SQL = "WITH" + LANGUAGE_WEEKLY_COMMITS_CTE + "," + QUESTION_SNAPSHOT_CTE + \
+    f""", q AS (
+        SELECT t AS language, CAST(date_trunc('week', creation_date) AS DATE) AS week_start, count(*) AS questions
+        FROM (SELECT DISTINCT question_id, creation_date, t
+              FROM (SELECT *, unnest(string_split(tags, ',')) AS t FROM question_snapshot))
+        WHERE t IN {_MAPPED} GROUP BY 1, 2
+    ), c AS (
+        SELECT language, CAST(date_trunc('week', week_start + 1) AS DATE) AS week_start, SUM(commits) AS commits
+        FROM lang_weekly WHERE language IN {_MAPPED} GROUP BY 1, 2
+    )
+    SELECT coalesce(q.language, c.language) AS language, coalesce(q.week_start, c.week_start) AS week_start,
+           CAST(coalesce(q.questions, 0) AS BIGINT) AS questions, CAST(coalesce(c.commits, 0) AS BIGINT) AS commits
+    FROM q FULL OUTER JOIN c ON q.language = c.language AND q.week_start = c.week_start"""
+
+REPO_COMMIT_TREND_SQL = "WITH" + COMMIT_SERIES_CTE + """, latest_series AS (
+        SELECT * FROM commit_series
+        QUALIFY row_number() OVER (PARTITION BY repository ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), pts AS (
+        SELECT repository, n_weeks, unnest(week_totals) AS y, generate_subscripts(week_totals, 1) - 1 AS x
+        FROM latest_series WHERE n_weeks >= 2
+    )
+    SELECT repository, n_weeks, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+           CASE WHEN var_pop(y) = 0 THEN NULL ELSE regr_r2(y, x) END AS r2
+    FROM pts GROUP BY repository, n_weeks"""
+
+DORMANT_POPULAR_REPOS_SQL = "WITH" + LATEST_SERIES_CTE + "," + REPO_SNAPSHOT_CTE + """, dormant AS (
+        SELECT repository FROM latest_series
+        WHERE len(week_totals) >= 12 AND list_sum(week_totals[-12:]) = 0
+    ), last_active AS (
+        SELECT repository,
+               max(CASE WHEN json_type(w, '$.total') IN ('UBIGINT', 'BIGINT')
+                         AND CAST(json_extract(w, '$.total') AS BIGINT) > 0
+                        THEN CAST(make_timestamp(CAST(json_extract(w, '$.week') AS BIGINT) * 1000000) AS DATE)
+                   END) AS last_active_week
+        FROM (SELECT repository, unnest(json_extract(body, '$[*]')) AS w FROM latest_series
+              WHERE json_type(body) = 'ARRAY')
+        GROUP BY repository
+    )
+    SELECT d.repository, s.stars, s.language, a.last_active_week
+    FROM dormant d JOIN repo_snapshot s ON d.repository = s.repository
+    LEFT JOIN last_active a ON d.repository = a.repository
+    WHERE s.stars >= 1000"""
+
+PENDING_STATS_REPOS_SQL = """
+    WITH r AS (SELECT DISTINCT * FROM commit_activity_responses),
+    latest AS (
+        SELECT run_date, request_key, status FROM r
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+    ),
+    p AS (
+        SELECT run_date, request_key, count(*) AS polls, min(fetched_at) AS first_poll, max(fetched_at) AS last_poll
+        FROM r WHERE status = 202 GROUP BY 1, 2
+    )
+    SELECT l.run_date, l.request_key AS repository, p.polls, p.first_poll, p.last_poll
+    FROM latest l JOIN p USING (run_date, request_key) WHERE l.status = 202"""
+
+STREAM_COMMIT_LATEST_SERIES_SQL = "WITH" + COMMIT_SERIES_CTE + """
+    SELECT repository, response_id, fetched_at, n_weeks,
+           CAST(coalesce(list_sum(week_totals), 0) AS BIGINT) AS total_commits
+    FROM commit_series
+    QUALIFY row_number() OVER (PARTITION BY repository ORDER BY fetched_at DESC, response_id DESC) = 1"""
+
+_LANDED5 = ("repo_search_pages", "repo_detail_responses", "commit_activity_responses", "question_pages",
+            "answer_pages")
+
+
+def _reason_case(t: str) -> str:
+    pending = "WHEN status = 202 THEN 'pending'" if t == "commit_activity_responses" else ""
+    items = ("WHEN NOT (json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.items') = 'ARRAY', false)) "
+             "THEN 'no_items'") if t in ("repo_search_pages", "question_pages", "answer_pages") else ""
+    series = ("WHEN NOT (json_type(body) = 'ARRAY' OR (json_type(body) = 'OBJECT' AND len(json_keys(body)) = 0)) "
+              "THEN 'not_a_series'") if t == "commit_activity_responses" else ""
+    status = "WHEN status <> 200 THEN 'bad_status'" if t == "repo_search_pages" else ""
+    return f"""CASE
+            WHEN status IS NULL THEN 'no_response'
+            WHEN body IS NULL THEN 'empty_body'
+            {pending}
+            WHEN NOT json_valid(body) THEN 'malformed'
+            WHEN json_type(body) = 'OBJECT' AND (list_contains(json_keys(body), 'message')
+                                                 OR list_contains(json_keys(body), 'error_id')) THEN 'api_error'
+            {items}
+            {series}
+            {status}
+        END"""
+
+
+REJECTED_RESPONSES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source_table, response_id, request_key, status, reason FROM (
+        SELECT *, {_reason_case(t)} AS reason FROM (SELECT DISTINCT * FROM {t}))
+        WHERE reason IS NOT NULL""" for t in _LANDED5)
+
+STREAM_DEDUP_DELIVERIES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS source_table, response_id, run_date, request_key, status, fetched_at, landed_at "
+    f"FROM {t}" for t in _LANDED5)
+
+STREAM_TAG_DAILY_COUNTS_SQL = "WITH" + QUESTION_HITS_CTE.replace(
+    "FROM listed\n    )", "FROM listed WHERE landed_at <= fetched_at + INTERVAL 30 DAY\n    )") + """
+    SELECT request_key AS tag, CAST(fetched_at AS DATE) AS day, count(DISTINCT question_id) AS questions
+    FROM question_hits WHERE question_id IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_STATUS_ALERTS_SQL = "WITH r AS (" + " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS source_table, response_id, status, fetched_at, landed_at FROM {t}"
+    for t in _LANDED5) + """)
+    SELECT source_table, date_trunc('hour', fetched_at) AS window_start, count(*) AS responses,
+           count(*) FILTER (WHERE status IS NULL OR status NOT IN (200, 202)) AS errors,
+           count(*) >= 10 AND count(*) FILTER (WHERE status IS NULL OR status NOT IN (200, 202)) / count(*) > 0.2
+               AS alert
+    FROM r WHERE landed_at <= date_trunc('hour', fetched_at) + INTERVAL 1 HOUR + INTERVAL 48 HOUR
+    GROUP BY 1, 2"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "repo_search_hits": REPO_SEARCH_HITS_SQL,
     "repo_detail_records": REPO_DETAIL_RECORDS_SQL,
@@ -515,4 +949,33 @@ REFERENCE_SQL: dict[str, str] = {
     "response_status_daily": RESPONSE_STATUS_DAILY_SQL,
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "landing_delay_stats": LANDING_DELAY_STATS_SQL,
+    "popular_repos_load": POPULAR_REPOS_LOAD_SQL,
+    "popular_repos_refresh": POPULAR_REPOS_REFRESH_SQL,
+    "repo_activity_batch": REPO_ACTIVITY_BATCH_SQL,
+    "questions_snapshot_load": QUESTIONS_SNAPSHOT_LOAD_SQL,
+    "analysis_staleness": ANALYSIS_STALENESS_SQL,
+    "repo_topic_counts": REPO_TOPIC_COUNTS_SQL,
+    "repo_language_changes": REPO_LANGUAGE_CHANGES_SQL,
+    "trending_repos_by_language": TRENDING_REPOS_BY_LANGUAGE_SQL,
+    "weekly_repo_growth": WEEKLY_REPO_GROWTH_SQL,
+    "accepted_answer_rate_by_tag": ACCEPTED_ANSWER_RATE_BY_TAG_SQL,
+    "first_answer_latency_by_tag": FIRST_ANSWER_LATENCY_BY_TAG_SQL,
+    "question_view_growth": QUESTION_VIEW_GROWTH_SQL,
+    "title_word_counts": TITLE_WORD_COUNTS_SQL,
+    "tag_neighbors_jaccard": TAG_NEIGHBORS_JACCARD_SQL,
+    "repo_weekly_commits": REPO_WEEKLY_COMMITS_SQL,
+    "repo_commit_rolling_avg": REPO_COMMIT_ROLLING_AVG_SQL,
+    "language_weekly_commits": LANGUAGE_WEEKLY_COMMITS_SQL,
+    "language_weekly_questions_vs_commits": LANGUAGE_WEEKLY_QUESTIONS_VS_COMMITS_SQL,
+    "repo_commit_trend": REPO_COMMIT_TREND_SQL,
+    "dormant_popular_repos": DORMANT_POPULAR_REPOS_SQL,
+    "pending_stats_repos": PENDING_STATS_REPOS_SQL,
+    "rejected_responses": REJECTED_RESPONSES_SQL,
+    "stream_dedup_deliveries": STREAM_DEDUP_DELIVERIES_SQL,
+    "stream_rejects_quarantine": REJECTED_RESPONSES_SQL,
+    "stream_popular_repos_insert": STREAM_POPULAR_REPOS_INSERT_SQL,
+    "stream_questions_refresh": QUESTIONS_SNAPSHOT_LOAD_SQL,
+    "stream_commit_latest_series": STREAM_COMMIT_LATEST_SERIES_SQL,
+    "stream_tag_daily_counts": STREAM_TAG_DAILY_COUNTS_SQL,
+    "stream_status_alerts": STREAM_STATUS_ALERTS_SQL,
 }
