@@ -126,3 +126,22 @@ def ntz_to_instant(c: Column | str) -> Column:
 def instant_to_ntz(c: Column | str) -> Column:
     """An instant as its zoneless UTC wall time, whatever the session time zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(col_of(c)), _epoch_ntz())
+
+
+def avg_weekly_commits(total: Column | str, weeks: Column | str) -> Column:
+    """Total over the number of weeks, rounded half to even to 2 places on the exact decimal; 0 for no weeks."""
+    n = col_of(weeks)
+    exact = col_of(total).cast("decimal(20,0)") / n
+    return F.when(n > 0, F.bround(exact, 2)).otherwise(F.lit(0)).cast(DecimalType(10, 2))
+
+
+def commits_per_star(total: Column | str, stars: Column | str) -> Column:
+    """Commits over stars, 0 unless stars are positive, stored with 4 places."""
+    return quantize(ratio_or_zero(total, stars), 4)
+
+
+def activity_score(avg_weekly: Column | str, open_issues: Column | str) -> Column:
+    """0.6 x the (already rounded) weekly mean + 0.4 x open issues, stored with 2 places."""
+    from decimal import Decimal
+    exact = col_of(avg_weekly) * F.lit(Decimal("0.6")) + col_of(open_issues) * F.lit(Decimal("0.4"))
+    return quantize(exact, 2)

@@ -368,7 +368,7 @@ def repo_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def questions_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, root = _warehouse(spark, "questions-load")
-    extract = loads.latest_nonempty_run(loads.question_extracts(_question_hits(spark, data_dir)))
+    extract = loads.latest_question_extract(_question_hits(spark, data_dir))
     return loads.load_questions(wh, extract, f"{root}/staging/questions")
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,8 @@ from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, Str
 
 from devpulse.config import (ACTIVITY_SEARCH_KEY, HARVESTED_TAGS, LEADERBOARD_K, MIN_STARS, NEWEST_QUESTIONS_K,
                              PUSHED_AFTER, SEARCHED_LANGUAGES)
-from devpulse.functions.columns import iso_to_ts, quantize, ratio_or_zero, stars_forks_ratio
+from devpulse.functions.columns import (activity_score, avg_weekly_commits, commits_per_star, iso_to_ts, quantize,
+                                       stars_forks_ratio)
 from devpulse.operators.latest import first_row, pick_row
 from devpulse.operators.loads import (assign_ids, enforce_schema, insert_ignore, max_id, require_unique_key,
                                       upsert)
@@ -122,11 +122,22 @@ def _seed(wh: Warehouse, table: str, schema: StructType, initial: DataFrame | No
         wh.replace(table, enforce_schema(initial, schema))
 
 
+def _current(wh: Warehouse, table: str, schema: StructType, initial: DataFrame | None) -> DataFrame:
+    """The table's rows, or the rows it starts from when it does not exist yet.
+
+    A missing table is created by the load's own write, so seeding costs no extra pass.
+    """
+    if wh.exists(table):
+        return wh.read(table)
+    if initial is None:
+        return wh.spark.createDataFrame([], schema)
+    return enforce_schema(initial, schema)
+
+
 def load_popular_repos(wh: Warehouse, hits: DataFrame, initial: DataFrame | None = None,
                        refresh: bool = False) -> DataFrame:
     """Weekly leaderboard load: insert-ignore (names keep their first figures), or upsert with ``refresh``."""
-    _seed(wh, POPULAR_REPOS, POPULAR_REPOS_SCHEMA, initial)
-    target = wh.read(POPULAR_REPOS)
+    target = _current(wh, POPULAR_REPOS, POPULAR_REPOS_SCHEMA, initial)
     batch = leaderboard_candidates(hits)
     order = [F.col(c) for c in FETCH_ORDER]
     cols = POPULAR_REPOS_SCHEMA.fieldNames()
@@ -180,11 +191,7 @@ def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
         F.aggregate(totals, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("total"),
         F.size("weeks").alias("n_weeks"),
     )
-    avg_weekly = F.when(F.col("n_weeks") > 0,
-                        F.bround(F.col("total").cast("decimal(20,0)") / F.col("n_weeks"), 2)) \
-        .otherwise(F.lit(0)).cast(DecimalType(10, 2))
-    rows = rows.withColumn("avg_weekly_commits", avg_weekly)
-    activity = F.col("avg_weekly_commits") * F.lit(Decimal("0.6")) + F.col("open_issues") * F.lit(Decimal("0.4"))
+    rows = rows.withColumn("avg_weekly_commits", avg_weekly_commits("total", "n_weeks"))
     return rows.select(
         "run_date", "repository",
         F.col("stars").cast("int").alias("stars"),
@@ -193,23 +200,25 @@ def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
         "avg_weekly_commits",
         F.col("open_issues").cast("int").alias("open_issues"),
         "language", "last_updated",
-        quantize(ratio_or_zero("total", "stars"), 4).alias("commits_per_star"),
-        quantize(activity, 2).alias("activity_score"),
+        commits_per_star("total", "stars").alias("commits_per_star"),
+        activity_score("avg_weekly_commits", "open_issues").alias("activity_score"),
     )
 
 
 def load_repo_activity(wh: Warehouse, batches: DataFrame, staging_dir: str,
                        initial: DataFrame | None = None) -> DataFrame:
-    """Weekly activity load: stage the batch as CSV, then upsert it by repository keeping ids."""
-    _seed(wh, REPO_ANALYSIS, REPO_ANALYSIS_SCHEMA, initial)
-    if batches.isEmpty():
-        return wh.read(REPO_ANALYSIS)
+    """Weekly activity load: stage the batch as CSV, then upsert it by repository keeping ids.
+
+    The batch is computed once, by the staging write; an empty or missing
+    staging file leaves the table as it was.
+    """
+    target = _current(wh, REPO_ANALYSIS, REPO_ANALYSIS_SCHEMA, initial)
     write_csv(enforce_schema(batches, ACTIVITY_BATCH_SCHEMA), staging_dir)
     staged = read_csv_optional(wh.spark, staging_dir, ACTIVITY_BATCH_SCHEMA)
-    if staged is None:
+    if staged is None or staged.isEmpty():
+        _seed(wh, REPO_ANALYSIS, REPO_ANALYSIS_SCHEMA, initial)
         return wh.read(REPO_ANALYSIS)
     batch = staged.withColumn("analysis_date", F.col("run_date"))
-    target = wh.read(REPO_ANALYSIS)
     state = upsert(target, batch.select("run_date", *[c for c in target.columns if c != "id"]), "repository",
                    [F.col("run_date")], id_col="id")
     return wh.replace(REPO_ANALYSIS, enforce_schema(state, REPO_ANALYSIS_SCHEMA))
@@ -224,8 +233,7 @@ def question_extracts(hits: DataFrame, tags: Sequence[str] = HARVESTED_TAGS,
     Items without an id or creation time are rejected. Within a run the first
     listing of a question, by request order, fetch time and position, wins.
     """
-    rows = hits.where(F.col("request_key").isin(list(tags)) & F.col("question_id").isNotNull()
-                      & F.col("creation_ts").isNotNull())
+    rows = _extract_items(hits, tags)
     newest = top_k_per_group(
         rows, ["run_date", "request_key"],
         [F.col("creation_ts").desc(), F.col("question_id").asc(), F.col("request_order"), F.col("fetched_at"),
@@ -236,6 +244,22 @@ def question_extracts(hits: DataFrame, tags: Sequence[str] = HARVESTED_TAGS,
     return project_questions(first, keep=["run_date"])
 
 
+def _extract_items(hits: DataFrame, tags: Sequence[str]) -> DataFrame:
+    return hits.where(F.col("request_key").isin(list(tags)) & F.col("question_id").isNotNull()
+                      & F.col("creation_ts").isNotNull())
+
+
+def latest_question_extract(hits: DataFrame, tags: Sequence[str] = HARVESTED_TAGS,
+                            k: int = NEWEST_QUESTIONS_K) -> DataFrame:
+    """The extract that drop-and-reload leaves after all runs: that of the latest run with a usable item.
+
+    A run's extract is empty exactly when it has no usable item, so the run is
+    found with one aggregate and the per-tag top-k only runs over that run.
+    """
+    last = _extract_items(hits, tags).agg(F.max("run_date").alias("run_date"))
+    return question_extracts(hits.join(F.broadcast(last), "run_date"), tags, k).select(*QUESTION_TABLE_COLUMNS)
+
+
 def latest_nonempty_run(extracts: DataFrame) -> DataFrame:
     """The extract of the latest run that has rows: what drop-and-reload leaves after all runs."""
     last = extracts.agg(F.max("run_date").alias("run_date"))
@@ -251,12 +275,10 @@ def load_questions(wh: Warehouse, extract: DataFrame, staging_dir: str) -> DataF
 
     An empty extract or a missing staging file keeps the previous table.
     """
-    _seed(wh, QUESTIONS, QUESTION_TABLE_SCHEMA, None)
-    if extract.isEmpty():
-        return wh.read(QUESTIONS)
     write_csv(extract.select(*QUESTION_TABLE_COLUMNS), staging_dir)
     staged = read_csv_optional(wh.spark, staging_dir, QUESTION_TABLE_SCHEMA)
-    if staged is None:
+    if staged is None or staged.isEmpty():
+        _seed(wh, QUESTIONS, QUESTION_TABLE_SCHEMA, None)
         return wh.read(QUESTIONS)
     staged = _empty_text_as_empty_string(staged)
     require_unique_key(staged, "question_id")
@@ -309,8 +331,7 @@ def weekly_refresh(wh: Warehouse, search_hits: DataFrame, details: DataFrame, co
     load_popular_repos(wh, search_hits, popular_initial)
     repos = load_repo_activity(wh, activity_batches(search_hits, details, commits),
                                f"{staging_root}/repo_activity", analysis_initial)
-    questions = load_questions(wh, latest_nonempty_run(question_extracts(question_hits)),
-                               f"{staging_root}/questions")
+    questions = load_questions(wh, latest_question_extract(question_hits), f"{staging_root}/questions")
     append_correlation(wh, repos, questions, f"{staging_root}/correlation", correlation_initial)
     refresh_dashboard(wh, repos, questions, wh.read(CORRELATION))
     counts = [wh.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
