@@ -44,6 +44,8 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[Column
     The last batch row per key by ``order`` wins. With ``id_col`` the stored id
     is kept and new keys get fresh distinct ids above the stored maximum.
     """
+    if id_col is not None and id_col in batch.columns:
+        batch = batch.drop(id_col)
     latest = dedup_by_key(batch, key, order, keep="last")
     untouched = target.join(latest.select(key), key, "left_anti")
     if id_col is None:
