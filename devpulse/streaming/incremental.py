@@ -144,13 +144,17 @@ def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: War
     ignored. Returns (and writes to the ``api_alerts`` table) every hour with
     a counted response and its alert flag.
     """
-    stream = _sourced_streams(spark, landing_paths, max_files)
-    rows = stream.select("source_table", "response_id", "status", ntz_to_instant("fetched_at").alias("event_time"),
-                         ntz_to_instant("landed_at").alias("landed_time"))
-    rows = rows.withColumn("w", F.window("event_time", "1 hour"))
-    rows = rows.where(F.col("landed_time") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-    unique = rows.withWatermark("event_time", f"{lateness_hours + 1} hours") \
-        .dropDuplicatesWithinWatermark(["source_table", "response_id"])
+    # Each landing gets its own watermark; the query then advances with the slowest of them, so a landing
+    # that runs ahead in event time cannot make another landing's rows late.
+    sources = []
+    for name, path in landing_paths.items():
+        rows = read_landing_stream(spark, path, max_files).select(
+            F.lit(name).alias("source_table"), "response_id", "status",
+            ntz_to_instant("fetched_at").alias("event_time"), ntz_to_instant("landed_at").alias("landed_time"))
+        rows = rows.withColumn("w", F.window("event_time", "1 hour"))
+        rows = rows.where(F.col("landed_time") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        sources.append(rows.withWatermark("event_time", f"{lateness_hours + 1} hours"))
+    unique = _union(sources).dropDuplicatesWithinWatermark(["source_table", "response_id"])
     error = ~F.coalesce(F.col("status").isin(200, 202), F.lit(False))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
