@@ -16,7 +16,6 @@ from devpulse.config import MAPPED_LANGUAGES
 from devpulse.functions.columns import epoch_to_day, monday_of, normalize_or_unknown
 from devpulse.functions.text import split_tags
 from devpulse.operators.latest import pick_row
-from devpulse.sources.landing import distinct_responses
 from devpulse.sources.parse import week_totals
 
 
@@ -107,12 +106,13 @@ def pending_stats_repos(landing: DataFrame) -> DataFrame:
 
     One grouped aggregate per (run, repository); partial aggregation keeps the
     repository that is polled over and over from landing whole in one task.
+    Re-delivered copies are counted once by counting distinct response ids.
     """
-    rows = distinct_responses(landing).withColumnRenamed("request_key", "repository")
+    rows = landing.withColumnRenamed("request_key", "repository")
     pending = F.coalesce(F.col("status") == 202, F.lit(False))
     agg = rows.groupBy("run_date", "repository").agg(
         F.max(F.struct("fetched_at", "response_id", "status")).alias("_latest"),
-        F.count_if(pending).alias("polls"),
+        F.count_distinct(F.when(pending, F.col("response_id"))).alias("polls"),
         F.min(F.when(pending, F.col("fetched_at"))).alias("first_poll"),
         F.max(F.when(pending, F.col("fetched_at"))).alias("last_poll"),
     )

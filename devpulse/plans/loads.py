@@ -30,7 +30,6 @@ from devpulse.plans.correlation import CORRELATION_SCHEMA, CORRELATION_TABLE_SCH
 from devpulse.plans.dashboard import dashboard_refresh
 from devpulse.plans.snapshots import QUESTION_TABLE_COLUMNS, QUESTION_TABLE_SCHEMA, project_questions
 from devpulse.sources.csvio import read_csv_optional, write_csv
-from devpulse.sources.landing import distinct_responses
 from devpulse.sources.parse import DETAIL_BODY, WEEKS, commit_series_usable, detail_usable, week_totals
 from devpulse.sources.warehouse import Warehouse
 
@@ -159,7 +158,8 @@ def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
     run's latest commit poll is a usable series (not pending, not an error).
     The latest response per run and repository is a grouped max carrying its
     body, so only that body is parsed and a repository polled many times costs
-    one candidate per task.
+    one candidate per task. Re-delivered copies cannot change a max, so the
+    detail and commit landings are not de-duplicated first.
     """
     searched = hits.where((F.col("request_key") == search_key)
                           & (F.to_date("pushed_at") > F.lit(pushed_after))
@@ -167,12 +167,12 @@ def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
                           & F.col("full_name").isNotNull()) \
         .select("run_date", F.col("full_name").alias("repository")).distinct()
     latest = [F.col("fetched_at"), F.col("response_id")]
-    detail = pick_row(distinct_responses(details).withColumnRenamed("request_key", "repository"),
+    detail = pick_row(details.withColumnRenamed("request_key", "repository"),
                       ["run_date", "repository"], latest, ["body"]) \
         .where(detail_usable(F.col("body"))) \
         .select("run_date", "repository", F.from_json("body", DETAIL_BODY).alias("d"),
                 F.json_object_keys("body").alias("keys"))
-    commit = pick_row(distinct_responses(commits).withColumnRenamed("request_key", "repository"),
+    commit = pick_row(commits.withColumnRenamed("request_key", "repository"),
                       ["run_date", "repository"], latest, ["status", "body"]) \
         .where(commit_series_usable(F.col("status"), F.col("body"))) \
         .select("run_date", "repository",

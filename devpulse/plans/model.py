@@ -29,9 +29,14 @@ def answer_features(snapshot_full: DataFrame) -> DataFrame:
 
 
 def answer_likelihood(snapshot_full: DataFrame, holdout: float = 0.2, seed: int = 7,
-                      num_features: int = 1 << 14) -> DataFrame:
+                      num_features: int = 1 << 12, reg_param: float = 1.0) -> DataFrame:
     """Trains on a random share of the questions and scores every question.
 
+    The regularization is strong by default: on the landed questions the
+    hashed tags, title words and timing separate answered from unanswered
+    questions no better than chance, and a weakly regularized model then fits
+    noise and scores below always predicting the majority class.
+
     Returns question_id, split ('train' or 'holdout'), is_answered, the
     predicted probability of an answer and the 0/1 prediction.
     """
@@ -46,7 +51,7 @@ def answer_likelihood(snapshot_full: DataFrame, holdout: float = 0.2, seed: int
         VectorAssembler(inputCols=["title_length", "n_tags", "hour", "weekday", "asks"], outputCol="numeric"),
         StandardScaler(inputCol="numeric", outputCol="numeric_scaled"),
         VectorAssembler(inputCols=["hashed", "numeric_scaled"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100),
     ])
     model = pipeline.fit(train)
     scored_train = model.transform(train).withColumn("split", F.lit("train"))

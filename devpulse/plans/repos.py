@@ -13,7 +13,6 @@ from devpulse.functions.columns import monday_of, normalize_key, normalize_or_un
 from devpulse.operators.latest import pick_row
 from devpulse.operators.ranking import dense_rank_desc
 from devpulse.operators.topk import top_k, top_k_per_group
-from devpulse.sources.landing import distinct_responses
 
 
 def language_star_leaderboard(snapshot: DataFrame, languages: Sequence[str] = SEARCHED_LANGUAGES,
@@ -121,8 +120,7 @@ def trending_repos_by_language(landing: DataFrame, details: DataFrame, snapshot:
 
 def missing_or_moved_repos(landing: DataFrame, details: DataFrame) -> DataFrame:
     """Repositories whose latest answered lookup says 404 or 301, with when they last looked fine."""
-    responses = distinct_responses(landing).where(F.col("status").isNotNull()) \
-        .withColumnRenamed("request_key", "repository")
+    responses = landing.where(F.col("status").isNotNull()).withColumnRenamed("request_key", "repository")
     latest = pick_row(responses, ["repository"], [F.col("fetched_at"), F.col("response_id")],
                       ["status", "fetched_at"])
     gone = latest.where(F.col("status").isin(404, 301))

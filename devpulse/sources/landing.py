@@ -45,12 +45,15 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_responses(landing: DataFrame) -> DataFrame:
-    """One row per ``response_id``. Re-delivered rows are whole copies, so any copy will do.
+    """One row per response. Re-delivered rows are whole copies, so any copy will do.
 
-    The shuffle is on ``response_id`` with a map-side partial aggregation, so
-    repeated deliveries are dropped before they cross the network.
+    The key is every envelope column, not just ``response_id``: copies agree on
+    all of them, and filters on envelope columns (request key, status, run)
+    can then be pushed below the de-duplication into the parquet scan. The
+    shuffle has a map-side partial aggregation, so repeated deliveries are
+    dropped before they cross the network.
     """
-    return landing.dropDuplicates(["response_id"])
+    return landing.dropDuplicates([c for c in landing.columns if c != "body"])
 
 
 def tag_source(landing: DataFrame, source_table: str) -> DataFrame:

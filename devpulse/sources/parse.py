@@ -198,9 +198,10 @@ def latest_commit_weeks(landing: DataFrame) -> DataFrame:
 
     A grouped max of a struct: partial aggregation keeps one candidate per
     repository per task, so a repository that is polled over and over does not
-    pile up in one task.
+    pile up in one task. Re-delivered copies are equal, so the landing is not
+    de-duplicated first; that saves a shuffle of the largest landing.
     """
-    weeks = parse_commit_weeks(landing)
+    weeks = parse_commit_weeks(landing, dedup=False)  # a re-delivered copy cannot change a max
     return pick_row(weeks, ["repository"], [F.col("fetched_at"), F.col("response_id")],
                     ["run_date", "status", "weeks"])
 
