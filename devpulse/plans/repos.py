@@ -62,12 +62,28 @@ def license_by_language(snapshot: DataFrame) -> DataFrame:
         "language", "license", "repos", (F.col("repos") / F.col("_all")).alias("share"))
 
 
-def repo_language_changes(details: DataFrame) -> DataFrame:
-    """Lookups whose normalized language differs from the repository's previous lookup with a language."""
+def repo_language_changes(details: DataFrame, slice_days: int = 7) -> DataFrame:
+    """Lookups whose normalized language differs from the repository's previous lookup with a language.
+
+    A segmented lag, so that a repository looked up far more often than others
+    is not sorted in one task: lookups are cut into time slices of
+    ``slice_days`` per repository and lagged within their slice; the first
+    lookup of a slice takes the last language of the repository's previous
+    non-empty slice, found from a per-slice aggregate (one row per repository
+    and slice).
+    """
+    seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("fetched_at"))
     rows = details.where(F.col("language").isNotNull()).select(
-        "repository", "fetched_at", "response_id", normalize_key("language").alias("language"))
-    w = Window.partitionBy("repository").orderBy("fetched_at", "response_id")
-    with_prev = rows.withColumn("old_language", F.lag("language").over(w))
+        "repository", "fetched_at", "response_id", normalize_key("language").alias("language"),
+        F.floor(seconds / (slice_days * 86400)).alias("_slice"))
+    in_slice = Window.partitionBy("repository", "_slice").orderBy("fetched_at", "response_id")
+    rows = rows.withColumn("_prev", F.lag("language").over(in_slice))
+    slice_last = rows.groupBy("repository", "_slice").agg(
+        F.max(F.struct("fetched_at", "response_id", "language"))["language"].alias("_last"))
+    by_slice = Window.partitionBy("repository").orderBy("_slice")
+    slice_prev = slice_last.select("repository", "_slice", F.lag("_last").over(by_slice).alias("_before"))
+    with_prev = rows.join(slice_prev, ["repository", "_slice"]) \
+        .withColumn("old_language", F.coalesce("_prev", "_before"))
     return with_prev.where(F.col("old_language").isNotNull() & (F.col("old_language") != F.col("language"))) \
         .select("repository", F.col("fetched_at").alias("changed_at"), "old_language",
                 F.col("language").alias("new_language"))

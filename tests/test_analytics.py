@@ -163,3 +163,25 @@ def test_inferred_schema_report_covers_every_column(spark, sf_dir):
     assert list(report) == state.columns
     assert report["repository"].non_null_values == state.where(F.col("repository").isNotNull()).count()
     assert report["stars"].inferred_type == "int"
+
+
+def test_language_changes_across_and_within_slices(spark):
+    import datetime
+    from devpulse.plans.repos import repo_language_changes
+    base = datetime.datetime(2024, 7, 1)
+    # Made-up lookups of one repository: changes inside a week, across weeks with a gap,
+    # case and space differences that are no change, and lookups without a language.
+    langs = ["Python", "python ", "Go", None, "go", "Rust", "Rust", "\tPython", "Go"]
+    days = [0, 1, 2, 3, 9, 10, 40, 41, 90]
+    rows = [(i, "o/r", base + datetime.timedelta(days=d), lang) for i, (d, lang) in enumerate(zip(days, langs))]
+    rows += [(100, "o/other", base, "Java")]
+    details = spark.createDataFrame(rows, "response_id long, repository string, fetched_at timestamp_ntz, "
+                                          "language string")
+    got = [(r.changed_at, r.old_language, r.new_language)
+           for r in repo_language_changes(details).orderBy("changed_at").collect()]
+    assert got == [
+        (base + datetime.timedelta(days=2), "python", "go"),
+        (base + datetime.timedelta(days=10), "go", "rust"),
+        (base + datetime.timedelta(days=41), "rust", "python"),
+        (base + datetime.timedelta(days=90), "python", "go"),
+    ]
