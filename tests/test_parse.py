@@ -14,10 +14,13 @@ T0 = datetime.datetime(2025, 1, 6, 1, 0, 0)
 
 
 def landing(spark, rows):
-    """Rows of (response_id, request_key, status, body) on one run, fetched a second apart."""
-    full = [(rid, datetime.date(2025, 1, 6), key, i, status, T0 + datetime.timedelta(seconds=rid),
+    """Rows of (response_id, request_key, status, body) on one run, fetched a second apart.
+
+    A repeated response id is a whole copy, as re-deliveries are.
+    """
+    full = [(rid, datetime.date(2025, 1, 6), key, rid, status, T0 + datetime.timedelta(seconds=rid),
              T0 + datetime.timedelta(seconds=rid + 60), body)
-            for i, (rid, key, status, body) in enumerate(rows)]
+            for rid, key, status, body in rows]
     return spark.createDataFrame(full, LANDING_SCHEMA)
 
 
