@@ -145,3 +145,11 @@ def activity_score(avg_weekly: Column | str, open_issues: Column | str) -> Colum
     from decimal import Decimal
     exact = col_of(avg_weekly) * F.lit(Decimal("0.6")) + col_of(open_issues) * F.lit(Decimal("0.4"))
     return quantize(exact, 2)
+
+
+def parse_bool(text: Column | str) -> Column:
+    """True only for the text 'true' in any case; anything else, NULL included, is false.
+
+    A cast would also accept 'yes', 'y' and '1'.
+    """
+    return F.coalesce(F.lower(col_of(text)) == F.lit("true"), F.lit(False))

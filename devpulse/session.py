@@ -37,13 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for tables, staging files and checkpoints."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_devpulse_work"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_devpulse_work"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")

@@ -85,3 +85,10 @@ def test_title_words_decode_entities_in_one_pass(spark):
     # Made-up title: '&amp;quot;' must decode to the text '&quot;', not to a quote.
     words = one(spark, T.title_words(F.lit("Why &quot;Ünïcode&quot; &amp;quot; fails: x2 &lt;b&gt;")))
     assert sorted(words) == sorted(["why", "ünïcode", "quot", "fails", "x2", "b"])
+
+
+def test_parse_bool_accepts_only_true(spark):
+    values = ["true", "TRUE", "True", "yes", "1", "false", None]
+    got = [r.v for r in spark.createDataFrame([(v,) for v in values], "x string")
+           .select(C.parse_bool("x").alias("v")).collect()]
+    assert got == [True, True, True, False, False, False, False]
