@@ -269,6 +269,10 @@ def approx_distinct_askers_by_tag(spark: SparkSession, data_dir: str) -> DataFra
     return questions.approx_distinct_askers_by_tag(_question_hits(spark, data_dir))
 
 
+def tag_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return questions.tag_weekly_growth(_question_snapshot(spark, data_dir))
+
+
 def tag_neighbors_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.tag_neighbors_jaccard(_question_snapshot(spark, data_dir))
 
@@ -360,6 +364,10 @@ def repo_activity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return _activity_batches(spark, data_dir)
 
 
+def repo_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.repo_activity_history(_activity_batches(spark, data_dir))
+
+
 def repo_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     wh, root = _warehouse(spark, "repo-activity-load")
     return loads.load_repo_activity(wh, _activity_batches(spark, data_dir), f"{root}/staging/repo_activity",

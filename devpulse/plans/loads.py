@@ -13,7 +13,7 @@ import datetime
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -341,3 +341,21 @@ def weekly_refresh(wh: Warehouse, search_hits: DataFrame, details: DataFrame, co
 
 def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, f"{root}/warehouse")
+
+
+def repo_activity_history(batches: DataFrame) -> DataFrame:
+    """Every run's activity row per repository as a history with validity dates.
+
+    One row per (repository, run): the figures of that run, valid from the run
+    until the repository's next run (NULL while current), and the change in
+    stars and activity score since its previous run. The window per repository
+    only sees one row per run, so its size is bounded by the number of runs.
+    """
+    w = Window.partitionBy("repository").orderBy("run_date")
+    return batches.select(
+        "repository", F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(w).alias("valid_to"),
+        "stars", "total_commits_last_year", "avg_weekly_commits", "activity_score",
+        (F.col("stars") - F.lag("stars").over(w)).alias("stars_change"),
+        (F.col("activity_score") - F.lag("activity_score").over(w)).alias("activity_change"),
+    ).withColumn("is_current", F.col("valid_to").isNull())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.config import HARVESTED_TAGS, NEWEST_QUESTIONS_K
@@ -163,3 +163,23 @@ def cooccurrence_edges(snapshot: DataFrame, min_weight: int = 3) -> DataFrame:
     """Tag graph edges (tag_a < tag_b) weighted by shared questions, kept from ``min_weight`` on."""
     return tag_cooccurrence_pairs(snapshot).where(F.col("questions") >= min_weight) \
         .select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("questions").alias("weight"))
+
+
+def tag_weekly_growth(snapshot: DataFrame) -> DataFrame:
+    """New questions per tag per Monday week, gaps filled with 0, with running total and growth rate.
+
+    Counts are first reduced to one row per tag and week; the per-tag week
+    sequence and the running window then only see the weeks of the time span.
+    """
+    weekly = question_tags(snapshot, "question_id", monday_of("creation_date").alias("week_start")) \
+        .groupBy("tag", "week_start").agg(F.count(F.lit(1)).alias("new_questions"))
+    bounds = weekly.groupBy("tag").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    weeks = bounds.select("tag", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    filled = weeks.join(weekly, ["tag", "week_start"], "left") \
+        .withColumn("new_questions", F.coalesce("new_questions", F.lit(0)).cast("bigint"))
+    w = Window.partitionBy("tag").orderBy("week_start")
+    running = filled.withColumn("running_total",
+                                F.sum("new_questions").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return running.select(
+        "tag", "week_start", "new_questions", F.col("running_total").cast("bigint").alias("running_total"),
+        (F.col("new_questions") / F.lag("running_total").over(w)).cast("double").alias("growth_rate"))

@@ -915,6 +915,33 @@ STREAM_STATUS_ALERTS_SQL = "WITH r AS (" + " UNION ALL ".join(
     GROUP BY 1, 2"""
 
 
+REPO_ACTIVITY_HISTORY_SQL = "WITH" + ACTIVITY_BATCH_CTE + """
+    SELECT repository, run_date AS valid_from,
+           lead(run_date) OVER (PARTITION BY repository ORDER BY run_date) AS valid_to,
+           stars, total_commits_last_year, avg_weekly_commits, activity_score,
+           stars - lag(stars) OVER (PARTITION BY repository ORDER BY run_date) AS stars_change,
+           activity_score - lag(activity_score) OVER (PARTITION BY repository ORDER BY run_date) AS activity_change,
+           lead(run_date) OVER (PARTITION BY repository ORDER BY run_date) IS NULL AS is_current
+    FROM activity_batch"""
+
+TAG_WEEKLY_GROWTH_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + """, wk AS (
+        SELECT tag, CAST(date_trunc('week', creation_date) AS DATE) AS week_start, count(*) AS new_questions
+        FROM snapshot_tags GROUP BY 1, 2
+    ), weeks AS (
+        SELECT tag, CAST(unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY)) AS DATE)
+                   AS week_start
+        FROM wk GROUP BY tag
+    ), filled AS (
+        SELECT weeks.tag, weeks.week_start, coalesce(wk.new_questions, 0) AS new_questions
+        FROM weeks LEFT JOIN wk ON weeks.tag = wk.tag AND weeks.week_start = wk.week_start
+    ), running AS (
+        SELECT *, SUM(new_questions) OVER (PARTITION BY tag ORDER BY week_start) AS running_total FROM filled
+    )
+    SELECT tag, week_start, CAST(new_questions AS BIGINT) AS new_questions,
+           CAST(running_total AS BIGINT) AS running_total,
+           new_questions / lag(running_total) OVER (PARTITION BY tag ORDER BY week_start) AS growth_rate
+    FROM running"""
+
 REFERENCE_SQL: dict[str, str] = {
     "repo_search_hits": REPO_SEARCH_HITS_SQL,
     "repo_detail_records": REPO_DETAIL_RECORDS_SQL,
@@ -978,4 +1005,6 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_commit_latest_series": STREAM_COMMIT_LATEST_SERIES_SQL,
     "stream_tag_daily_counts": STREAM_TAG_DAILY_COUNTS_SQL,
     "stream_status_alerts": STREAM_STATUS_ALERTS_SQL,
+    "repo_activity_history": REPO_ACTIVITY_HISTORY_SQL,
+    "tag_weekly_growth": TAG_WEEKLY_GROWTH_SQL,
 }
