@@ -153,3 +153,9 @@ def parse_bool(text: Column | str) -> Column:
     A cast would also accept 'yes', 'y' and '1'.
     """
     return F.coalesce(F.lower(col_of(text)) == F.lit("true"), F.lit(False))
+
+
+def map_language_to_tag(language: Column | str, mapping: dict[str, str]) -> Column:
+    """Looks a normalized language up in a literal map; NULL when the language is not mapped."""
+    pairs = [F.lit(x) for kv in mapping.items() for x in kv]
+    return F.element_at(F.create_map(*pairs), col_of(language))

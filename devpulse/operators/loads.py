@@ -107,6 +107,12 @@ def require_unique_key(df: DataFrame, key: str) -> None:
         raise LoadError(f"NULL or repeated {key}: {[r[key] for r in sample]}")
 
 
+def full_refresh(batch: DataFrame, key: str) -> DataFrame:
+    """The rows that replace a table on drop-and-reload: the batch, refused on a NULL or repeated key."""
+    require_unique_key(batch, key)
+    return batch
+
+
 def bulk_append(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Appends every batch row by position, with no key check."""
     return target.union(batch.select(*[F.col(c) for c in batch.columns]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from devpulse.config import LANGUAGE_TAG_MAP, MAPPED_LANGUAGES
-from devpulse.functions.columns import answered_flag, normalize_key, quantize, ratio_or_null
+from devpulse.functions.columns import answered_flag, map_language_to_tag, normalize_key, quantize, ratio_or_null
 from devpulse.functions.text import split_tags_normalized
 
 CORRELATION_SCHEMA = StructType([
@@ -77,10 +77,9 @@ def language_correlation(repos: DataFrame, questions: DataFrame,
     per_language = repos.groupBy("language").agg(
         F.avg(F.col("stars").cast("double")).alias("avg_stars"),
         F.sum(F.col("total_commits_last_year").cast("bigint")).alias("total_commits"))
-    mapping = F.create_map(*[F.lit(x) for kv in tag_map.items() for x in kv])
     per_language = per_language.withColumn("language", normalize_key("language")) \
         .where(F.col("language").isin(list(tag_map))) \
-        .withColumn("tag", F.element_at(mapping, F.col("language")))
+        .withColumn("tag", map_language_to_tag("language", tag_map))
     per_tags = _question_side(questions, "tags").withColumn("tag", normalize_key("tags")).drop("tags")
     return _finish(per_language.join(per_tags, "tag"))
 

@@ -23,8 +23,7 @@ from devpulse.config import (ACTIVITY_SEARCH_KEY, HARVESTED_TAGS, LEADERBOARD_K,
 from devpulse.functions.columns import (activity_score, avg_weekly_commits, commits_per_star, iso_to_ts, quantize,
                                        stars_forks_ratio)
 from devpulse.operators.latest import first_row, pick_row
-from devpulse.operators.loads import (assign_ids, enforce_schema, insert_ignore, max_id, require_unique_key,
-                                      upsert)
+from devpulse.operators.loads import assign_ids, enforce_schema, full_refresh, insert_ignore, max_id, upsert
 from devpulse.operators.topk import top_k_per_group
 from devpulse.plans.correlation import CORRELATION_SCHEMA, CORRELATION_TABLE_SCHEMA, language_correlation
 from devpulse.plans.dashboard import dashboard_refresh
@@ -280,8 +279,7 @@ def load_questions(wh: Warehouse, extract: DataFrame, staging_dir: str) -> DataF
     if staged is None or staged.isEmpty():
         _seed(wh, QUESTIONS, QUESTION_TABLE_SCHEMA, None)
         return wh.read(QUESTIONS)
-    staged = _empty_text_as_empty_string(staged)
-    require_unique_key(staged, "question_id")
+    staged = full_refresh(_empty_text_as_empty_string(staged), "question_id")
     return wh.replace(QUESTIONS, enforce_schema(staged, QUESTION_TABLE_SCHEMA))
 
 
