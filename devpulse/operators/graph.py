@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from devpulse.session import work_root
 
 
+def _materialize(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Writes ``df`` as a reliable checkpoint, computing it once, and releases ``previous``.
+
+    ``checkpoint()`` would otherwise compute the plan twice: once to count it
+    and once to write it.
+    """
+    cached = df.persist()
+    saved = cached.checkpoint()
+    cached.unpersist()
+    if previous is not None:
+        previous.unpersist()
+    return saved
+
+
 def _both_directions(edges: DataFrame) -> DataFrame:
     cols = [c for c in edges.columns if c not in ("src", "dst")]
     back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), *cols)
@@ -30,9 +44,8 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     the component diameter. Returns (node, component).
     """
     work_root(edges.sparkSession)
-    directed = _both_directions(edges.select("src", "dst")).checkpoint()
-    labels = directed.select(F.col("src").alias("node")).distinct() \
-        .withColumn("label", F.col("node")).checkpoint()
+    directed = _materialize(_both_directions(edges.select("src", "dst")))
+    labels = _materialize(directed.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_iterations):
         from_neighbours = directed.join(labels.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), "label")
@@ -40,7 +53,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         jumped = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
                            "label", "left") \
             .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        new_labels = jumped.checkpoint()
+        new_labels = _materialize(jumped)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new_labels
@@ -49,39 +62,39 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     return labels.select("node", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
-             max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+             max_iterations: int = 500, check_every: int = 10) -> DataFrame:
     """PageRank of an undirected weighted graph (``src``, ``dst``, ``weight``), ranks summing to 1.
 
     rank(v) = (1 - d) / N + d * sum over neighbours u of rank(u) * w(u, v) / W(u).
     The iteration starts from the weighted-degree distribution, the fixed point
     without teleporting, and stops once no rank moves by more than ``tolerance``
-    relative to itself between checks. Every node has an edge, so none dangles.
+    relative to itself between checks; the error left is then within a small
+    multiple of that. Every node has an edge, so none dangles.
     Returns (node, rank).
     """
     work_root(edges.sparkSession)
     directed = _both_directions(edges.select("src", "dst", F.col("weight").cast("double").alias("weight")))
     out_weight = directed.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    transitions = directed.join(out_weight, "src") \
-        .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
+    transitions = _materialize(directed.join(out_weight, "src")
+                               .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
     total = out_weight.agg(F.sum("out_w").alias("total"), F.count(F.lit(1)).alias("n"))
     stats = total.first()
     n_nodes, total_weight = stats["n"], stats["total"]
     if not n_nodes:
         return out_weight.select(F.col("src").alias("node"), F.lit(0.0).alias("rank")).limit(0)
-    nodes = out_weight.select(F.col("src").alias("node")).checkpoint()
-    ranks = out_weight.select(F.col("src").alias("node"), (F.col("out_w") / F.lit(total_weight)).alias("rank")) \
-        .checkpoint()
+    ranks = _materialize(out_weight.select(F.col("src").alias("node"),
+                                           (F.col("out_w") / F.lit(total_weight)).alias("rank")))
     teleport = (1.0 - damping) / n_nodes
     done = 0
     while done < max_iterations:
         previous = ranks
         for _ in range(check_every):
-            contrib = transitions.join(ranks.withColumnRenamed("node", "src"), "src") \
-                .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("s"))
-            ranks = nodes.join(contrib.withColumnRenamed("dst", "node"), "node", "left") \
-                .select("node", (F.lit(teleport) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
-        ranks = ranks.checkpoint()
+            # Edges run both ways, so every node receives a contribution from its neighbours.
+            ranks = transitions.join(ranks.withColumnRenamed("node", "src"), "src") \
+                .groupBy(F.col("dst").alias("node")) \
+                .agg((F.lit(teleport) + F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("rank"))
+        ranks = _materialize(ranks)
         done += check_every
         moved = ranks.join(previous.withColumnRenamed("rank", "old"), "node") \
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("m")).first()["m"]

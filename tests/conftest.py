@@ -21,9 +21,10 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="devpulse-tests-")
     session = build_session(
         master="local[4]", shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": f"{scratch}/checkpoints", "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-               "spark.driver.memory": "4g"})
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
 
