@@ -58,14 +58,14 @@ def upsert(target: DataFrame, batch: DataFrame, key: str, order: Sequence[Column
     return untouched.unionByName(matched.select(*cols)).unionByName(new_with_ids.select(*cols))
 
 
-def max_id(target: DataFrame, id_col: str = "id") -> DataFrame:
-    """One-row frame holding ``_start``: the largest stored id, 0 for an empty table."""
-    return target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_start"))
+def max_id(target: DataFrame, id_col: str = "id") -> int:
+    """The largest stored id, 0 for an empty table (one aggregate, one value to the driver)."""
+    return target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("m")).first()["m"]
 
 
-def assign_ids(rows: DataFrame, order_cols: Sequence[str], start: DataFrame, id_col: str = "id",
+def assign_ids(rows: DataFrame, order_cols: Sequence[str], start: int, id_col: str = "id",
                buckets: int = 64) -> DataFrame:
-    """Gives each row a distinct id above ``start`` (a one-row frame holding ``_start``).
+    """Gives each row a distinct id above ``start``.
 
     A global ``row_number`` would run in one task. Instead rows are hashed into
     ``buckets`` by ``order_cols``, numbered within their bucket in that order,
@@ -82,16 +82,10 @@ def assign_ids(rows: DataFrame, order_cols: Sequence[str], start: DataFrame, id_
         "_offset",
         F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    offsets = _with_start(offsets, start)
-    out = numbered.join(F.broadcast(offsets.select("_bucket", "_offset", "_start")), "_bucket")
-    return out.withColumn(id_col, (F.col("_start") + F.col("_offset") + F.col("_local")).cast("bigint")) \
-              .drop("_bucket", "_local", "_offset", "_start")
-
-
-def _with_start(offsets: DataFrame, start: DataFrame) -> DataFrame:
-    """Attaches the one-row start value by an equi-join on a constant key."""
-    return (offsets.withColumn("_one", F.lit(1))
-            .join(F.broadcast(start.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    # One row per bucket: a bounded broadcast.
+    out = numbered.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket")
+    return out.withColumn(id_col, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("bigint")) \
+              .drop("_bucket", "_local", "_offset")
 
 
 def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:

@@ -297,13 +297,10 @@ def append_correlation(wh: Warehouse, repos: DataFrame, questions: DataFrame, st
     staged = read_csv_optional(wh.spark, staging_dir, CORRELATION_SCHEMA)
     if staged is None or staged.isEmpty():
         return wh.spark.createDataFrame([], CORRELATION_SCHEMA)
-    target = wh.read(CORRELATION)
-    start = max_id(target).cache()
-    start_value = start.first()["_start"]
+    start = max_id(wh.read(CORRELATION))
     with_ids = assign_ids(staged, CORRELATION_SCHEMA.fieldNames(), start, "id")
     wh.append(CORRELATION, enforce_schema(with_ids, CORRELATION_TABLE_SCHEMA))
-    start.unpersist()
-    return wh.read(CORRELATION).where(F.col("id") > start_value).select(*CORRELATION_SCHEMA.fieldNames())
+    return wh.read(CORRELATION).where(F.col("id") > start).select(*CORRELATION_SCHEMA.fieldNames())
 
 
 def refresh_dashboard(wh: Warehouse, repos: DataFrame, questions: DataFrame, correlation: DataFrame) -> DataFrame:

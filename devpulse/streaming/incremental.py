@@ -26,7 +26,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Str
 
 from devpulse.functions.columns import instant_to_ntz, ntz_to_instant
 from devpulse.operators.latest import first_row, pick_row
-from devpulse.operators.loads import assign_ids, enforce_schema
+from devpulse.operators.loads import assign_ids, enforce_schema, max_id
 from devpulse.operators.validate import REJECT_COLUMNS, rejection_reason
 from devpulse.plans.loads import (POPULAR_REPOS_SCHEMA, REPO_ANALYSIS_SCHEMA, activity_batches, latest_nonempty_run,
                                   leaderboard_candidates, load_questions, question_extracts)
@@ -352,7 +352,6 @@ def _rebuild_activity_table(spark: SparkSession, wh: Warehouse, per_run_root: st
     untouched = base.join(latest.select("repository"), "repository", "left_anti")
     matched = latest.join(known, "repository")
     new = latest.join(known.select("repository"), "repository", "left_anti")
-    start = known.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint").alias("_start"))
-    fresh = assign_ids(new, ["repository"], start, "id")
+    fresh = assign_ids(new, ["repository"], max_id(known), "id")
     table = untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(fresh.select(*cols))
     wh.replace(ACTIVITY_TABLE, enforce_schema(table, REPO_ANALYSIS_SCHEMA))

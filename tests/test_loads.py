@@ -55,8 +55,7 @@ def test_upsert_replaces_values_keeps_ids_and_numbers_new_keys(target, batch):
 
 def test_assign_ids_are_distinct_and_above_start(spark):
     rows = spark.range(0, 5000).select(F.concat(F.lit("r"), F.col("id").cast("string")).alias("k"))
-    start = spark.createDataFrame([(1000,)], "_start bigint")
-    ids = [r.id for r in assign_ids(rows, ["k"], start, "id", buckets=16).collect()]
+    ids = [r.id for r in assign_ids(rows, ["k"], 1000, "id", buckets=16).collect()]
     assert len(ids) == 5000 and len(set(ids)) == 5000 and min(ids) == 1001 and max(ids) == 6000
 
 
