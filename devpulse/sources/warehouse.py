@@ -1,60 +1,87 @@
-"""Stored tables in a Spark database.
-
-A table is an external parquet table whose location is a version folder.
-Replacing a table writes the new rows to a fresh folder first and only then
-points the table at it, so readers never see a half-written table, a failed
-write leaves the old table in place, and a table can be rebuilt from itself.
-Appends add files to the current version through Spark's commit protocol.
-Earlier version folders are left for a retention job to remove.
+"""Stored tables as versioned parquet folders with an append-only version log.
+
+A table lives under ``root/<table>/``. Each replacement writes its rows to a
+new version folder and only then appends one line (sequence number, folder,
+schema) to the table's ``_versions`` log; readers take the highest logged
+sequence. So readers never see a half-written table, a failed or interrupted
+write leaves the previous version current, a table can be rebuilt from itself,
+and a new session (a restarted stream, another job) finds the same tables from
+storage alone, without a metastore. Appends add files to the current version
+through Spark's commit protocol. Superseded versions are left for a retention
+job to remove. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_LOG_SCHEMA = "seq long, path string, schema string"
+
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database or f"devpulse_{uuid.uuid4().hex[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
-    def name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+    def _log(self, table: str) -> str:
+        return f"{self.root}/{table}/_versions"
+
+    def _current(self, table: str):
+        try:
+            rows = (self.spark.read.schema(_LOG_SCHEMA).json(self._log(table))
+                    .orderBy(F.col("seq").desc()).limit(1).collect())
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return None
+            raise
+        return rows[0] if rows else None
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+        return self._current(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.name(table))
-
-    def _new_version(self, table: str) -> str:
-        return f"{self.root}/{table}/v-{uuid.uuid4().hex[:12]}"
+        current = self._current(table)
+        if current is None:
+            raise KeyError(f"no table {table} under {self.root}")
+        return self.spark.read.schema(StructType.fromJson(_json(current["schema"]))).parquet(current["path"])
 
     def ensure(self, table: str, schema: StructType) -> None:
         """Creates an empty typed table unless it exists."""
-        if self.exists(table):
-            return
-        self.replace(table, self.spark.createDataFrame([], schema))
+        if not self.exists(table):
+            self.replace(table, self.spark.createDataFrame([], schema))
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
-        """Writes ``df`` to a new version and points the table at it (rows and schema replaced)."""
-        path = self._new_version(table)
+        """Writes ``df`` as a new version, then logs it as current (rows and schema replaced)."""
+        current = self._current(table)
+        seq = (current["seq"] if current is not None else 0) + 1
+        path = f"{self.root}/{table}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet LOCATION '{path}'")
+        entry = self.spark.createDataFrame([(seq, path, df.schema.json())], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self._log(table))
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
-        """Appends rows by position to an existing table."""
-        df.write.insertInto(self.name(table), overwrite=False)
-        self.spark.catalog.refreshTable(f"{self.database}.{table}")
+        """Appends rows by position to the current version of an existing table."""
+        current = self._current(table)
+        schema = StructType.fromJson(_json(current["schema"]))
+        aligned = df.toDF(*schema.fieldNames()).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        aligned.write.mode("append").parquet(current["path"])
         return self.read(table)
 
+    def register_views(self, *tables: str) -> None:
+        """Exposes the current versions as temporary views for ``spark.sql``."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+
+def _json(text: str) -> dict:
+    import json
+    return json.loads(text)

@@ -2,7 +2,8 @@
 
 Each landed table is cut into part files (shuffled, or in landing order where a
 lateness limit applies). A first run sees only the first part, a second run
-with the same checkpoint sees all of them.
+with the same checkpoint and a fresh handle on the same tables (as a restarted
+process would have) sees all of them.
 """
 
 import os
@@ -91,26 +92,26 @@ def test_quarantine(spark, sf_dir, scratch_dir):
 
 def test_popular_repos_insert(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, ["repo_search_pages"])
-    wh = Warehouse(spark, f"{scratch_dir}/wh")
     state = read_table(spark, sf_dir, "popular_repos_state")
     out = run_twice(landing, lambda: incremental.popular_repos_insert(
-        spark, landing.path("repo_search_pages"), wh, f"{scratch_dir}/ckpt", state, max_files=1))
+        spark, landing.path("repo_search_pages"), Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/ckpt",
+        state, max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_POPULAR_REPOS_INSERT_SQL))
 
 
 def test_commit_latest_series(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, ["commit_activity_responses"])
-    wh = Warehouse(spark, f"{scratch_dir}/wh")
     out = run_twice(landing, lambda: incremental.commit_latest_series(
-        spark, landing.path("commit_activity_responses"), wh, f"{scratch_dir}/ckpt", max_files=1))
+        spark, landing.path("commit_activity_responses"), Warehouse(spark, f"{scratch_dir}/wh"),
+        f"{scratch_dir}/ckpt", max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_COMMIT_LATEST_SERIES_SQL))
 
 
 def test_questions_refresh(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, ["question_pages"])
-    wh = Warehouse(spark, f"{scratch_dir}/wh")
     out = run_twice(landing, lambda: incremental.questions_refresh(
-        spark, landing.path("question_pages"), wh, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files=1))
+        spark, landing.path("question_pages"), Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out",
+        f"{scratch_dir}/ckpt", max_files=1))
     assert_same_rows(out, *reference(sf_dir, REFERENCE_SQL["questions_snapshot_load"]))
 
 
@@ -123,21 +124,21 @@ def test_tag_daily_counts_in_landing_order(spark, sf_dir, scratch_dir):
 
 def test_status_alerts_in_landing_order(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, LANDED_TABLES, order="landed")
-    wh = Warehouse(spark, f"{scratch_dir}/wh")
     paths = {t: landing.path(t) for t in LANDED_TABLES}
     out = run_twice(landing, lambda: incremental.status_alerts(
-        spark, paths, wh, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files=1))
+        spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+        max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_STATUS_ALERTS_SQL))
 
 
 def test_repo_activity_upsert(spark, sf_dir, scratch_dir):
     tables = ["repo_search_pages", "repo_detail_responses", "commit_activity_responses"]
     landing = Landing(sf_dir, scratch_dir, tables)
-    wh = Warehouse(spark, f"{scratch_dir}/wh")
     state = read_table(spark, sf_dir, "repo_analysis_state")
     paths = {t: landing.path(t) for t in tables}
     out = run_twice(landing, lambda: incremental.repo_activity_upsert(
-        spark, paths, wh, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", state, max_files=1))
+        spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt", state,
+        max_files=1))
     stored = {r.repository: r.id for r in state.collect()}
     known = F.col("repository").isNull() | F.col("repository").isin([k for k in stored if k is not None])
     assert_same_rows(out.withColumn("id", F.when(known, F.col("id"))),
