@@ -48,8 +48,9 @@ def repo_weekly_commits(latest_weeks: DataFrame) -> DataFrame:
 def language_weekly_commits(weekly: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Weekly commit volume per normalized repository language (repositories without details left out)."""
     langs = snapshot.select("repository", normalize_or_unknown("language").alias("language"))
+    # ``weekly`` has one row per repository and week, so counting rows counts distinct repositories.
     return weekly.join(langs, "repository").groupBy("language", "week_start").agg(
-        F.count_distinct("repository").alias("repos"), F.sum("commits").alias("commits"))
+        F.count(F.lit(1)).alias("repos"), F.sum("commits").alias("commits"))
 
 
 def repo_commit_rolling_avg(weekly: DataFrame, weeks: int = 4) -> DataFrame:

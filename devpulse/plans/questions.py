@@ -113,8 +113,9 @@ def title_word_counts(questions: DataFrame, tags: Sequence[str] = HARVESTED_TAGS
     """Per harvested tag and title word: distinct questions whose title has the word."""
     rows = questions.select("question_id", F.explode(split_tags("tags")).alias("tag"), "title") \
         .where(F.col("tag").isin(list(tags)))
+    # One row per question, distinct tags and distinct words per row: each (tag, question, word) occurs once.
     words = rows.select("tag", "question_id", F.explode(title_words("title")).alias("word"))
-    return words.groupBy("tag", "word").agg(F.count_distinct("question_id").alias("questions"))
+    return words.groupBy("tag", "word").agg(F.count(F.lit(1)).alias("questions"))
 
 
 def question_view_growth(hits: DataFrame) -> DataFrame:

@@ -50,14 +50,16 @@ def repo_topic_counts(snapshot: DataFrame) -> DataFrame:
     rows = snapshot.select("repository", normalize_or_unknown("language").alias("language"),
                            F.explode(F.array_distinct(F.coalesce("topics", F.array().cast("array<string>"))))
                            .alias("topic"))
-    return rows.groupBy("language", "topic").agg(F.count_distinct("repository").alias("repos"))
+    # One snapshot row per repository and distinct topics per row, so each (repository, topic) occurs once.
+    return rows.groupBy("language", "topic").agg(F.count(F.lit(1)).alias("repos"))
 
 
 def license_by_language(snapshot: DataFrame) -> DataFrame:
     """License mix per language: repositories per license and their share of the language."""
+    # One snapshot row per repository, so counting rows counts distinct repositories.
     rows = snapshot.select("repository", normalize_or_unknown("language").alias("language"), "license")
-    counts = rows.groupBy("language", "license").agg(F.count_distinct("repository").alias("repos"))
-    totals = rows.groupBy("language").agg(F.count_distinct("repository").alias("_all"))
+    counts = rows.groupBy("language", "license").agg(F.count(F.lit(1)).alias("repos"))
+    totals = counts.groupBy("language").agg(F.sum("repos").alias("_all"))
     return counts.join(totals, "language").select(
         "language", "license", "repos", (F.col("repos") / F.col("_all")).alias("share"))
 
