@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,11 +27,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Version entries this handle has read or written; valid under the single-writer assumption.
+        self._known: dict = {}
 
     def _log(self, table: str) -> str:
         return f"{self.root}/{table}/_versions"
 
     def _current(self, table: str):
+        if table in self._known:
+            return self._known[table]
         try:
             rows = (self.spark.read.schema(_LOG_SCHEMA).json(self._log(table))
                     .orderBy(F.col("seq").desc()).limit(1).collect())
@@ -39,6 +43,8 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
+        if rows:
+            self._known[table] = rows[0]
         return rows[0] if rows else None
 
     def exists(self, table: str) -> bool:
@@ -61,8 +67,9 @@ class Warehouse:
         seq = (current["seq"] if current is not None else 0) + 1
         path = f"{self.root}/{table}/v{seq:08d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(seq, path, df.schema.json())], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._log(table))
+        entry = Row(seq=seq, path=path, schema=df.schema.json())
+        self.spark.createDataFrame([entry], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self._log(table))
+        self._known[table] = entry
         return self.read(table)
 
     def append(self, table: str, df: DataFrame) -> DataFrame:
