@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from devpulse.config import MAPPED_LANGUAGES
 from devpulse.functions.columns import epoch_to_day, monday_of, normalize_or_unknown
 from devpulse.functions.text import split_tags
-from devpulse.operators.latest import pick_row
 from devpulse.sources.parse import week_totals
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse import jobs
-from devpulse.operators.loads import LoadError, assign_ids, bulk_append, insert_ignore, max_id, require_unique_key, upsert
+from devpulse.operators.loads import LoadError, assign_ids, bulk_append, insert_ignore, require_unique_key, upsert
 from devpulse.plans import loads
 from devpulse.plans.reference_sql import REPO_ACTIVITY_LOAD_WITHOUT_NEW_IDS_SQL
 from devpulse.plans.snapshots import QUESTION_TABLE_SCHEMA
@@ -153,3 +153,14 @@ def test_questions_csv_export_equals_question_table(spark, sf_dir):
     exported = jobs.questions_csv_export(spark, sf_dir)
     table = jobs._question_table(spark, sf_dir).select(*exported.columns)
     assert sorted(exported.collect()) == sorted(table.collect())
+
+
+def test_refused_question_load_leaves_previous_table(spark, sf_dir, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    hits = parse.question_hits(read_landed(spark, sf_dir, "question_pages"))
+    extract = loads.latest_question_extract(hits)
+    before = sorted(loads.load_questions(wh, extract, f"{scratch_dir}/s1").collect())
+    repeated = extract.unionByName(extract.limit(1))
+    with pytest.raises(LoadError):
+        loads.load_questions(wh, repeated, f"{scratch_dir}/s2")
+    assert sorted(Warehouse(spark, f"{scratch_dir}/wh").read("stackoverflow_questions").collect()) == before
