@@ -27,7 +27,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
 from devpulse.functions.columns import instant_to_ntz, ntz_to_instant
 from devpulse.operators.latest import first_row, pick_row
 from devpulse.operators.loads import assign_ids, enforce_schema, max_id
-from devpulse.operators.validate import REJECT_COLUMNS, rejection_reason
+from devpulse.operators.validate import REJECT_COLUMNS, parse_body, rejected, rejection_reason
 from devpulse.plans.loads import (POPULAR_REPOS_SCHEMA, REPO_ANALYSIS_SCHEMA, activity_batches, latest_nonempty_run,
                                   leaderboard_candidates, load_questions, question_extracts)
 from devpulse.sources import parse
@@ -78,9 +78,10 @@ def quarantine_rejects(spark: SparkSession, landing_paths: Mapping[str, str], ou
     """Routes every unusable response to quarantine with its reason; usable ones go on to ``usable``."""
     streams = []
     for name, path in landing_paths.items():
-        s = read_landing_stream(spark, path, max_files)
+        s = read_landing_stream(spark, path, max_files).withColumn("_parsed", parse_body(F.col("body")))
         streams.append(s.select(F.lit(name).alias("source_table"), *LANDING_SCHEMA.fieldNames(),
-                                rejection_reason(name, F.col("status"), F.col("body")).alias("reason")))
+                                rejection_reason(name, F.col("status"), F.col("body"), F.col("_parsed"))
+                                .alias("reason")))
     unique = _union(streams).dropDuplicates(["source_table", "response_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -309,11 +310,9 @@ def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str],
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         write_batch(batch, landing_root, batch_id, partition_by=["source_table", "run_date"])
-        rejects = _union([batch.where(F.col("source_table") == name).select(
-            F.lit(name).alias("source_table"), "response_id", "request_key", "status",
-            rejection_reason(name, F.col("status"), F.col("body")).alias("reason")) for name in landing_paths])
-        write_batch(rejects.where(F.col("reason").isNotNull()).dropDuplicates(["source_table", "response_id"]),
-                    f"{out_root}/quarantine", batch_id)
+        rejects = _union([rejected(batch.where(F.col("source_table") == name).drop("source_table"), name)
+                          for name in landing_paths])
+        write_batch(rejects.dropDuplicates(["source_table", "response_id"]), f"{out_root}/quarantine", batch_id)
         runs = [r["run_date"] for r in batch.select("run_date").distinct().collect()]
         batch.unpersist()
         if not runs:
