@@ -354,3 +354,27 @@ def _rebuild_activity_table(spark: SparkSession, wh: Warehouse, per_run_root: st
     fresh = assign_ids(new, ["repository"], max_id(known), "id")
     table = untouched.select(*cols).unionByName(matched.select(*cols)).unionByName(fresh.select(*cols))
     wh.replace(ACTIVITY_TABLE, enforce_schema(table, REPO_ANALYSIS_SCHEMA))
+
+
+# --------------------------------------------------------------------------- by load mode
+
+LOAD_MODES = ("insert_ignore", "upsert", "full_refresh")
+
+
+def incremental_refresh(spark: SparkSession, landing_paths: Mapping[str, str], wh: Warehouse, out_root: str,
+                        checkpoint: str, load_mode: str, initial: DataFrame | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Folds newly landed responses into a stored table with that table's load mode.
+
+    insert_ignore feeds the leaderboard from language-search pages, upsert the
+    activity table from search, detail and commit responses, full_refresh the
+    question table from question pages. Append is not offered: a replayed
+    micro-batch would append its rows twice.
+    """
+    if load_mode == "insert_ignore":
+        return popular_repos_insert(spark, landing_paths["repo_search_pages"], wh, checkpoint, initial, max_files)
+    if load_mode == "upsert":
+        return repo_activity_upsert(spark, landing_paths, wh, out_root, checkpoint, initial, max_files)
+    if load_mode == "full_refresh":
+        return questions_refresh(spark, landing_paths["question_pages"], wh, out_root, checkpoint, max_files)
+    raise ValueError(f"load_mode must be one of {LOAD_MODES}, not {load_mode!r}")

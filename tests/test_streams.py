@@ -10,6 +10,7 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from devpulse.config import LANDED_TABLES
@@ -144,3 +145,17 @@ def test_repo_activity_upsert(spark, sf_dir, scratch_dir):
                      *reference(sf_dir, REPO_ACTIVITY_LOAD_WITHOUT_NEW_IDS_SQL))
     new_ids = [r.id for r in out.where(~known).collect()]
     assert len(new_ids) == len(set(new_ids)) and min(new_ids) > max(stored.values())
+
+
+def test_incremental_refresh_refuses_append(spark, scratch_dir):
+    with pytest.raises(ValueError):
+        incremental.incremental_refresh(spark, {}, Warehouse(spark, scratch_dir), scratch_dir, scratch_dir, "append")
+
+
+def test_incremental_refresh_full_refresh_mode(spark, sf_dir, scratch_dir):
+    landing = Landing(sf_dir, scratch_dir, ["question_pages"])
+    paths = {"question_pages": landing.path("question_pages")}
+    out = run_twice(landing, lambda: incremental.incremental_refresh(
+        spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
+        "full_refresh", max_files=1))
+    assert_same_rows(out, *reference(sf_dir, REFERENCE_SQL["questions_snapshot_load"]))
