@@ -164,3 +164,25 @@ def test_refused_question_load_leaves_previous_table(spark, sf_dir, scratch_dir)
     with pytest.raises(LoadError):
         loads.load_questions(wh, repeated, f"{scratch_dir}/s2")
     assert sorted(Warehouse(spark, f"{scratch_dir}/wh").read("stackoverflow_questions").collect()) == before
+
+
+def test_rerunning_a_week_repeats_only_the_correlation_append(spark, sf_dir, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    inputs = dict(
+        search_hits=parse.repo_search_hits(read_landed(spark, sf_dir, "repo_search_pages")),
+        details=read_landed(spark, sf_dir, "repo_detail_responses"),
+        commits=read_landed(spark, sf_dir, "commit_activity_responses"),
+        question_hits=parse.question_hits(read_landed(spark, sf_dir, "question_pages")),
+    )
+    first = {r.table_name: r.row_count for r in loads.weekly_refresh(
+        wh, staging_root=f"{scratch_dir}/s1", popular_initial=read_table(spark, sf_dir, "popular_repos_state"),
+        analysis_initial=read_table(spark, sf_dir, "repo_analysis_state"),
+        correlation_initial=read_table(spark, sf_dir, "correlation_history"), **inputs).collect()}
+    tables = {t: sorted(wh.read(t).collect()) for t in ("popular_repos", "repo_analysis", "stackoverflow_questions")}
+    second = {r.table_name: r.row_count for r in loads.weekly_refresh(
+        wh, staging_root=f"{scratch_dir}/s2", **inputs).collect()}
+    appended = first["github_stack_correlation"] - read_table(spark, sf_dir, "correlation_history").count()
+    assert appended > 0
+    assert second["github_stack_correlation"] == first["github_stack_correlation"] + appended
+    for t, rows in tables.items():
+        assert second[t] == first[t] and sorted(wh.read(t).collect()) == rows
