@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from devpulse.config import LANDED_TABLES
 from devpulse.operators.graph import connected_components, pagerank
 from devpulse.operators.quality import check_table_quality
-from devpulse.plans import (commits, correlation, dashboard, landing_health, loads, model, questions, repos,
+from devpulse.plans import (commits, correlation, dashboard, ingest, landing_health, loads, model, questions, repos,
                             snapshots, staging)
 from devpulse.session import new_work_dir
 from devpulse.sources import parse
@@ -457,6 +457,15 @@ def weekly_refresh_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "correlation_history"))
 
 
+# --------------------------------------------------------------------------- typed landing tables
+
+def typed_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parses each landing once into typed tables partitioned by run and reports their sizes."""
+    root = new_work_dir(spark, "typed-landing")
+    paths = ingest.ingest_landings(_landings(spark, data_dir), root)
+    return ingest.typed_table_summary(spark, paths)
+
+
 # --------------------------------------------------------------------------- staged files
 
 def questions_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

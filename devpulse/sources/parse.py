@@ -230,7 +230,7 @@ def answer_hits(landing: DataFrame) -> DataFrame:
     pages = _items_pages(landing, ANSWER_BODY, require_ok_status=False)
     hits = pages.select(*ENVELOPE, F.posexplode("j.items").alias("position", "item"))
     return hits.select(
-        "response_id", "fetched_at", F.col("position").cast("int").alias("position"),
+        "response_id", "run_date", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("item.answer_id").alias("answer_id"),
         F.col("item.question_id").alias("question_id"),
         epoch_to_ts("item.creation_date").alias("creation_ts"),
@@ -241,7 +241,13 @@ def answer_hits(landing: DataFrame) -> DataFrame:
 
 def answer_records(landing: DataFrame) -> DataFrame:
     """Latest known state of every answer: the item of the latest-fetched page listing it."""
-    hits = answer_hits(landing).where(F.col("answer_id").isNotNull())
+    return latest_answers(answer_hits(landing))
+
+
+def latest_answers(answer_items: DataFrame) -> DataFrame:
+    """One row per answer id from its listing in the latest-fetched page (ties: larger response id,
+    then smaller position)."""
+    hits = answer_items.where(F.col("answer_id").isNotNull())
     return pick_row(hits, ["answer_id"],
                     [F.col("fetched_at"), F.col("response_id"), -F.col("position")],
                     ["question_id", "creation_ts", "score", "is_accepted"])
