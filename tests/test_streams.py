@@ -74,6 +74,11 @@ def reference(sf_dir, sql):
     return duckdb_rows(sf_dir, sql)
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def sf_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 def test_dedup_deliveries(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, LANDED_TABLES)
     paths = {t: landing.path(t) for t in LANDED_TABLES}
