@@ -29,7 +29,7 @@ from devpulse.plans.correlation import CORRELATION_SCHEMA, CORRELATION_TABLE_SCH
 from devpulse.plans.dashboard import dashboard_refresh
 from devpulse.plans.snapshots import QUESTION_TABLE_COLUMNS, QUESTION_TABLE_SCHEMA, project_questions
 from devpulse.sources.csvio import read_csv_optional, write_csv
-from devpulse.sources.parse import DETAIL_BODY, WEEKS, commit_series_usable, detail_usable, week_totals
+from devpulse.sources.parse import DETAIL_BODY, commit_series_usable, commit_weeks, detail_usable, week_totals
 from devpulse.sources.warehouse import Warehouse
 
 POPULAR_REPOS_SCHEMA = StructType([
@@ -173,10 +173,9 @@ def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
                 F.json_object_keys("body").alias("keys"))
     commit = pick_row(commits.withColumnRenamed("request_key", "repository"),
                       ["run_date", "repository"], latest, ["status", "body"]) \
-        .where(commit_series_usable(F.col("status"), F.col("body"))) \
-        .select("run_date", "repository",
-                F.when(F.json_array_length("body").isNotNull(), F.from_json("body", WEEKS))
-                 .otherwise(F.array().cast(WEEKS)).alias("weeks"))
+        .select("run_date", "repository", "status", commit_weeks(F.col("body")).alias("weeks")) \
+        .where(commit_series_usable(F.col("status"), None, F.col("weeks"))) \
+        .select("run_date", "repository", "weeks")
     rows = searched.join(detail, ["run_date", "repository"]).join(commit, ["run_date", "repository"])
     totals = week_totals(F.col("weeks"))
     rows = rows.select(

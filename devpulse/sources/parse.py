@@ -2,9 +2,10 @@
 
 Bodies are parsed with declared schemas (``from_json``). A field of the wrong
 JSON type becomes NULL on its own; a body that does not parse gives NULL for
-every field. Shape checks (object against array, key present against null) use
-``json_object_keys`` and ``json_array_length``, which return NULL for text of
-another shape.
+every field. Shape checks use the first character of the text and
+``json_object_keys`` (top-level keys of an object, NULL for text of another
+shape), so an absent key can be told from an explicit null and each body is
+parsed as few times as possible.
 """
 
 from __future__ import annotations
@@ -159,21 +160,36 @@ def repo_detail_records(landing: DataFrame) -> DataFrame:
     return parse_repo_details(landing).select(*REPO_DETAIL_RECORD_COLUMNS)
 
 
-def commit_series_usable(status: Column, body: Column) -> Column:
+def _array_text(body: Column) -> Column:
+    return F.coalesce(body.rlike(r"^\s*\["), F.lit(False))
+
+
+def _empty_object_text(body: Column) -> Column:
+    return F.coalesce(body.rlike(r"^\s*\{\s*\}\s*$"), F.lit(False))
+
+
+def commit_weeks(body: Column) -> Column:
+    """The week structs of a commit body: parsed for an array, empty for ``{}``, NULL for anything else.
+
+    A body that starts like an array but does not parse gives NULL, so one
+    parse both validates and reads the series.
+    """
+    return F.when(_array_text(body), F.from_json(body, WEEKS)) \
+        .when(_empty_object_text(body), F.array().cast(WEEKS))
+
+
+def commit_series_usable(status: Column, body: Column, weeks: Column | None = None) -> Column:
     """Not pending (202), and the body is a JSON array or an object with no keys."""
-    not_pending = F.coalesce(status != 202, F.lit(True))
-    is_array = F.json_array_length(body).isNotNull()
-    empty_object = F.coalesce(F.size(object_keys(body)) == 0, F.lit(False))
-    return not_pending & F.coalesce(is_array | empty_object, F.lit(False))
+    weeks = commit_weeks(body) if weeks is None else weeks
+    return F.coalesce(status != 202, F.lit(True)) & weeks.isNotNull()
 
 
 def parse_commit_weeks(landing: DataFrame, dedup: bool = True) -> DataFrame:
-    """Usable commit-activity responses with their parsed week structs."""
+    """Usable commit-activity responses with their parsed week structs (one parse per body)."""
     responses = distinct_responses(landing) if dedup else landing
-    usable = responses.where(commit_series_usable(F.col("status"), F.col("body")))
-    is_array = F.json_array_length("body").isNotNull()
-    weeks = F.when(is_array, F.from_json("body", WEEKS)).otherwise(F.array().cast(WEEKS))
-    return usable.select(*ENVELOPE, F.col("request_key").alias("repository"), weeks.alias("weeks"))
+    parsed = responses.select(*ENVELOPE, commit_weeks(F.col("body")).alias("weeks"))
+    usable = parsed.where(commit_series_usable(F.col("status"), None, F.col("weeks")))
+    return usable.select(*ENVELOPE, F.col("request_key").alias("repository"), "weeks")
 
 
 def week_totals(weeks: Column) -> Column:
