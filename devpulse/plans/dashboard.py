@@ -47,10 +47,15 @@ def _mean(sum_col: str, n_col: str) -> F.Column:
     return F.try_divide(F.col(sum_col), F.col(n_col).cast("double"))
 
 
-def dashboard_refresh(repos: DataFrame, questions: DataFrame, correlation: DataFrame) -> DataFrame:
-    """Per (stored repository language, correlation questions_per_star): the dashboard figures."""
+def dashboard_refresh(repos: DataFrame, questions: DataFrame, correlation: DataFrame,
+                      tag_separator: str = DASHBOARD_TAG_SEPARATOR) -> DataFrame:
+    """Per (stored repository language, correlation questions_per_star): the dashboard figures.
+
+    A repository row matches a question when its language equals one of the
+    question's tags split on ``tag_separator``.
+    """
     r = _repo_side(repos, F.col("language"))
-    q = _question_side(questions, split_tags_as_stored_text("tags", DASHBOARD_TAG_SEPARATOR))
+    q = _question_side(questions, split_tags_as_stored_text("tags", tag_separator))
     c = correlation.groupBy("language", "questions_per_star").agg(F.count(F.lit(1)).alias("n_c"))
     joined = r.join(q, "language", "left").join(c, "language", "left")
     q_rows = F.coalesce(F.col("n_q"), F.lit(0))
@@ -65,10 +70,11 @@ def dashboard_refresh(repos: DataFrame, questions: DataFrame, correlation: DataF
     )
 
 
-def dashboard_question_fanout(repos: DataFrame, questions: DataFrame, correlation: DataFrame) -> DataFrame:
+def dashboard_question_fanout(repos: DataFrame, questions: DataFrame, correlation: DataFrame,
+                              tag_separator: str = DASHBOARD_TAG_SEPARATOR) -> DataFrame:
     """Per raw repository language: the size of the literal dashboard join and its factors."""
     r = repos.groupBy("language").agg(F.count(F.lit(1)).alias("repos"))
-    q = _question_side(questions, split_tags_as_stored_text("tags", DASHBOARD_TAG_SEPARATOR)) \
+    q = _question_side(questions, split_tags_as_stored_text("tags", tag_separator)) \
         .select("language", F.col("n_q").alias("matched_questions"))
     c = correlation.groupBy("language").agg(F.count(F.lit(1)).alias("matched_correlations"))
     joined = r.join(q, "language", "left").join(c, "language", "left")

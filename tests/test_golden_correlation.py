@@ -80,3 +80,10 @@ def test_corrected_dashboard_counts_each_question_once(repos, questions):
     assert got["java"] == pytest.approx(("java", 4000.0, 2.0, 2, 0.075, 0.0005))
     assert got["python"] == pytest.approx(("python", 3000.0, 6.0, 3, 0.04 / 3, 0.001))
     assert got["zig"] == ("zig", 1200.0, 0.5, 0, None, None)
+
+
+def test_dashboard_with_comma_separator_matches_each_tag(repos, questions):
+    correlation = language_correlation(repos, questions)
+    got = rows(dashboard_refresh(repos, questions, correlation, tag_separator=","))
+    # 'java' now also matches 'java,c#': 2 repositories x 2 questions x 1 correlation row.
+    assert got["java"][3] == 4 and got["java"][4] == pytest.approx(0.075)
