@@ -186,3 +186,13 @@ def test_rerunning_a_week_repeats_only_the_correlation_append(spark, sf_dir, scr
     assert second["github_stack_correlation"] == first["github_stack_correlation"] + appended
     for t, rows in tables.items():
         assert second[t] == first[t] and sorted(wh.read(t).collect()) == rows
+
+
+def test_sql_over_stored_tables(spark, sf_dir, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    wh.replace("repo_analysis", read_table(spark, sf_dir, "repo_analysis_state"))
+    wh.register_views("repo_analysis")
+    got = {r.language: r.n for r in spark.sql(
+        "SELECT language, count(*) AS n FROM repo_analysis GROUP BY language").collect()}
+    want = {r.language: r.repo_count for r in jobs.language_repo_stats(spark, sf_dir).collect()}
+    assert got == want
