@@ -28,8 +28,8 @@ from devpulse.functions.columns import instant_to_ntz, ntz_to_instant
 from devpulse.operators.latest import first_row, pick_row
 from devpulse.operators.loads import assign_ids, enforce_schema, max_id
 from devpulse.operators.validate import REJECT_COLUMNS, parse_body, rejected, rejection_reason
-from devpulse.plans.loads import (POPULAR_REPOS_SCHEMA, REPO_ANALYSIS_SCHEMA, activity_batches, latest_nonempty_run,
-                                  leaderboard_candidates, load_questions, question_extracts)
+from devpulse.plans.loads import (ACTIVITY_BATCH_SCHEMA, POPULAR_REPOS_SCHEMA, REPO_ANALYSIS_SCHEMA, activity_batches,
+                                  latest_nonempty_run, leaderboard_candidates, load_questions, question_extracts)
 from devpulse.sources import parse
 from devpulse.sources.landing import LANDING_SCHEMA, read_landing_stream
 from devpulse.sources.warehouse import Warehouse
@@ -250,17 +250,18 @@ def questions_refresh(spark: SparkSession, question_path: str, wh: Warehouse, ou
                       max_files: int | None = None) -> DataFrame:
     """Rebuilds the question table from the newest daily run as its pages land.
 
-    Landed pages are kept per micro-batch, partitioned by run. A micro-batch
-    recomputes only the runs it touched that are not older than the table's
-    run, reading just those run partitions, and replaces the table when the
-    newest of them has a non-empty extract. Late pages of an older run are kept
-    but never replace a newer run's table.
+    Landed pages are appended to a copy partitioned by run; a replayed
+    micro-batch may append its pages twice, which the de-duplication of the
+    extract absorbs. A micro-batch recomputes only the runs it touched that are
+    not older than the table's run, reading just those run partitions, and
+    replaces the table when the newest of them has a non-empty extract. Late
+    pages of an older run are kept but never replace a newer run's table.
     """
     pages_root = f"{out_root}/pages"
     wh.ensure(QUESTION_RUN, StructType([StructField("run_date", DateType())]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, pages_root, batch_id, partition_by=["run_date"])
+        batch.write.mode("append").partitionBy("run_date").parquet(pages_root)
         current = wh.read(QUESTION_RUN).agg(F.max("run_date").alias("run_date")).first()["run_date"]
         touched = batch.select("run_date").distinct()
         if current is not None:
@@ -284,7 +285,7 @@ def questions_refresh(spark: SparkSession, question_path: str, wh: Warehouse, ou
 
 ACTIVITY_TABLE = "repo_analysis"
 ACTIVITY_BASE = "repo_analysis_base"
-RUN_LOG_SCHEMA = StructType([StructField("run_date", DateType())])
+ACTIVITY_PER_RUN = "repo_activity_per_run"
 
 
 def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str], wh: Warehouse, out_root: str,
@@ -292,24 +293,27 @@ def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str],
     """Folds landed search, detail and commit responses into the activity table by upsert.
 
     ``landing_paths`` maps repo_search_pages, repo_detail_responses and
-    commit_activity_responses to their landing folders. A micro-batch keeps its
-    rows partitioned by source and run, quarantines its unusable responses,
-    and recomputes the activity batch of every run it touched from all rows of
-    those runs. The table is then the stored rows upserted with each
-    repository's row from its newest run, so a late response of an older run
-    cannot overwrite a newer run. Stored ids are kept; a new repository keeps
-    the id it first got, above every stored id.
+    commit_activity_responses to their landing folders. A micro-batch appends
+    its rows to a copy partitioned by source and run (a replay may append them
+    twice; the activity rows take maxima and distinct names, so copies do not
+    matter), quarantines its unusable responses, and recomputes the activity
+    rows of every run it touched from all rows of those runs, replacing those
+    runs in a per-run table. The activity table is then the stored rows
+    upserted with each repository's row from its newest run, so a late
+    response of an older run cannot overwrite a newer run. Stored ids are kept;
+    a new repository keeps the id it first got, above every stored id.
     """
-    landing_root, per_run_root, log_root = (f"{out_root}/landing", f"{out_root}/per_run", f"{out_root}/run_log")
+    landing_root = f"{out_root}/landing"
     if not wh.exists(ACTIVITY_BASE):
         wh.replace(ACTIVITY_BASE, enforce_schema(initial, REPO_ANALYSIS_SCHEMA))
     if not wh.exists(ACTIVITY_TABLE):
         wh.replace(ACTIVITY_TABLE, wh.read(ACTIVITY_BASE))
+    wh.ensure(ACTIVITY_PER_RUN, ACTIVITY_BATCH_SCHEMA)
     stream = _sourced_streams(spark, landing_paths, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, landing_root, batch_id, partition_by=["source_table", "run_date"])
+        batch.write.mode("append").partitionBy("source_table", "run_date").parquet(landing_root)
         rejects = _union([rejected(batch.where(F.col("source_table") == name).drop("source_table"), name)
                           for name in landing_paths])
         write_batch(rejects.dropDuplicates(["source_table", "response_id"]), f"{out_root}/quarantine", batch_id)
@@ -322,26 +326,20 @@ def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str],
         def source(name: str) -> DataFrame:
             return landed.where(F.col("source_table") == name).drop("source_table")
 
-        per_run = activity_batches(parse.repo_search_hits(source("repo_search_pages")),
-                                   source("repo_detail_responses"), source("commit_activity_responses"))
-        write_batch(per_run, per_run_root, batch_id)
-        write_batch(spark.createDataFrame([(r,) for r in runs], RUN_LOG_SCHEMA), log_root, batch_id)
-        _rebuild_activity_table(spark, wh, per_run_root, log_root)
+        recomputed = activity_batches(parse.repo_search_hits(source("repo_search_pages")),
+                                      source("repo_detail_responses"), source("commit_activity_responses"))
+        kept = wh.read(ACTIVITY_PER_RUN).where(~F.col("run_date").isin(runs))
+        wh.replace(ACTIVITY_PER_RUN, enforce_schema(kept.unionByName(recomputed), ACTIVITY_BATCH_SCHEMA))
+        _rebuild_activity_table(wh)
 
     drain(stream, checkpoint, sink)
     return wh.read(ACTIVITY_TABLE)
 
 
-def _rebuild_activity_table(spark: SparkSession, wh: Warehouse, per_run_root: str, log_root: str) -> None:
+def _rebuild_activity_table(wh: Warehouse) -> None:
     """Base rows upserted with each repository's newest-run row; ids kept across rebuilds."""
-    from devpulse.plans.loads import ACTIVITY_BATCH_SCHEMA
-    log = read_batches(spark, log_root, StructType(RUN_LOG_SCHEMA.fields + [StructField("batch_id", IntegerType())]))
-    newest_batch = log.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
-    per_run = read_batches(spark, per_run_root,
-                           StructType(ACTIVITY_BATCH_SCHEMA.fields + [StructField("batch_id", IntegerType())]))
-    current_runs = per_run.join(newest_batch, ["run_date", "batch_id"])
     values = [c for c in ACTIVITY_BATCH_SCHEMA.fieldNames() if c not in ("repository",)]
-    latest = pick_row(current_runs, ["repository"], [F.col("run_date")], values) \
+    latest = pick_row(wh.read(ACTIVITY_PER_RUN), ["repository"], [F.col("run_date")], values) \
         .withColumn("analysis_date", F.col("run_date"))
     base = wh.read(ACTIVITY_BASE)
     previous = wh.read(ACTIVITY_TABLE)
