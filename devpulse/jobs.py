@@ -502,15 +502,14 @@ def stream_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tag_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams distinct questions per tag and fetch day, with a 30-day lateness limit."""
-    root = new_work_dir(spark, "stream-tag-days")
-    return incremental.tag_daily_counts(spark, table_path(data_dir, "question_pages"), f"{root}/out",
-                                        f"{root}/checkpoint")
+    wh, root = _warehouse(spark, "stream-tag-days")
+    return incremental.tag_daily_counts(spark, table_path(data_dir, "question_pages"), wh, f"{root}/checkpoint")
 
 
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the hourly error share per landing and flags high ones."""
     wh, root = _warehouse(spark, "stream-alerts")
-    return incremental.status_alerts(spark, _paths(data_dir, LANDED_TABLES), wh, f"{root}/out", f"{root}/checkpoint")
+    return incremental.status_alerts(spark, _paths(data_dir, LANDED_TABLES), wh, f"{root}/checkpoint")
 
 
 def stream_commit_latest_series(spark: SparkSession, data_dir: str) -> DataFrame:

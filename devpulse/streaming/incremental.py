@@ -98,11 +98,28 @@ def quarantine_rejects(spark: SparkSession, landing_paths: Mapping[str, str], ou
 
 # --------------------------------------------------------------------------- event-time counts
 
+def _fold_counts(wh: Warehouse, table: str, increment: DataFrame, keys: list[str], measures: list[str],
+                 batch_id: int) -> None:
+    """Adds a micro-batch's counts into a small counts table, once.
+
+    Every row carries the last batch folded in (``through_batch``), written in
+    the same table version as the counts, so a replayed micro-batch that was
+    already folded in is recognised and skipped.
+    """
+    current = wh.read(table)
+    last = current.agg(F.max("through_batch").alias("b")).first()["b"]
+    if last is not None and batch_id <= last:
+        return
+    merged = current.drop("through_batch").unionByName(increment) \
+        .groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    wh.replace(table, merged.withColumn("through_batch", F.lit(batch_id).cast("bigint")))
+
 TAG_DAY_SCHEMA = StructType([StructField("tag", StringType()), StructField("day", DateType()),
                              StructField("questions", LongType())])
+TAG_DAY_TABLE = "tag_daily_counts"
 
 
-def tag_daily_counts(spark: SparkSession, question_path: str, out_root: str, checkpoint: str,
+def tag_daily_counts(spark: SparkSession, question_path: str, wh: Warehouse, checkpoint: str,
                      lateness_days: int = 30, max_files: int | None = None) -> DataFrame:
     """Distinct questions listed per requested tag and UTC fetch day, with a lateness limit.
 
@@ -110,8 +127,9 @@ def tag_daily_counts(spark: SparkSession, question_path: str, out_root: str, che
     fetched is ignored. Listings are de-duplicated per (tag, day window,
     question) within a watermark of the same length, so the state only holds
     the days that can still change; each micro-batch adds its new distinct
-    listings to the day's count.
+    listings to the day's count in the ``tag_daily_counts`` table.
     """
+    wh.ensure(TAG_DAY_TABLE, StructType(TAG_DAY_SCHEMA.fields + [StructField("through_batch", LongType())]))
     landing = read_landing_stream(spark, question_path, max_files)
     on_time = landing.where(F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {lateness_days} DAYS"))
     hits = parse.question_hits(on_time, dedup=False).where(F.col("question_id").isNotNull())
@@ -123,19 +141,19 @@ def tag_daily_counts(spark: SparkSession, question_path: str, out_root: str, che
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("tag", F.to_date(instant_to_ntz(F.col("w.start"))).alias("day")) \
-            .agg(F.count(F.lit(1)).alias("questions"))
-        write_batch(counts, f"{out_root}/increments", batch_id)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("questions"))
+        _fold_counts(wh, TAG_DAY_TABLE, counts, ["tag", "day"], ["questions"], batch_id)
 
     drain(unique, checkpoint, sink)
-    increments = read_batches(spark, f"{out_root}/increments", TAG_DAY_SCHEMA)
-    return increments.groupBy("tag", "day").agg(F.sum("questions").cast("bigint").alias("questions"))
+    return wh.read(TAG_DAY_TABLE).drop("through_batch")
 
 
 ALERT_SCHEMA = StructType([StructField("source_table", StringType()), StructField("window_start", TimestampNTZType()),
                            StructField("responses", LongType()), StructField("errors", LongType())])
+HOURLY_TABLE = "hourly_responses"
 
 
-def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: Warehouse, out_root: str,
+def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: Warehouse,
                   checkpoint: str, lateness_hours: int = 48, min_responses: int = 10, max_error_share: float = 0.2,
                   max_files: int | None = None) -> DataFrame:
     """Hourly error share per landed table, flagged when it is high on enough responses.
@@ -160,13 +178,12 @@ def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: War
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("source_table", instant_to_ntz(F.col("w.start")).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("responses"), F.count_if(error).alias("errors"))
-        write_batch(counts, f"{out_root}/increments", batch_id)
+            F.count(F.lit(1)).cast("bigint").alias("responses"), F.count_if(error).cast("bigint").alias("errors"))
+        _fold_counts(wh, HOURLY_TABLE, counts, ["source_table", "window_start"], ["responses", "errors"], batch_id)
 
+    wh.ensure(HOURLY_TABLE, StructType(ALERT_SCHEMA.fields + [StructField("through_batch", LongType())]))
     drain(unique, checkpoint, sink)
-    totals = read_batches(spark, f"{out_root}/increments", ALERT_SCHEMA) \
-        .groupBy("source_table", "window_start") \
-        .agg(F.sum("responses").cast("bigint").alias("responses"), F.sum("errors").cast("bigint").alias("errors"))
+    totals = wh.read(HOURLY_TABLE).drop("through_batch")
     alerts = totals.withColumn(
         "alert", (F.col("responses") >= min_responses) & (F.col("errors") / F.col("responses") > max_error_share))
     return wh.replace("api_alerts", alerts)

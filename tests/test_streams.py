@@ -123,7 +123,8 @@ def test_questions_refresh(spark, sf_dir, scratch_dir):
 def test_tag_daily_counts_in_landing_order(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, ["question_pages"], order="landed")
     out = run_twice(landing, lambda: incremental.tag_daily_counts(
-        spark, landing.path("question_pages"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files=1))
+        spark, landing.path("question_pages"), Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/ckpt",
+        max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_TAG_DAILY_COUNTS_SQL))
 
 
@@ -131,8 +132,7 @@ def test_status_alerts_in_landing_order(spark, sf_dir, scratch_dir):
     landing = Landing(sf_dir, scratch_dir, LANDED_TABLES, order="landed")
     paths = {t: landing.path(t) for t in LANDED_TABLES}
     out = run_twice(landing, lambda: incremental.status_alerts(
-        spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
-        max_files=1))
+        spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/ckpt", max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_STATUS_ALERTS_SQL))
 
 
@@ -164,3 +164,16 @@ def test_incremental_refresh_full_refresh_mode(spark, sf_dir, scratch_dir):
         spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/out", f"{scratch_dir}/ckpt",
         "full_refresh", max_files=1))
     assert_same_rows(out, *reference(sf_dir, REFERENCE_SQL["questions_snapshot_load"]))
+
+
+def test_folded_counts_skip_a_replayed_batch(spark, scratch_dir):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    wh = Warehouse(spark, scratch_dir)
+    wh.ensure("counts", StructType([StructField("k", StringType()), StructField("n", LongType()),
+                                    StructField("through_batch", LongType())]))
+    one = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
+    two = spark.createDataFrame([("a", 5)], "k string, n long")
+    incremental._fold_counts(wh, "counts", one, ["k"], ["n"], 0)
+    incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
+    incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
+    assert {r.k: r.n for r in wh.read("counts").collect()} == {"a": 7, "b": 1}
