@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def check_table_quality(df: DataFrame, table_name: str, required: Sequence[str], key: str) -> DataFrame:
-    """One row: missing required columns (sorted), row count, NULL keys, repeated keys and a verdict.
+    """One row: missing required columns (sorted), row count, NULL keys, repeated keys and a pass flag.
 
     The counts come from one pass: a grouped count per key value, then one
     aggregate over those groups.
