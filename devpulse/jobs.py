@@ -176,8 +176,7 @@ def repo_star_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_repos_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories gaining the most stars over the last four runs, per language."""
     landing = read_landed(spark, data_dir, "repo_detail_responses")
-    details = parse.parse_repo_details(landing)
-    return repos.trending_repos_by_language(landing, details, snapshots.latest_repo_snapshot_full(details))
+    return repos.trending_repos_by_language(landing, parse.parse_repo_details(landing))
 
 
 def missing_or_moved_repos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,27 +112,45 @@ def repo_star_deltas(details: DataFrame) -> DataFrame:
     ).withColumn("delta", F.col("stars") - F.col("prev_stars"))
 
 
-def trending_repos_by_language(landing: DataFrame, details: DataFrame, snapshot: DataFrame,
-                               runs: int = 4, k: int = 10) -> DataFrame:
+def repo_run_state(details: DataFrame) -> DataFrame:
+    """One row per repository and run: the run's latest record, its latest record with stars, and
+    the run's sightings. A plan that needs both a repository's star history and its current
+    state can aggregate this once instead of parsing the details twice."""
+    from devpulse.plans.snapshots import SNAPSHOT_VALUES
+    latest = F.struct(F.col("fetched_at").alias("_o0"), F.col("response_id").alias("_o1"),
+                      *[F.col(v) for v in SNAPSHOT_VALUES])
+    with_stars = F.when(F.col("stars").isNotNull(),
+                        F.struct(F.col("fetched_at").alias("_o0"), F.col("response_id").alias("_o1"), "stars"))
+    return details.groupBy("repository", "run_date").agg(
+        F.max(latest).alias("_latest"), F.max(with_stars).alias("_stars"),
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_lookups"))
+
+
+def trending_repos_by_language(landing: DataFrame, details: DataFrame, runs: int = 4, k: int = 10) -> DataFrame:
     """Repositories gaining the most stars over the last ``runs`` weekly runs, per language.
 
     Gain is the stars at the latest run inside the window minus the stars at the
-    latest run before it. The window's runs come from the distinct run dates,
-    whose number grows with time, not with the data.
+    latest run before it; the language is that of the repository's latest
+    record. Both come from one aggregate per repository over the per-run state,
+    so the details are parsed once. The window's runs come from the distinct
+    run dates, whose number grows with time, not with the data.
     """
     run_dates = landing.select("run_date").distinct()
     ranked_runs = run_dates.withColumn("_recency", F.dense_rank().over(Window.orderBy(F.col("run_date").desc())))
-    history = star_history(details).join(F.broadcast(ranked_runs), "run_date")
+    state = repo_run_state(details).join(F.broadcast(ranked_runs), "run_date")
     inside = F.col("_recency") <= runs
-    per_repo = history.groupBy("repository").agg(
-        F.max(F.when(inside, F.struct("run_date", "stars"))).alias("_in"),
-        F.max(F.when(~inside, F.struct("run_date", "stars"))).alias("_before"),
+    has_stars = F.col("_stars").isNotNull()
+    stars_at = F.struct("run_date", F.col("_stars.stars").alias("stars"))
+    per_repo = state.groupBy("repository").agg(
+        F.max("_latest")["language"].alias("language"),
+        F.max(F.when(inside & has_stars, stars_at)).alias("_in"),
+        F.max(F.when(~inside & has_stars, stars_at)).alias("_before"),
     ).where(F.col("_in").isNotNull() & F.col("_before").isNotNull())
-    gains = per_repo.select("repository", (F.col("_in.stars") - F.col("_before.stars")).alias("gain"))
-    langs = snapshot.select("repository", normalize_key("language").alias("language")) \
+    gains = per_repo.select("repository", normalize_key("language").alias("language"),
+                            (F.col("_in.stars") - F.col("_before.stars")).alias("gain")) \
         .where(F.col("language").isNotNull())
-    ranked = top_k_per_group(gains.join(langs, "repository"), ["language"],
-                             [F.col("gain").desc(), F.col("repository").asc()], k)
+    ranked = top_k_per_group(gains, ["language"], [F.col("gain").desc(), F.col("repository").asc()], k)
     return ranked.select("language", F.col("rank").cast("int").alias("rank"), "repository", "gain")
 
 
