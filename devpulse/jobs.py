@@ -181,8 +181,7 @@ def trending_repos_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_or_moved_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repositories whose latest lookup says gone (404) or moved (301)."""
-    landing = read_landed(spark, data_dir, "repo_detail_responses")
-    return repos.missing_or_moved_repos(landing, parse.parse_repo_details(landing))
+    return repos.missing_or_moved_repos(read_landed(spark, data_dir, "repo_detail_responses"))
 
 
 def weekly_repo_growth(spark: SparkSession, data_dir: str, language: str = "python") -> DataFrame:

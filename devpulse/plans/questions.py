@@ -146,13 +146,23 @@ def tag_sizes(snapshot: DataFrame) -> DataFrame:
 
 
 def tag_neighbors_jaccard(snapshot: DataFrame, k: int = 5) -> DataFrame:
-    """For each tag, its k most similar tags by Jaccard similarity of their question sets."""
-    pairs = tag_cooccurrence_pairs(snapshot)
-    both = pairs.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("neighbor"), "questions") \
-        .unionByName(pairs.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("neighbor"), "questions"))
-    sizes = tag_sizes(snapshot)
-    scored = both.join(sizes.withColumnRenamed("n", "n_tag"), "tag") \
-        .join(sizes.withColumnRenamed("tag", "neighbor").withColumnRenamed("n", "n_neighbor"), "neighbor")
+    """For each tag, its k most similar tags by Jaccard similarity of their question sets.
+
+    Each question emits every ordered pair of its tags, itself included, so one
+    aggregate holds the shared counts and, on the diagonal, each tag's question
+    count. Two windows over that aggregate (rows per tag: its neighbours) read
+    both tags' counts, so the questions are parsed and shuffled once.
+    """
+    tags = split_tags("tags")
+    ordered = F.flatten(F.transform(tags, lambda a: F.transform(
+        tags, lambda b: F.struct(a.alias("tag"), b.alias("neighbor")))))
+    counts = snapshot.select(F.explode(ordered).alias("p")) \
+        .groupBy(F.col("p.tag").alias("tag"), F.col("p.neighbor").alias("neighbor")) \
+        .agg(F.count(F.lit(1)).alias("questions"))
+    own = F.max(F.when(F.col("tag") == F.col("neighbor"), F.col("questions")))
+    scored = counts.withColumn("n_tag", own.over(Window.partitionBy("tag"))) \
+        .withColumn("n_neighbor", own.over(Window.partitionBy("neighbor"))) \
+        .where(F.col("tag") != F.col("neighbor"))
     scored = scored.withColumn(
         "jaccard", F.col("questions") / (F.col("n_tag") + F.col("n_neighbor") - F.col("questions")))
     ranked = top_k_per_group(scored, ["tag"], [F.col("jaccard").desc(), F.col("neighbor").asc()], k)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from devpulse.config import MIN_STARS, PUSHED_AFTER, RECENT_K, LEADERBOARD_K, SEARCHED_LANGUAGES
 from devpulse.functions.columns import monday_of, normalize_key, normalize_or_unknown, ratio_or_null
 from devpulse.operators.latest import pick_row
-from devpulse.operators.ranking import dense_rank_desc
 from devpulse.operators.topk import top_k, top_k_per_group
+from devpulse.sources.parse import detail_usable
 
 
 def language_star_leaderboard(snapshot: DataFrame, languages: Sequence[str] = SEARCHED_LANGUAGES,
@@ -56,12 +56,12 @@ def repo_topic_counts(snapshot: DataFrame) -> DataFrame:
 
 def license_by_language(snapshot: DataFrame) -> DataFrame:
     """License mix per language: repositories per license and their share of the language."""
-    # One snapshot row per repository, so counting rows counts distinct repositories.
+    # One snapshot row per repository, so counting rows counts distinct repositories. The share's
+    # window runs over the aggregated rows: a few licenses per language.
     rows = snapshot.select("repository", normalize_or_unknown("language").alias("language"), "license")
     counts = rows.groupBy("language", "license").agg(F.count(F.lit(1)).alias("repos"))
-    totals = counts.groupBy("language").agg(F.sum("repos").alias("_all"))
-    return counts.join(totals, "language").select(
-        "language", "license", "repos", (F.col("repos") / F.col("_all")).alias("share"))
+    return counts.select("language", "license", "repos",
+                         (F.col("repos") / F.sum("repos").over(Window.partitionBy("language"))).alias("share"))
 
 
 def repo_language_changes(details: DataFrame, slice_days: int = 7) -> DataFrame:
@@ -154,34 +154,47 @@ def trending_repos_by_language(landing: DataFrame, details: DataFrame, runs: int
     return ranked.select("language", F.col("rank").cast("int").alias("rank"), "repository", "gain")
 
 
-def missing_or_moved_repos(landing: DataFrame, details: DataFrame) -> DataFrame:
-    """Repositories whose latest answered lookup says 404 or 301, with when they last looked fine."""
-    responses = landing.where(F.col("status").isNotNull()).withColumnRenamed("request_key", "repository")
-    latest = pick_row(responses, ["repository"], [F.col("fetched_at"), F.col("response_id")],
-                      ["status", "fetched_at"])
-    gone = latest.where(F.col("status").isin(404, 301))
-    last_ok = details.groupBy("repository").agg(F.max("fetched_at").alias("last_ok_at"))
-    return gone.join(last_ok, "repository", "left").select(
-        "repository", "status", F.col("fetched_at").alias("checked_at"), "last_ok_at")
+def missing_or_moved_repos(landing: DataFrame) -> DataFrame:
+    """Repositories whose latest answered lookup says 404 or 301, with when they last looked fine.
+
+    One aggregate per repository over the landing: the latest lookup with a
+    status, and the latest lookup whose body is a usable detail. Re-delivered
+    copies cannot change either maximum.
+    """
+    rows = landing.withColumnRenamed("request_key", "repository")
+    answered = F.when(F.col("status").isNotNull(), F.struct("fetched_at", "response_id", "status"))
+    agg = rows.groupBy("repository").agg(
+        F.max(answered).alias("_latest"),
+        F.max(F.when(detail_usable(F.col("body")), F.col("fetched_at"))).alias("last_ok_at"))
+    return agg.where(F.col("_latest.status").isin(404, 301)).select(
+        "repository", F.col("_latest.status").alias("status"), F.col("_latest.fetched_at").alias("checked_at"),
+        "last_ok_at")
 
 
 def weekly_repo_growth(snapshot: DataFrame, language: str = "python") -> DataFrame:
     """New repositories of a language per Monday-start week of first sighting, gaps filled with 0.
 
-    Aggregated to one row per week before any window, so the running total is
-    computed over the weeks of the time span, not over repositories.
+    Aggregated to one row per week before any window, so the windows run over
+    the weeks of the time span, not over repositories. Each week also emits the
+    empty weeks up to the next week with repositories, so the series is filled
+    in the same pass.
     """
     rows = snapshot.where(normalize_key("language") == F.lit(language.lower().strip()))
     weekly = rows.groupBy(monday_of(F.to_date("first_seen")).alias("week_start")) \
-        .agg(F.count(F.lit(1)).alias("new_repos"))
-    bounds = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    weeks = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    filled = weeks.join(weekly, "week_start", "left").select(
-        "week_start", F.coalesce("new_repos", F.lit(0)).cast("bigint").alias("new_repos"))
-    w = Window.orderBy("week_start")
-    running = filled.withColumn("running_total", F.sum("new_repos").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("new_repos"))
+    by_week = Window.orderBy("week_start")
+    nxt = F.col("_next")
+    gaps = F.when(nxt > F.date_add("week_start", 7),
+                  F.sequence(F.date_add("week_start", 7), F.date_sub(nxt, 7), F.expr("INTERVAL 7 DAYS"))) \
+        .otherwise(F.array().cast("array<date>"))
+    filled = weekly.withColumn("_next", F.lead("week_start").over(by_week)).select(F.explode(F.concat(
+        F.array(F.struct("week_start", "new_repos")),
+        F.transform(gaps, lambda d: F.struct(d.alias("week_start"), F.lit(0).cast("bigint").alias("new_repos")))
+    )).alias("w")).select("w.*")
+    running = filled.withColumn("running_total",
+                                F.sum("new_repos").over(by_week.rowsBetween(Window.unboundedPreceding, 0)))
     return running.withColumn(
-        "growth_rate", F.col("new_repos") / F.lag("running_total").over(w)
+        "growth_rate", F.col("new_repos") / F.lag("running_total").over(by_week)
     ).select("week_start", "new_repos", F.col("running_total").cast("bigint").alias("running_total"),
              F.col("growth_rate").cast("double").alias("growth_rate"))
 
@@ -214,11 +227,21 @@ def analysis_staleness(state: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def activity_rank_within_language(state: DataFrame) -> DataFrame:
-    """Dense rank of stored repositories by activity score within their normalized language."""
+    """Dense rank of stored repositories by activity score within their normalized language.
+
+    Ranks and language totals come from one aggregate per (language, score):
+    its windows see the distinct scores of a language, not its rows, so a
+    language holding a third of all repositories stays cheap. The figures are
+    joined back to the rows on (language, score).
+    """
     rows = state.where(F.col("activity_score").isNotNull()).select(
         "repository", normalize_or_unknown("language").alias("language"), "activity_score")
-    ranked = dense_rank_desc(rows, "language", "activity_score")
-    totals = rows.groupBy("language").agg(F.sum("activity_score").alias("_total"))
-    return ranked.join(totals, "language").select(
+    values = rows.groupBy("language", "activity_score").agg(F.count(F.lit(1)).alias("_n"))
+    per_language = Window.partitionBy("language")
+    ranked = values.select(
+        "language", "activity_score",
+        F.dense_rank().over(per_language.orderBy(F.col("activity_score").desc())).cast("int").alias("dense_rank"),
+        F.sum(F.col("activity_score") * F.col("_n")).over(per_language).alias("_total"))
+    return rows.join(ranked, ["language", "activity_score"]).select(
         "repository", "language", "activity_score", "dense_rank",
         ratio_or_null("activity_score", "_total").alias("share_of_language"))
