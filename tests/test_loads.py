@@ -1,6 +1,7 @@
 """Load modes: insert-ignore, upsert with ids, full refresh, append, staging round trips."""
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -196,3 +197,28 @@ def test_sql_over_stored_tables(spark, sf_dir, scratch_dir):
         "SELECT language, count(*) AS n FROM repo_analysis GROUP BY language").collect()}
     want = {r.language: r.repo_count for r in jobs.language_repo_stats(spark, sf_dir).collect()}
     assert got == want
+
+
+def test_failed_step_keeps_its_table_and_all_later_ones(spark, sf_dir, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    inputs = dict(
+        search_hits=parse.repo_search_hits(read_landed(spark, sf_dir, "repo_search_pages")),
+        details=read_landed(spark, sf_dir, "repo_detail_responses"),
+        commits=read_landed(spark, sf_dir, "commit_activity_responses"),
+        question_hits=parse.question_hits(read_landed(spark, sf_dir, "question_pages")),
+    )
+    loads.weekly_refresh(wh, staging_root=f"{scratch_dir}/s1",
+                         popular_initial=read_table(spark, sf_dir, "popular_repos_state"),
+                         analysis_initial=read_table(spark, sf_dir, "repo_analysis_state"),
+                         correlation_initial=read_table(spark, sf_dir, "correlation_history"), **inputs).collect()
+    later = ("stackoverflow_questions", "github_stack_correlation", "dashboard_data")
+    before = {t: Counter(map(tuple, wh.read(t).collect())) for t in later}
+
+    def refuse(*args, **kwargs):
+        raise LoadError("refused for the test")
+
+    monkeypatch.setattr(loads, "load_questions", refuse)
+    with pytest.raises(LoadError):
+        loads.weekly_refresh(wh, staging_root=f"{scratch_dir}/s2", **inputs)
+    after = Warehouse(spark, f"{scratch_dir}/wh")
+    assert {t: Counter(map(tuple, after.read(t).collect())) for t in later} == before
