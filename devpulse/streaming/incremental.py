@@ -30,6 +30,7 @@ from devpulse.operators.loads import assign_ids, enforce_schema, max_id
 from devpulse.operators.validate import REJECT_COLUMNS, parse_body, rejected, rejection_reason
 from devpulse.plans.loads import (ACTIVITY_BATCH_SCHEMA, POPULAR_REPOS_SCHEMA, REPO_ANALYSIS_SCHEMA, activity_batches,
                                   latest_nonempty_run, leaderboard_candidates, load_questions, question_extracts)
+from devpulse.plans.snapshots import QUESTION_TABLE_SCHEMA
 from devpulse.sources import parse
 from devpulse.sources.landing import LANDING_SCHEMA, read_landing_stream
 from devpulse.sources.warehouse import Warehouse
@@ -68,7 +69,7 @@ def dedup_deliveries(spark: SparkSession, landing_paths: Mapping[str, str], out_
     stream = _sourced_streams(spark, landing_paths, max_files).select("source_table", *ENVELOPE_COLUMNS)
     drain(stream.dropDuplicates(["source_table", "response_id"]), checkpoint, path=out_dir,
           partition_by=["source_table"])
-    return spark.read.parquet(out_dir).select(*DEDUP_SCHEMA.fieldNames())
+    return read_batches(spark, out_dir, DEDUP_SCHEMA)
 
 
 # --------------------------------------------------------------------------- quarantine
@@ -276,6 +277,7 @@ def questions_refresh(spark: SparkSession, question_path: str, wh: Warehouse, ou
     """
     pages_root = f"{out_root}/pages"
     wh.ensure(QUESTION_RUN, StructType([StructField("run_date", DateType())]))
+    wh.ensure("stackoverflow_questions", QUESTION_TABLE_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").partitionBy("run_date").parquet(pages_root)

@@ -25,7 +25,8 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
         df = spark.read.parquet(root)
         df.schema
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "Unable to infer schema" in text:
             return spark.createDataFrame([], schema)
         raise
     return df.select(*schema.fieldNames())

@@ -177,3 +177,13 @@ def test_folded_counts_skip_a_replayed_batch(spark, scratch_dir):
     incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
     incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
     assert {r.k: r.n for r in wh.read("counts").collect()} == {"a": 7, "b": 1}
+
+
+def test_streams_over_an_empty_landing(spark, scratch_dir):
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    paths = {t: landing for t in LANDED_TABLES}
+    assert incremental.dedup_deliveries(spark, paths, f"{scratch_dir}/d", f"{scratch_dir}/c1").count() == 0
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    assert incremental.questions_refresh(spark, landing, wh, f"{scratch_dir}/q", f"{scratch_dir}/c2").count() == 0
+    assert incremental.tag_daily_counts(spark, landing, wh, f"{scratch_dir}/c3").count() == 0
