@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from devpulse.session import work_root
 
 
-def _materialize(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
-    """Writes ``df`` as a reliable checkpoint, computing it once, and releases ``previous``.
+def _materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a reliable checkpoint, computing it once.
 
     ``checkpoint()`` would otherwise compute the plan twice: once to count it
     and once to write it.
@@ -24,8 +24,6 @@ def _materialize(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     cached = df.persist()
     saved = cached.checkpoint()
     cached.unpersist()
-    if previous is not None:
-        previous.unpersist()
     return saved
 
 
@@ -35,31 +33,48 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return edges.unionByName(back)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """Labels every node of an undirected graph with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Jumping shortens long chains, so the number of rounds grows with the log of
-    the component diameter. Returns (node, component).
+    Each round contracts the graph: every root hooks onto the smallest root next
+    to it, pointers are followed to their end, and edges are redrawn between the
+    roots that are left. A root that neither hooks nor is hooked onto has a
+    neighbour that joined a smaller root, so it hooks in the next round: two
+    rounds at least halve the roots, whatever the shape of the component. Returns (node,
+    component); raises if ``max_rounds`` is not enough.
     """
     work_root(edges.sparkSession)
-    directed = _materialize(_both_directions(edges.select("src", "dst")))
-    labels = _materialize(directed.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        from_neighbours = directed.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        step = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("label_of_label")),
-                           "label", "left") \
-            .select("node", F.least("label", F.coalesce("label_of_label", "label")).alias("label"))
-        new_labels = _materialize(jumped)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    left = _materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
+    labels = _materialize(_both_directions(edges.select("src", "dst")).select(F.col("src").alias("node")).distinct()
+                          .withColumn("label", F.col("node")))
+    for _ in range(max_rounds):
+        if left.isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        hooks = _both_directions(left).groupBy("src").agg(F.min("dst").alias("dst")) \
+            .select(F.col("src").alias("root"), F.least("src", "dst").alias("parent"))
+        hooks = _follow_pointers(_materialize(hooks))
+        labels = _materialize(
+            labels.join(hooks.withColumnRenamed("root", "label"), "label", "left")
+            .select("node", F.coalesce("parent", "label").alias("label")))
+        left = _materialize(
+            left.join(hooks.select(F.col("root").alias("src"), F.col("parent").alias("new_src")), "src")
+            .join(hooks.select(F.col("root").alias("dst"), F.col("parent").alias("new_dst")), "dst")
+            .where(F.col("new_src") != F.col("new_dst"))
+            .select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst")).distinct())
+    if left.isEmpty():
+        return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
+
+
+def _follow_pointers(hooks: DataFrame) -> DataFrame:
+    """Points every root at the end of its chain, halving the chains' length in each pass."""
+    while True:
+        above = hooks.select(F.col("root").alias("parent"), F.col("parent").alias("above"))
+        jumped = _materialize(hooks.join(above, "parent").select("root", F.col("above").alias("parent"),
+                                                                 (F.col("above") != F.col("parent")).alias("moved")))
+        if jumped.where("moved").isEmpty():
+            return jumped.select("root", "parent")
+        hooks = jumped.select("root", "parent")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
@@ -70,7 +85,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     The iteration starts from the weighted-degree distribution, the fixed point
     without teleporting, and stops once no rank moves by more than ``tolerance``
     relative to itself between checks; the error left is then within a small
-    multiple of that. Every node has an edge, so none dangles.
+    multiple of that. Every node has an edge, so none dangles. Raises if
+    ``max_iterations`` is not enough.
     Returns (node, rank).
     """
     work_root(edges.sparkSession)
@@ -99,5 +115,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
         moved = ranks.join(previous.withColumnRenamed("rank", "old"), "node") \
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("m")).first()["m"]
         if moved is None or moved < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still move after {max_iterations} iterations")
