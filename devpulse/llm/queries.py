@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, exact_dedup, language_id, packing, simhash, token_counts
+from devpulse.llm import decontaminate, exact_dedup, language_id, packing, simhash, token_counts, toxicity
 from devpulse.session import new_work_dir
 
 
@@ -60,3 +60,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, through a new count cache."""
     return token_counts.count_tokens(table(spark, data_dir, "documents"), tokenizer_definition("byte_bpe_50k.json"),
                                      new_work_dir(spark, "token-count-cache"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is; a quarter of them, by a checksum of the id, is held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id", "left")
+    weights, intercept = toxicity.train(known, "toxic")
+    found = toxicity.score(docs, weights, intercept)
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
