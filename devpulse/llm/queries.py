@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import decontaminate, exact_dedup, language_id, packing, simhash, token_counts, toxicity
+from devpulse.llm import context_mixing, decontaminate, exact_dedup, language_id, packing, simhash, token_counts, toxicity
 from devpulse.session import new_work_dir
 
 
@@ -71,3 +71,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, intercept = toxicity.train(known, "toxic")
     found = toxicity.score(docs, weights, intercept)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a language model; a fifth of them, by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    found = context_mixing.score_texts(table(spark, data_dir, "documents"), ~held_out)
+    return found.withColumn("held_out", held_out)

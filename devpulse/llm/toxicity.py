@@ -59,19 +59,24 @@ def _block_codes(patterns: np.ndarray, block: tuple[int, ...]) -> np.ndarray:
     return patterns[:, block] @ (3 ** np.arange(len(block)))
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, repeats: float = 0.2) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, repeats: float = 0.2,
+                    trust: float = 0.98) -> tuple[np.ndarray, list[tuple[int, ...]]]:
     """Posterior probability of toxic for each vote pattern, and the blocks of voters that repeat each other.
 
     ``patterns`` has a row per distinct combination of outcomes, seen ``counts``
-    times. Voters are independent given the class at first; those whose toxic
+    times; its last column is the annotation. Annotated patterns stay at the
+    trust an annotation has, and so show how accurate the other voters are.
+    Voters are independent given the class at first; those whose toxic
     votes still correlate by more than ``repeats`` within a class then share one
     joint table, so that they count as one witness.
     """
-    n = patterns.shape[1]
-    lean = (patterns == TOXIC).sum(axis=1) - (patterns == CLEAN).sum(axis=1)
-    posterior = np.where(lean > 0, 0.9, np.where(lean < 0, 0.05, 0.1))
-    # An annotation outweighs the lists where the two disagree at the start.
-    posterior = np.where(patterns[:, -1] == TOXIC, 0.95, np.where(patterns[:, -1] == CLEAN, np.minimum(posterior, 0.2), posterior))
+    n = patterns.shape[1] - 1
+    given = patterns[:, -1]
+
+    def anchored(p: np.ndarray) -> np.ndarray:
+        return np.where(given == TOXIC, trust, np.where(given == CLEAN, 1 - trust, p))
+
+    posterior = anchored(np.where((patterns[:, :n] == TOXIC).any(axis=1), 0.9, 0.05))
     blocks = [(k,) for k in range(n)]
     for stage in range(2):
         for _ in range(rounds):
@@ -81,7 +86,7 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100,
                 codes = _block_codes(patterns, block)
                 table = np.stack([np.bincount(codes, w, 3 ** len(block)) for w in weight]) + 0.1
                 score += np.log(table / table.sum(axis=1, keepdims=True))[:, codes]
-            posterior = 1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50)))
+            posterior = anchored(1 / (1 + np.exp(np.clip(score[0] - score[1], -50, 50))))
         if stage == 0:
             group = list(range(n))
             for a, b in combinations(range(n), 2):
