@@ -7,8 +7,6 @@ body can be recognised instead of failing the read.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
@@ -65,12 +63,6 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _looks_like_folder(path):
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
-
-
-def _looks_like_folder(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in local and os.path.isdir(local)
+    # A stream takes a folder or a pattern, not a single file; this pattern matches exactly the given path, be it either.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
