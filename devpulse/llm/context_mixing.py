@@ -67,15 +67,17 @@ class Speller:
         self.weights = np.full((64, len(ORDERS) * 2), 0.15)
         self.refined = np.stack([np.full((64, BINS), 0.0), np.full((64, BINS), 0.0)])
 
-    def _mix(self, slots: np.ndarray, gate: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.counts[slots]
-        if own is not None:  # a word that is learned from must not find itself in the counts
-            seen = seen.copy()
-            seen[np.arange(len(own)), :, own] -= 1
-            seen = np.maximum(seen, 0)
+    @staticmethod
+    def _evidence(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The logit of a one by these counts, and the same held back where counts are few."""
         logit = np.log((seen[..., 1] + 0.2) / (seen[..., 0] + 0.2))
-        sure = logit * np.minimum(seen.sum(axis=2), 30) / 30
-        inputs = np.concatenate([logit, sure], axis=1)
+        return logit, logit * np.minimum(seen.sum(axis=-1), 30) / 30
+
+    def _mix(self, slots: np.ndarray, gate: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen = self.counts[slots]
+        seen[np.arange(len(own)), :, own] -= 1  # a word that is learned from must not find itself in the counts
+        seen = np.maximum(seen, 0)
+        inputs = np.concatenate(self._evidence(seen), axis=1)
         return inputs, 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate]).sum(axis=1), -9, 9)))
 
     @staticmethod
@@ -90,11 +92,16 @@ class Speller:
             np.add.at(change, gate, (bits - p)[:, None] * inputs)
             self.weights += step * change / np.maximum(np.bincount(gate, minlength=64), 1)[:, None]
             np.add.at(self.refined, (bits.astype(np.int64), gate, self._bin(p)), 1)
+        self.logit, self.sure = (e.astype(np.float32) for e in self._evidence(self.counts))
 
     def log10(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability that each word is spelled."""
         slots, bits, gate, first = word_bits(words)
-        _, p = self._mix(slots, gate)
+        # Counts no longer change, so each slot's evidence is looked up, one order at a time.
+        total = np.zeros(len(bits))
+        for k in range(len(ORDERS)):
+            total += self.logit[slots[:, k]] * self.weights[gate, k] + self.sure[slots[:, k]] * self.weights[gate, len(ORDERS) + k]
+        p = 1 / (1 + np.exp(-np.clip(total, -9, 9)))
         zeros, ones = self.refined[:, gate, self._bin(p)]
         p = (p + (ones + 20 * p) / (zeros + ones + 20)) / 2
         return sums_by_text(np.log10(np.where(bits == 1, p, 1 - p)), first)
