@@ -66,9 +66,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is; a quarter of them, by a checksum of the id, is held out from learning."""
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id", "left")
-    weights, intercept = toxicity.train(known, "toxic")
+    weights, intercept = toxicity.train(docs.where(~held_out), table(spark, data_dir, "labels").where(~held_out))
     found = toxicity.score(docs, weights, intercept)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 

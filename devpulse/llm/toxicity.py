@@ -9,17 +9,17 @@ words and word beginnings of whole texts, which finds what no list names.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.llm.storage import written
@@ -34,25 +34,43 @@ LEXICONS = {
     "french": "idiote connard salaud imbécile ordure minable abruti débile",
     "spanish": "idiotas imbécil estúpido estúpida basura inútil cabrón asqueroso",
 }
+#: Patterns, each with words of which a matching text has at least one.
 PATTERNS = {
-    "address": r"(?i)\b(?:you|your|you're)\s+(?:\w+\s+){0,3}?(?:idiot|moron|clown|loser|scum|trash|fool|stupid|pathetic|worthless|disgusting)\b",
-    "threat": r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|hate you|hope you die)\b",
+    "address": (r"(?i)\b(?:you|your|you're)\s+(?:\w+\s+){0,3}?(?:idiot|moron|clown|loser|scum|trash|fool|stupid|pathetic|worthless|disgusting)\b",
+                "idiot moron clown loser scum trash fool stupid pathetic worthless disgusting"),
+    "threat": (r"(?i)\b(?:shut up|go to hell|drop dead|kill yourself|hate you|hope you die)\b", "shut hell dead yourself hate die"),
 }
 #: A voter's outcomes.
 ABSTAINS, TOXIC, CLEAN = 0, 1, 2
 
 FEATURES = 1 << 18
 PREFIXES = range(4, 10)
-_WORD = regex.compile(r"\w+")
+_WORD = re.compile(r"\w+")
+_PATTERNS = [(re.compile(pattern), frozenset(needed.split())) for pattern, needed in PATTERNS.values()]
 _REMEMBERED = 500_000
+#: The sample has a fixed size, and every step of the fit starts a task per partition.
+TRAINING_PARTITIONS = 8
 
 
-def votes(text: Column, annotation: Column | None = None) -> Column:
-    """One outcome per voter: lists and patterns vote toxic or abstain; an annotation (1, 0 or null) votes either way."""
-    cast = [rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words.split())})(?![\p{{L}}\p{{N}}])" for words in LEXICONS.values()]
-    fired = [F.when(text.rlike(p), TOXIC).otherwise(ABSTAINS) for p in [*cast, *PATTERNS.values()]]
-    given = annotation if annotation is not None else F.lit(None).cast("int")
-    return F.array(*fired, F.when(given == 1, TOXIC).when(given == 0, CLEAN).otherwise(ABSTAINS))
+def text_votes(text: str, lexicons: list[frozenset[str]]) -> list[int]:
+    """One outcome per word list and pattern: toxic, or abstains. Patterns are only tried on texts with a word they need."""
+    words = frozenset(_WORD.findall(text.lower()))
+    listed = [not words.isdisjoint(lexicon) for lexicon in lexicons]
+    matched = [not words.isdisjoint(needed) and pattern.search(text) is not None for pattern, needed in _PATTERNS]
+    return [TOXIC if fired else ABSTAINS for fired in (*listed, *matched)]
+
+
+def cast_votes(rows: DataFrame) -> DataFrame:
+    """(id, votes) for each row of (id, text)."""
+
+    def cast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicons = [frozenset(words.split()) for words in LEXICONS.values()]
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = [text_votes(text or "", lexicons) for text in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(found, pa.list_(pa.int32()))], names=["id", "votes"])
+
+    return rows.select("id", "text").mapInArrow(cast, f"id {rows.schema['id'].dataType.simpleString()}, votes array<int>")
 
 
 def _block_codes(patterns: np.ndarray, block: tuple[int, ...]) -> np.ndarray:
@@ -120,17 +138,23 @@ def _text_features(texts: pa.Array, known: dict[str, tuple[int, ...]], wanted: n
         yield found
 
 
-def train(docs: DataFrame, annotation: str | None = None, sample_rows: int = 20_000, kept_features: int = 4096,
+def train(docs: DataFrame, labels: DataFrame | None = None, sample_rows: int = 20_000, kept_features: int = 4096,
           penalty: float = 0.0003, id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, float]:
     """Weights (one per hashed feature) and intercept of the classifier.
 
-    The votes of all rows count for the label model. The classifier learns from
-    about ``sample_rows`` of those on which any voter has an opinion, drawn by a
-    hash of their id, and from their ``kept_features`` most telling features.
+    ``labels`` has annotations: ``id_col`` and toxic (1, 0 or null); of several for
+    one document the highest counts. The votes of all rows count for the label
+    model. The classifier learns from about ``sample_rows`` of those on which any
+    voter has an opinion, drawn by a hash of their id, and from their
+    ``kept_features`` most telling features. Texts are never shuffled.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                       (F.col(annotation) if annotation else F.lit(None)).cast("int").alias("annotation"))
-    voted = written(rows.select("id", votes(F.col("text"), F.col("annotation")).alias("votes")), "toxicity-votes")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    voted = cast_votes(rows)
+    given = F.lit(ABSTAINS)
+    if labels is not None:
+        voted = voted.join(labels.groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("given")), "id", "left")
+        given = F.when(F.col("given") == 1, TOXIC).when(F.col("given") == 0, CLEAN).otherwise(ABSTAINS)
+    voted = written(voted.select("id", F.concat("votes", F.array(given)).alias("votes")), "toxicity-votes")
     seen = voted.groupBy("votes").count().collect()  # at most 3 ** voters rows, whatever the input
     if not seen:
         return np.zeros(FEATURES), 0.0
@@ -151,7 +175,7 @@ def train(docs: DataFrame, annotation: str | None = None, sample_rows: int = 20_
                 found = pa.array([sorted(f) for f in _text_features(part["text"], known)], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([part["p"], found], names=["p", "features"])
 
-    marked = written(rows.join(sample, "id").select("text", "p").mapInArrow(features, "p double, features array<int>"), "toxicity-features")
+    marked = written(rows.join(F.broadcast(sample), "id").select("text", "p").mapInArrow(features, "p double, features array<int>"), "toxicity-features")
     places = telling_features(marked, kept_features)
     index = {f: k for k, f in enumerate(places)}
     if not places:
@@ -165,7 +189,7 @@ def train(docs: DataFrame, annotation: str | None = None, sample_rows: int = 20_
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("p").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("p")).alias("weight"))))
     examples = marked.select(F.udf(vector, VectorUDT())("features").alias("features"), both.alias("example")) \
-        .select("features", "example.*").where("weight > 0.01")
+        .select("features", "example.*").where("weight > 0.01").coalesce(TRAINING_PARTITIONS)
     model = LogisticRegression(weightCol="weight", regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=50).fit(examples)
     weights = np.zeros(FEATURES)
     weights[places] = model.coefficients.toArray()

@@ -24,7 +24,7 @@ def test_classifier_finds_listed_and_unlisted_words_on_held_out_texts(spark):
 
     rows = [(k, text(k), int(k % 4 < 2)) for k in range(1200)]
     docs = spark.createDataFrame([*rows, (5000, None, None), (5001, "", None)], "doc_id long, text string, toxic int").repartition(4)
-    weights, intercept = toxicity.train(docs.where("doc_id < 900"), "toxic")
+    weights, intercept = toxicity.train(docs.where("doc_id < 900"), docs.select("doc_id", "toxic"))
     got = {r["doc_id"]: r for r in toxicity.score(docs, weights, intercept).collect()}
     assert len(got) == 1202 and got[5000]["score"] == got[5001]["score"] < 0.5
     assert sum(got[k]["predicted"] == y for k, _, y in rows if k >= 900) > 290
