@@ -248,9 +248,8 @@ def language_weekly_questions_vs_commits(spark: SparkSession, data_dir: str) ->
 
 
 def weekly_commit_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next week's commits per language from a trend over its recent weeks."""
-    lang_weekly = commits.language_weekly_commits(_weekly(spark, data_dir), _repo_snapshot(spark, data_dir))
-    return commits.weekly_commit_forecast(lang_weekly)
+    """Next week's commits per language from the trends of its repositories."""
+    return commits.weekly_commit_forecast(_weekly(spark, data_dir), _repo_snapshot(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- questions

@@ -140,36 +140,25 @@ def language_weekly_questions_vs_commits(snapshot: DataFrame, lang_weekly: DataF
                          F.coalesce("commits", _zero()).alias("commits"))
 
 
-def weekly_commit_forecast(lang_weekly: DataFrame, history: int = 8) -> DataFrame:
-    """Next week's commits per language from a least-squares trend over its last ``history`` weeks.
+def weekly_commit_forecast(weekly: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Next week's commits per language: the sum of its repositories' own forecasts.
 
-    Weeks are first reduced to one row per language and week, so each window
-    and aggregate below sees at most the weeks of the time span. The forecast is
-    the fitted line one week past the last observed week, never below zero; with
-    a single observed week it is that week's value.
+    Repositories are polled in different weeks, so the last weeks of a language's
+    total miss some of them. Each repository's whole series gets its own
+    least-squares line, which is read off at the week after the newest one of
+    all, never below zero; a series of one week stays at its value.
     """
-    w = Window.partitionBy("language").orderBy(F.col("week_start").desc())
-    recent = (lang_weekly
-              .withColumn("_back", F.row_number().over(w))
-              .withColumn("_target", F.date_add(F.max("week_start").over(Window.partitionBy("language")), 7))
-              .where(F.col("_back") <= history))
-    # x counts weeks relative to the forecast week (0), so gaps in the series keep their spacing.
-    x = (-F.datediff("_target", "week_start") / 7).cast("double")
+    target = weekly.agg(F.date_add(F.max("week_start"), 7)).scalar()
+    x = (F.datediff("week_start", F.lit("1970-01-04").cast("date")) / 7).cast("double")
     y = F.col("commits").cast("double")
-    fit = recent.groupBy("language").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.max("week_start").alias("last_week"),
-        F.max(F.struct(F.col("week_start"), F.col("commits"))).alias("_last"))
-    den = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(den != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(F.lit(0.0))
-    fit = fit.withColumn("trend_slope", slope) \
-        .withColumn("intercept", (F.col("sy") - F.col("trend_slope") * F.col("sx")) / F.col("n"))
-    forecast = F.greatest(F.col("intercept"), F.lit(0.0))
-    return fit.select(
-        "language",
-        F.date_add("last_week", 7).alias("forecast_week_start"),
-        forecast.alias("forecast_commits"),
-        F.col("_last.commits").alias("last_week_commits"),
-        "trend_slope",
-        F.col("n").cast("int").alias("weeks_used"),
-    )
+    fit = weekly.groupBy("repository").agg(F.avg(x).alias("x"), F.avg(y).alias("y"), F.var_pop(x).alias("spread"),
+                                           F.covar_pop(x, y).alias("shared"))
+    slope = F.when(F.col("spread") > 0, F.col("shared") / F.col("spread")).otherwise(F.lit(0.0))
+    lines = fit.withColumn("slope", slope).withColumn("forecast_week_start", target)
+    ahead = F.datediff("forecast_week_start", F.lit("1970-01-04").cast("date")) / 7 - F.col("x")
+    expected = F.greatest(F.col("y") + F.col("slope") * ahead, F.lit(0.0))
+    languages = snapshot.select("repository", normalize_or_unknown("language").alias("language"))
+    return lines.withColumn("expected", expected).join(languages, "repository") \
+        .groupBy("language", "forecast_week_start").agg(
+            F.sum("expected").alias("forecast_commits"), F.sum("y").alias("mean_weekly_commits"),
+            F.sum("slope").alias("trend_slope"), F.count(F.lit(1)).alias("repos"))

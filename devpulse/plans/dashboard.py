@@ -88,7 +88,7 @@ def dashboard_question_fanout(repos: DataFrame, questions: DataFrame, correlatio
 def dashboard_normalized(repos: DataFrame, questions: DataFrame, correlation_by_tag: DataFrame) -> DataFrame:
     """The corrected dashboard: one row per normalized language, each question counted once."""
     r = _repo_side(repos.where(F.col("language").isNotNull()), normalize_key("language"))
-    q = _question_side(questions, split_tags_normalized("tags", drop_empty=False))
+    q = _question_side(questions, split_tags_normalized("tags", drop_empty=True))
     c = correlation_by_tag.select("language", F.col("questions_per_star").cast("double").alias("questions_per_star"))
     joined = r.join(q, "language", "left").join(c, "language", "left")
     return joined.select(

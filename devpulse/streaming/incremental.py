@@ -16,15 +16,15 @@ into micro-batches or where a stream was stopped and restarted:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from devpulse.functions.columns import instant_to_ntz, ntz_to_instant
 from devpulse.operators.latest import first_row, pick_row
 from devpulse.operators.loads import assign_ids, enforce_schema, max_id
 from devpulse.operators.validate import REJECT_COLUMNS, parse_body, rejected, rejection_reason
@@ -99,25 +99,28 @@ def quarantine_rejects(spark: SparkSession, landing_paths: Mapping[str, str], ou
 
 # --------------------------------------------------------------------------- event-time counts
 
-def _fold_counts(wh: Warehouse, table: str, increment: DataFrame, keys: list[str], measures: list[str],
-                 batch_id: int) -> None:
-    """Adds a micro-batch's counts into a small counts table, once.
+def _recount_days(wh: Warehouse, table: str, seen_schema: StructType, batch: DataFrame,
+                  count: Callable[[DataFrame], DataFrame], day: Column) -> None:
+    """Keeps a micro-batch's keys by day and counts the days it touched again, from all their keys.
 
-    Every row carries the last batch folded in (``through_batch``), written in
-    the same table version as the counts, so a replayed micro-batch that was
-    already folded in is recognised and skipped.
+    A replayed micro-batch keeps its keys twice, which ``count`` must not mind.
+    ``day`` gives the day of a row of ``table``.
     """
-    current = wh.read(table)
-    last = current.agg(F.max("through_batch").alias("b")).first()["b"]
-    if last is not None and batch_id <= last:
-        return
-    merged = current.drop("through_batch").unionByName(increment) \
-        .groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-    wh.replace(table, merged.withColumn("through_batch", F.lit(batch_id).cast("bigint")))
+    seen = f"{wh.root}/{table}_seen"
+    batch.persist()
+    batch.write.mode("append").partitionBy("day").parquet(seen)
+    days = [r["day"] for r in batch.select("day").distinct().collect()]
+    batch.unpersist()
+    if days:
+        recounted = count(read_batches(wh.spark, seen, seen_schema).where(F.col("day").isin(days)))
+        wh.replace(table, wh.read(table).where(~day.isin(days)).unionByName(recounted))
+
 
 TAG_DAY_SCHEMA = StructType([StructField("tag", StringType()), StructField("day", DateType()),
                              StructField("questions", LongType())])
 TAG_DAY_TABLE = "tag_daily_counts"
+LISTING_SCHEMA = StructType([StructField("tag", StringType()), StructField("question_id", LongType()),
+                             StructField("day", DateType())])
 
 
 def tag_daily_counts(spark: SparkSession, question_path: str, wh: Warehouse, checkpoint: str,
@@ -125,33 +128,28 @@ def tag_daily_counts(spark: SparkSession, question_path: str, wh: Warehouse, che
     """Distinct questions listed per requested tag and UTC fetch day, with a lateness limit.
 
     A response that reached the landing more than ``lateness_days`` after it was
-    fetched is ignored. Listings are de-duplicated per (tag, day window,
-    question) within a watermark of the same length, so the state only holds
-    the days that can still change; each micro-batch adds its new distinct
-    listings to the day's count in the ``tag_daily_counts`` table.
+    fetched is ignored; every other one counts, in whatever order they arrive.
     """
-    wh.ensure(TAG_DAY_TABLE, StructType(TAG_DAY_SCHEMA.fields + [StructField("through_batch", LongType())]))
+    wh.ensure(TAG_DAY_TABLE, TAG_DAY_SCHEMA)
     landing = read_landing_stream(spark, question_path, max_files)
     on_time = landing.where(F.col("landed_at") <= F.col("fetched_at") + F.expr(f"INTERVAL {lateness_days} DAYS"))
-    hits = parse.question_hits(on_time, dedup=False).where(F.col("question_id").isNotNull())
-    listings = hits.select(F.col("request_key").alias("tag"), "question_id",
-                           ntz_to_instant("fetched_at").alias("event_time")) \
-        .withColumn("w", F.window("event_time", "1 day"))
-    unique = listings.withWatermark("event_time", f"{lateness_days} days") \
-        .dropDuplicatesWithinWatermark(["tag", "w", "question_id"])
+    listings = parse.question_hits(on_time, dedup=False).where(F.col("question_id").isNotNull()).select(
+        F.col("request_key").alias("tag"), "question_id", F.to_date("fetched_at").alias("day"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("tag", F.to_date(instant_to_ntz(F.col("w.start"))).alias("day")) \
-            .agg(F.count(F.lit(1)).cast("bigint").alias("questions"))
-        _fold_counts(wh, TAG_DAY_TABLE, counts, ["tag", "day"], ["questions"], batch_id)
+    def count(seen: DataFrame) -> DataFrame:
+        return seen.distinct().groupBy("tag", "day").agg(F.count(F.lit(1)).alias("questions"))
 
-    drain(unique, checkpoint, sink)
-    return wh.read(TAG_DAY_TABLE).drop("through_batch")
+    drain(listings, checkpoint, lambda batch, _: _recount_days(wh, TAG_DAY_TABLE, LISTING_SCHEMA, batch.distinct(), count,
+                                                               F.col("day")))
+    return wh.read(TAG_DAY_TABLE)
 
 
-ALERT_SCHEMA = StructType([StructField("source_table", StringType()), StructField("window_start", TimestampNTZType()),
-                           StructField("responses", LongType()), StructField("errors", LongType())])
+HOURLY_SCHEMA = StructType([StructField("source_table", StringType()), StructField("window_start", TimestampNTZType()),
+                            StructField("responses", LongType()), StructField("errors", LongType())])
 HOURLY_TABLE = "hourly_responses"
+RESPONSE_SCHEMA = StructType([StructField("source_table", StringType()), StructField("response_id", LongType()),
+                              StructField("status", IntegerType()), StructField("window_start", TimestampNTZType()),
+                              StructField("day", DateType())])
 
 
 def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: Warehouse,
@@ -161,31 +159,24 @@ def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: War
 
     Errors are responses with no status or a status other than 200 and 202. A
     response landing more than ``lateness_hours`` after the end of its hour is
-    ignored. Returns (and writes to the ``api_alerts`` table) every hour with
-    a counted response and its alert flag.
+    ignored; every other one counts once, in whatever order they arrive. Returns
+    (and writes to the ``api_alerts`` table) every hour with a counted response
+    and its alert flag.
     """
-    # Each landing gets its own watermark; the query then advances with the slowest of them, so a landing
-    # that runs ahead in event time cannot make another landing's rows late.
-    sources = []
-    for name, path in landing_paths.items():
-        rows = read_landing_stream(spark, path, max_files).select(
-            F.lit(name).alias("source_table"), "response_id", "status",
-            ntz_to_instant("fetched_at").alias("event_time"), ntz_to_instant("landed_at").alias("landed_time"))
-        rows = rows.withColumn("w", F.window("event_time", "1 hour"))
-        rows = rows.where(F.col("landed_time") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_hours} HOURS"))
-        sources.append(rows.withWatermark("event_time", f"{lateness_hours + 1} hours"))
-    unique = _union(sources).dropDuplicatesWithinWatermark(["source_table", "response_id"])
+    hour = F.date_trunc("hour", "fetched_at").cast("timestamp_ntz")
+    responses = _sourced_streams(spark, landing_paths, max_files).withColumn("window_start", hour) \
+        .where(F.col("landed_at") <= F.col("window_start") + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")) \
+        .select("source_table", "response_id", "status", "window_start", F.to_date("window_start").alias("day"))
     error = ~F.coalesce(F.col("status").isin(200, 202), F.lit(False))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("source_table", instant_to_ntz(F.col("w.start")).alias("window_start")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("responses"), F.count_if(error).cast("bigint").alias("errors"))
-        _fold_counts(wh, HOURLY_TABLE, counts, ["source_table", "window_start"], ["responses", "errors"], batch_id)
+    def count(seen: DataFrame) -> DataFrame:
+        return seen.dropDuplicates(["source_table", "response_id"]).groupBy("source_table", "window_start").agg(
+            F.count(F.lit(1)).alias("responses"), F.count_if(error).alias("errors"))
 
-    wh.ensure(HOURLY_TABLE, StructType(ALERT_SCHEMA.fields + [StructField("through_batch", LongType())]))
-    drain(unique, checkpoint, sink)
-    totals = wh.read(HOURLY_TABLE).drop("through_batch")
-    alerts = totals.withColumn(
+    wh.ensure(HOURLY_TABLE, HOURLY_SCHEMA)
+    drain(responses, checkpoint, lambda batch, _: _recount_days(wh, HOURLY_TABLE, RESPONSE_SCHEMA, batch, count,
+                                                                F.to_date("window_start")))
+    alerts = wh.read(HOURLY_TABLE).withColumn(
         "alert", (F.col("responses") >= min_responses) & (F.col("errors") / F.col("responses") > max_error_share))
     return wh.replace("api_alerts", alerts)
 
@@ -266,37 +257,29 @@ QUESTION_RUN = "stackoverflow_questions_run"
 
 def questions_refresh(spark: SparkSession, question_path: str, wh: Warehouse, out_root: str, checkpoint: str,
                       max_files: int | None = None) -> DataFrame:
-    """Rebuilds the question table from the newest daily run as its pages land.
+    """Rebuilds the question table from the newest daily run once its landed pages are all in.
 
-    Landed pages are appended to a copy partitioned by run; a replayed
-    micro-batch may append its pages twice, which the de-duplication of the
-    extract absorbs. A micro-batch recomputes only the runs it touched that are
-    not older than the table's run, reading just those run partitions, and
-    replaces the table when the newest of them has a non-empty extract. Late
+    Micro-batches only append their pages to a copy partitioned by run (a replay
+    may append them twice, which the extract's de-duplication absorbs). The table
+    is replaced after the drain, so readers never see a run of which a part is
+    still being read. Only runs not older than the table's are read again; late
     pages of an older run are kept but never replace a newer run's table.
     """
     pages_root = f"{out_root}/pages"
     wh.ensure(QUESTION_RUN, StructType([StructField("run_date", DateType())]))
     wh.ensure("stackoverflow_questions", QUESTION_TABLE_SCHEMA)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").partitionBy("run_date").parquet(pages_root)
-        current = wh.read(QUESTION_RUN).agg(F.max("run_date").alias("run_date")).first()["run_date"]
-        touched = batch.select("run_date").distinct()
-        if current is not None:
-            touched = touched.where(F.col("run_date") >= F.lit(current))
-        runs = [r["run_date"] for r in touched.collect()]
-        if not runs:
-            return
-        pages = read_batches(spark, pages_root, LANDING_SCHEMA).where(F.col("run_date").isin(runs))
-        extracts = question_extracts(parse.question_hits(pages)).cache()
-        newest = extracts.agg(F.max("run_date").alias("run_date")).first()["run_date"]
-        if newest is not None and (current is None or newest >= current):
-            load_questions(wh, latest_nonempty_run(extracts), f"{out_root}/staging/batch_id={batch_id}")
-            wh.replace(QUESTION_RUN, spark.createDataFrame([(newest,)], "run_date date"))
-        extracts.unpersist()
-
-    drain(read_landing_stream(spark, question_path, max_files), checkpoint, sink)
+    drain(read_landing_stream(spark, question_path, max_files), checkpoint,
+          lambda batch, _: batch.write.mode("append").partitionBy("run_date").parquet(pages_root))
+    pages = read_batches(spark, pages_root, LANDING_SCHEMA)
+    current = wh.read(QUESTION_RUN).agg(F.max("run_date").alias("run_date")).first()["run_date"]
+    if current is not None:
+        pages = pages.where(F.col("run_date") >= F.lit(current))
+    extracts = question_extracts(parse.question_hits(pages)).persist()
+    newest = extracts.agg(F.max("run_date").alias("run_date")).first()["run_date"]
+    if newest is not None:
+        load_questions(wh, latest_nonempty_run(extracts), f"{out_root}/staging/{uuid.uuid4().hex[:12]}")
+        wh.replace(QUESTION_RUN, spark.createDataFrame([(newest,)], "run_date date"))
+    extracts.unpersist()
     return wh.read("stackoverflow_questions")
 
 

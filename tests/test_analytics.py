@@ -1,5 +1,6 @@
 """Queries without a SQL statement of their result, checked against brute force or stated bounds."""
 
+import datetime
 import math
 from collections import defaultdict
 
@@ -136,24 +137,18 @@ def test_answer_model_beats_the_majority_class_on_held_out_questions(spark, sf_d
     assert accuracy >= baseline - 0.02
 
 
-def test_forecast_matches_a_least_squares_fit(spark, sf_dir):
-    weekly = jobs.language_weekly_commits(spark, sf_dir).collect()
-    series = defaultdict(list)
-    for r in weekly:
-        series[r.language].append((r.week_start, r.commits))
-    got = {r.language: r for r in jobs.weekly_commit_forecast(spark, sf_dir).collect()}
-    assert set(got) == set(series)
-    for lang, points in series.items():
-        points = sorted(points)[-8:]
-        target = sorted(series[lang])[-1][0].toordinal() + 7
-        x = np.array([-(target - d.toordinal()) / 7 for d, _ in points])
-        y = np.array([c for _, c in points], dtype=float)
-        if len(points) > 1 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-        else:
-            slope, intercept = 0.0, y.mean()
-        assert math.isclose(got[lang].forecast_commits, max(intercept, 0.0), rel_tol=1e-6, abs_tol=1e-6), lang
-        assert math.isclose(got[lang].trend_slope, slope, rel_tol=1e-6, abs_tol=1e-9), lang
+def test_forecast_sums_repositories_polled_in_different_weeks(spark):
+    from devpulse.plans.commits import weekly_commit_forecast
+    first = datetime.date(2024, 1, 7)
+    # Made-up series: two constant ones that end in different weeks, a rising one, one that falls to nothing.
+    series = {"o/a": [10] * 20, "o/b": [7] * 5, "o/up": [2, 4, 6], "o/down": [9, 6, 3]}
+    languages = {"o/a": "Go", "o/b": " go", "o/up": "Rust", "o/down": "Java"}
+    weekly = spark.createDataFrame([(r, first + datetime.timedelta(weeks=k), c) for r, s in series.items() for k, c in enumerate(s)],
+                                   "repository string, week_start date, commits long")
+    snapshot = spark.createDataFrame(list(languages.items()), "repository string, language string")
+    got = {r.language: r for r in weekly_commit_forecast(weekly, snapshot).collect()}
+    assert {k: round(r.forecast_commits, 6) for k, r in got.items()} == {"go": 17.0, "rust": 42.0, "java": 0.0}
+    assert {r.forecast_week_start for r in got.values()} == {first + datetime.timedelta(weeks=20)}
 
 
 def test_inferred_schema_report_covers_every_column(spark, sf_dir):
@@ -165,7 +160,6 @@ def test_inferred_schema_report_covers_every_column(spark, sf_dir):
 
 
 def test_language_changes_across_and_within_slices(spark):
-    import datetime
     from devpulse.plans.repos import repo_language_changes
     base = datetime.datetime(2024, 7, 1)
     # Made-up lookups of one repository: changes inside a week, across weeks with a gap,

@@ -1,7 +1,6 @@
 """Streams give the batch result however the landing is split and wherever they are restarted.
 
-Each landed table is cut into part files (shuffled, or in landing order where a
-lateness limit applies). A first run sees only the first part, a second run
+Each landed table is cut into shuffled part files. A first run sees only the first part, a second run
 with the same checkpoint and a fresh handle on the same tables (as a restarted
 process would have) sees all of them.
 """
@@ -26,13 +25,10 @@ from tests.compare import assert_same_rows, duckdb_rows
 PARTS = 3
 
 
-def split(src_dir, table, out_root, order="shuffle", seed=3):
-    """Writes ``table`` as PARTS part files; returns the list of part paths."""
+def split(src_dir, table, out_root, seed=3):
+    """Writes ``table`` in shuffled order as PARTS part files; returns the list of part paths."""
     data = pq.read_table(f"{src_dir}/{table}.parquet")
-    if order == "shuffle":
-        idx = np.random.default_rng(seed).permutation(data.num_rows)
-    else:
-        idx = np.argsort(data.column("landed_at").to_numpy(), kind="stable")
+    idx = np.random.default_rng(seed).permutation(data.num_rows)
     chunks = np.array_split(idx, PARTS)
     os.makedirs(f"{out_root}/parts/{table}", exist_ok=True)
     paths = []
@@ -46,9 +42,9 @@ def split(src_dir, table, out_root, order="shuffle", seed=3):
 class Landing:
     """A landing folder per table that receives part files over time (hard links, no copies)."""
 
-    def __init__(self, src_dir, root, tables, order="shuffle"):
+    def __init__(self, src_dir, root, tables):
         self.root = root
-        self.parts = {t: split(src_dir, t, root, order) for t in tables}
+        self.parts = {t: split(src_dir, t, root) for t in tables}
         for t in tables:
             os.makedirs(self.path(t), exist_ok=True)
 
@@ -120,16 +116,16 @@ def test_questions_refresh(spark, sf_dir, scratch_dir):
     assert_same_rows(out, *reference(sf_dir, REFERENCE_SQL["questions_snapshot_load"]))
 
 
-def test_tag_daily_counts_in_landing_order(spark, sf_dir, scratch_dir):
-    landing = Landing(sf_dir, scratch_dir, ["question_pages"], order="landed")
+def test_tag_daily_counts(spark, sf_dir, scratch_dir):
+    landing = Landing(sf_dir, scratch_dir, ["question_pages"])
     out = run_twice(landing, lambda: incremental.tag_daily_counts(
         spark, landing.path("question_pages"), Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/ckpt",
         max_files=1))
     assert_same_rows(out, *reference(sf_dir, STREAM_TAG_DAILY_COUNTS_SQL))
 
 
-def test_status_alerts_in_landing_order(spark, sf_dir, scratch_dir):
-    landing = Landing(sf_dir, scratch_dir, LANDED_TABLES, order="landed")
+def test_status_alerts(spark, sf_dir, scratch_dir):
+    landing = Landing(sf_dir, scratch_dir, LANDED_TABLES)
     paths = {t: landing.path(t) for t in LANDED_TABLES}
     out = run_twice(landing, lambda: incremental.status_alerts(
         spark, paths, Warehouse(spark, f"{scratch_dir}/wh"), f"{scratch_dir}/ckpt", max_files=1))
@@ -166,19 +162,6 @@ def test_incremental_refresh_full_refresh_mode(spark, sf_dir, scratch_dir):
     assert_same_rows(out, *reference(sf_dir, REFERENCE_SQL["questions_snapshot_load"]))
 
 
-def test_folded_counts_skip_a_replayed_batch(spark, scratch_dir):
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-    wh = Warehouse(spark, scratch_dir)
-    wh.ensure("counts", StructType([StructField("k", StringType()), StructField("n", LongType()),
-                                    StructField("through_batch", LongType())]))
-    one = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n long")
-    two = spark.createDataFrame([("a", 5)], "k string, n long")
-    incremental._fold_counts(wh, "counts", one, ["k"], ["n"], 0)
-    incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
-    incremental._fold_counts(wh, "counts", two, ["k"], ["n"], 1)
-    assert {r.k: r.n for r in wh.read("counts").collect()} == {"a": 7, "b": 1}
-
-
 def test_streams_over_an_empty_landing(spark, scratch_dir):
     landing = f"{scratch_dir}/landing"
     os.makedirs(landing)
