@@ -316,41 +316,32 @@ STARS_QUESTIONS_PEARSON_SQL = "WITH" + CORRELATION_BY_TAG_CTE + """
            END AS pearson_r
     FROM corr_by_tag"""
 
-_DASHBOARD_JOIN = """
-        FROM repo_analysis_state r
-        LEFT JOIN question_table s
-          ON list_contains(CASE WHEN s.tags = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(s.tags, ', ') END,
-                           r.language)
-        LEFT JOIN correlation_history c ON r.language = c.language"""
-
-DASHBOARD_REFRESH_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + f"""
-    SELECT r.language,
-           AVG(CAST(r.stars AS DOUBLE)) AS avg_stars,
-           AVG(CAST(r.avg_weekly_commits AS DOUBLE)) AS avg_commits,
-           count(s.question_id) AS question_count,
-           AVG(CAST(s.answer_ratio AS DOUBLE)) AS answer_ratio,
-           CAST(c.questions_per_star AS DOUBLE) AS questions_per_star
-    {_DASHBOARD_JOIN}
-    GROUP BY r.language, c.questions_per_star"""
-
-DASHBOARD_QUESTION_FANOUT_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + f""", r AS (
-        SELECT language, count(*) AS repos FROM repo_analysis_state GROUP BY language
-    ), q AS (
-        SELECT r.language, count(s.question_id) AS matched_questions
-        FROM (SELECT DISTINCT language FROM repo_analysis_state) r
-        JOIN question_table s
-          ON list_contains(CASE WHEN s.tags = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(s.tags, ', ') END,
-                           r.language)
-        GROUP BY r.language
-    ), c AS (
-        SELECT language, count(*) AS matched_correlations FROM correlation_history GROUP BY language
-    ), literal AS (
-        SELECT r.language, count(*) AS join_rows {_DASHBOARD_JOIN} GROUP BY r.language
+# For each repository language: its repositories, the questions whose whole tag text names it, and its stored correlation rows by ratio.
+_DASHBOARD_PARTS = """, stored AS (
+        SELECT language, count(*) AS repos, AVG(CAST(stars AS DOUBLE)) AS avg_stars,
+               AVG(CAST(avg_weekly_commits AS DOUBLE)) AS avg_commits
+        FROM repo_analysis_state GROUP BY language
+    ), asked AS (
+        SELECT tag AS language, count(question_id) AS questions, AVG(CAST(answer_ratio AS DOUBLE)) AS answer_ratio
+        FROM (SELECT question_id, answer_ratio, unnest(list_distinct(string_split(tags, ', '))) AS tag
+              FROM question_table WHERE tags <> '')
+        GROUP BY tag
+    ), ratios AS (
+        SELECT language, questions_per_star, count(*) AS copies FROM correlation_history GROUP BY ALL
+    )"""
+
+DASHBOARD_REFRESH_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _DASHBOARD_PARTS + """
+    SELECT language, avg_stars, avg_commits,
+           CAST(repos * coalesce(questions, 0) * coalesce(copies, 1) AS BIGINT) AS question_count,
+           answer_ratio, CAST(questions_per_star AS DOUBLE) AS questions_per_star
+    FROM stored LEFT JOIN asked USING (language) LEFT JOIN ratios USING (language)"""
+
+DASHBOARD_QUESTION_FANOUT_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _DASHBOARD_PARTS + """, stored_ratios AS (
+        SELECT language, count(*) AS n FROM correlation_history GROUP BY language
     )
-    SELECT r.language, r.repos, coalesce(q.matched_questions, 0) AS matched_questions,
-           coalesce(c.matched_correlations, 0) AS matched_correlations, literal.join_rows
-    FROM r LEFT JOIN q ON r.language = q.language LEFT JOIN c ON r.language = c.language
-    JOIN literal ON r.language IS NOT DISTINCT FROM literal.language"""
+    SELECT language, repos, coalesce(questions, 0) AS matched_questions, coalesce(n, 0) AS matched_correlations,
+           repos * greatest(coalesce(questions, 0), 1) * greatest(coalesce(n, 0), 1) AS join_rows
+    FROM stored LEFT JOIN asked USING (language) LEFT JOIN stored_ratios USING (language)"""
 
 DASHBOARD_NORMALIZED_SQL = "WITH" + CORRELATION_BY_TAG_CTE + f""", r AS (
         SELECT {_norm('language')} AS language, AVG(CAST(stars AS DOUBLE)) AS avg_stars,
@@ -358,7 +349,7 @@ DASHBOARD_NORMALIZED_SQL = "WITH" + CORRELATION_BY_TAG_CTE + f""", r AS (
         FROM repo_analysis_state WHERE language IS NOT NULL GROUP BY 1
     ), qn AS (
         SELECT DISTINCT question_id, answer_ratio, {_norm('t')} AS tag
-        FROM (SELECT *, unnest(string_split(tags, ',')) AS t FROM question_table)
+        FROM (SELECT *, unnest(string_split(tags, ',')) AS t FROM question_table) WHERE {_norm('t')} <> ''
     )
     SELECT r.language, r.avg_stars, r.avg_commits,
            count(qn.question_id) AS question_count,
