@@ -10,7 +10,7 @@ row's own share taken out again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -113,6 +113,37 @@ def _softmax(scores: Column) -> Column:
     return F.transform(exp, lambda e: e / total)
 
 
+def _fuser(classes: list[str], whole: np.ndarray, smoothing: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The Arrow function that weighs each row's evidence with the sums of its groups; ``whole`` has those of all rows."""
+    n = len(classes)
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = np.array(classes, object)
+        for batch in batches:
+            own, evidence, host, suffix, declared = (
+                batch[c].flatten().to_numpy(zero_copy_only=False).reshape(-1, n)
+                for c in ("own", "evidence", "host_sums", "suffix_sums", "declared_sums"))
+
+            def smoothed(counts: np.ndarray, towards: np.ndarray) -> np.ndarray:
+                others = np.maximum(counts - own, 0)  # the row's own share leaves the counts
+                return (others + smoothing * towards) / (others.sum(axis=1, keepdims=True) + smoothing)
+
+            prior = smoothed(host, smoothed(suffix, whole / whole.sum()))
+            # How often a language's pages declare this value: its count, over all of that language.
+            reliability = (np.maximum(declared - own, 0) + 0.5) / (whole + 0.5 * n)
+            score = evidence + np.log(prior) + np.log(reliability)
+            posterior = np.exp(score - score.max(axis=1, keepdims=True))
+            posterior /= posterior.sum(axis=1, keepdims=True)
+            letters = batch["has_letters"].to_numpy(zero_copy_only=False)
+            language, text_language = (np.where(letters, names[x.argmax(axis=1)], UNDETERMINED) for x in (posterior, evidence))
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(language, pa.string()), pa.array(np.where(letters, posterior.max(axis=1), 1.0)),
+                 pa.array(text_language, pa.string()), batch["host"], batch["declared"]],
+                names=["id", "language", "confidence", "text_language", "host", "declared"])
+
+    return fuse
+
+
 def identify(rows: DataFrame, languages: list[str], table: np.ndarray, id_col: str, text: Column, host: Column | None = None,
              declared: Column | None = None, smoothing: float = 5.0) -> DataFrame:
     """The language of each row by all its evidence.
@@ -137,30 +168,10 @@ def identify(rows: DataFrame, languages: list[str], table: np.ndarray, id_col: s
 
     everything = scored.agg(F.array(*[F.coalesce(F.sum(F.col("own")[k]), F.lit(0.0)) for k in range(n)]).alias("t")).first()["t"]
     whole = np.array(everything) + 1.0 / n
-    base = F.array(*[F.lit(float(x)) for x in whole / whole.sum()])
-
-    def smoothed(counts: Column, towards: Column) -> Column:
-        """The row's own share leaves the counts before they are smoothed."""
-        others = F.transform(F.zip_with(counts, F.col("own"), lambda a, b: a - b), lambda x: F.greatest(x, F.lit(0.0)))
-        total = F.aggregate(others, F.lit(0.0), lambda a, b: a + b)
-        return F.zip_with(others, towards, lambda c, p: (c + smoothing * p) / (total + smoothing))
-
-    # How often a language's pages declare this value: its count, over all of that language.
-    reliability = F.transform(F.zip_with("declared_sums", F.col("own"), lambda a, b: F.greatest(a - b, F.lit(0.0))),
-                              lambda c, k: (c + 0.5) / (F.element_at(F.array(*[F.lit(float(x)) for x in whole]), k + 1) + 0.5 * n))
     groups = sums("host", "host_sums").withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)) \
         .join(sums("suffix", "suffix_sums"), "suffix").drop("suffix")
-    joined = scored.join(groups, "host").join(sums("declared", "declared_sums"), "declared") \
-        .withColumn("prior", smoothed(F.col("host_sums"), smoothed(F.col("suffix_sums"), base))) \
-        .withColumn("reliability", reliability)
-    prior = F.zip_with("prior", "reliability", lambda p, r: F.log(p) + F.log(r))
-    posterior = joined.withColumn("posterior", _softmax(F.zip_with("evidence", prior, lambda a, b: a + b)))
-    names = F.array(*map(F.lit, classes))
-
-    def best(scores: str) -> Column:
-        found = F.element_at(names, F.array_position(scores, F.array_max(scores)).cast("int"))
-        return F.when(F.col("evidence").isNull(), UNDETERMINED).otherwise(found)
-
-    return posterior.select(F.col("id").alias(id_col), best("posterior").alias("language"),
-                            F.coalesce(F.array_max("posterior"), F.lit(1.0)).alias("confidence"),
-                            best("evidence").alias("text_language"), "host", "declared")
+    joined = scored.join(groups, "host").join(sums("declared", "declared_sums"), "declared").select(
+        "id", "host", "declared", F.col("evidence").isNotNull().alias("has_letters"), "own",
+        F.coalesce("evidence", F.array(*[F.lit(0.0)] * n)).alias("evidence"), "host_sums", "suffix_sums", "declared_sums")
+    return joined.mapInArrow(_fuser(classes, whole, smoothing), f"id {source.schema['id'].dataType.simpleString()}, language string, "
+                             "confidence double, text_language string, host string, declared string").withColumnRenamed("id", id_col)
