@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 #: Neighbouring trigrams share letters, so their evidence counts by this part only.
 TRIGRAM_WEIGHT = 0.3
 MOST_LANGUAGES = 200
+#: Tasks over which the rows of one host or declared language are spread.
+SPREAD = 32
 
 _LETTER = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 _TAGS = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
@@ -170,7 +172,11 @@ def identify(rows: DataFrame, languages: list[str], table: np.ndarray, id_col: s
     whole = np.array(everything) + 1.0 / n
     groups = sums("host", "host_sums").withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)) \
         .join(sums("suffix", "suffix_sums"), "suffix").drop("suffix")
-    joined = scored.join(groups, "host").join(sums("declared", "declared_sums"), "declared").select(
+    # A host may hold a third of all pages: its rows are dealt over several tasks, its one row of sums goes to each.
+    spread = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    dealt = scored.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    joined = dealt.join(groups.withColumn("part", spread), ["host", "part"]) \
+        .join(sums("declared", "declared_sums").withColumn("part", spread), ["declared", "part"]).select(
         "id", "host", "declared", F.col("evidence").isNotNull().alias("has_letters"), "own",
         F.coalesce("evidence", F.array(*[F.lit(0.0)] * n)).alias("evidence"), "host_sums", "suffix_sums", "declared_sums")
     return joined.mapInArrow(_fuser(classes, whole, smoothing), f"id {source.schema['id'].dataType.simpleString()}, language string, "
