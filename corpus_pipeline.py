@@ -19,8 +19,13 @@ from devpulse.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose text fits no known language better than chance."""
+    """Drops documents without letters and those whose text fits no known language better than chance.
+
+    Without any labels no language is known, and only texts without letters go.
+    """
     languages, trigrams = language_id.fit_trigrams(docs)
+    if not languages:
+        return docs.where(language_id.has_letters(F.col("text")))
     found = language_id.identify(docs, languages, trigrams, "doc_id", F.col("text"), F.col("source"), F.lower("lang"))
     rejected = found.where(F.col("language") == language_id.UNDETERMINED).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)

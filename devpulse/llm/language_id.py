@@ -43,17 +43,37 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[letter], np.append(0, np.cumsum(letter))[offsets]
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text, F.lit("")).rlike(r"[A-Za-z]|[^\x00-\x7F]")
+
+
+def sample_by_language(rows: DataFrame, sample_rows: int) -> DataFrame:
+    """About ``sample_rows`` to twice as many of the rows (id, text, language), with some of every language.
+
+    A language gives the same share of its rows as all others, or more where that
+    would leave it less than an equal part of the sample. Rows are drawn by a hash
+    of their id, so the sample is the same in every run.
+    """
+    rows = rows.where(F.col("language").isNotNull() & has_letters(F.col("text"))).withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(1 << 40)))
+    sizes = rows.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")).limit(MOST_LANGUAGES + 1).collect()
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages among the labels")
+    total = sum(r["n"] for r in sizes)
+    # The row with the smallest hash is always in, so that chance cannot leave a language out.
+    limits = [(r["language"], max(r["least"], int(min(1.0, sample_rows / min(total, r["n"] * len(sizes))) * (1 << 40)))) for r in sizes]
+    drawn = rows.sparkSession.createDataFrame(limits, "language string, most bigint")
+    return rows.join(F.broadcast(drawn), "language").where("draw <= most").select("text", "language")
+
+
 def fit_trigrams(labelled: DataFrame, sample_rows: int = 20_000, text_col: str = "text", language_col: str = "lang",
                  id_col: str = "doc_id") -> tuple[list[str], np.ndarray]:
-    """Log probability of each trigram bucket by language, learned from about ``sample_rows`` labelled rows.
+    """Log probability of each trigram bucket by language, learned from a sample of the labelled rows.
 
-    Rows are drawn by a hash of their id, so the sample is the same in every run.
-    The result is small whatever the input: one table of fixed size per language.
+    Every language with a labelled text that has letters is among the result,
+    however rare it is. The result is small whatever the input: one table of fixed
+    size per language.
     """
-    rows = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20)) < share * (1 << 20)) \
-        .select(F.col(text_col).alias("text"), F.col(language_col).alias("language"))
+    sample = sample_by_language(labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("language")), sample_rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,9 +87,7 @@ def fit_trigrams(labelled: DataFrame, sample_rows: int = 20_000, text_col: str =
 
     counts = sample.mapInArrow(count, "language string, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
     counts = written(counts, "trigram-counts")
-    languages = sorted(r["language"] for r in counts.groupBy("language").agg(F.sum("n")).limit(MOST_LANGUAGES + 1).collect())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages among the labels")
+    languages = sorted(r["language"] for r in counts.select("language").distinct().collect())
     table = np.full((len(languages), BUCKETS), 0.5)
     for r in counts.toLocalIterator():
         table[languages.index(r["language"]), r["bucket"]] += r["n"]

@@ -29,6 +29,15 @@ def test_markup_and_host_decide_when_the_text_does_not(spark, sf_dir):
     assert [found[k]["language"] for k in (91, 92, 93)] == ["und"] * 3
 
 
+def test_rare_languages_stay_known_in_a_small_sample(spark, sf_dir):
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: one text in a language that no other row has.
+    rare = spark.createDataFrame([(-1, "жжж щщщ юююю ъъъъ эээээ ыыыы " * 50, "xx")], docs.schema)
+    languages, table = language_id.fit_trigrams(docs.union(rare), sample_rows=20)
+    assert languages == ["de", "en", "es", "fr", "xx"]
+    assert language_id.identify(rare, languages, table, "doc_id", F.col("text")).first()["language"] == "xx"
+
+
 def test_empty_tables(spark, make_docs):
     languages, table = language_id.fit_trigrams(make_docs([]))
     assert languages == [] and language_id.identify(make_docs([]), languages, table, "doc_id", F.col("text")).collect() == []

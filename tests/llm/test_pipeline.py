@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -26,3 +28,8 @@ def test_stages_act_on_what_is_left(spark, make_docs, sample_texts, sf_dir):
 def test_stages_take_empty_tables(spark, make_docs, sf_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, make_docs([]), sf_dir).collect() == []
+
+
+def test_documents_stay_when_no_language_is_labelled(spark, make_docs, sf_dir):
+    docs = make_docs([(1, "some words"), (2, "été"), (3, "123"), (4, None)]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, sf_dir).collect()} == {1, 2}
