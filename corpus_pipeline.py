@@ -18,6 +18,23 @@ from devpulse.llm.storage import written
 from devpulse.session import new_work_dir
 
 
+#: A key for every row, since document ids may be missing or repeated.
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Writes the documents with a key of their own each, so that every later read sees the same keys."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keeps one row of each group: the one with the smallest document id. ``groups`` has the key and group of every row."""
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("group").agg(F.min_by(ROW, order).alias(ROW)).select(ROW)
+    copies = groups.select(ROW).join(first, ROW, "left_anti")
+    return keyed.join(copies, ROW, "left_anti").drop(ROW)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents without letters and those whose text fits no known language better than chance.
 
@@ -26,24 +43,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     languages, trigrams = language_id.fit_trigrams(docs)
     if not languages:
         return docs.where(language_id.has_letters(F.col("text")))
-    found = language_id.identify(docs, languages, trigrams, "doc_id", F.col("text"), F.col("source"), F.lower("lang"))
-    rejected = found.where(F.col("language") == language_id.UNDETERMINED).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    found = language_id.identify(keyed, languages, trigrams, ROW, F.col("text"), F.col("source"), F.lower("lang"))
+    rejected = found.where(F.col("language") == language_id.UNDETERMINED).select(ROW)
+    return keyed.join(rejected, ROW, "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of those with the same text up to white space."""
     index = f"text_digests_{uuid.uuid4().hex[:12]}"
     exact_dedup.open_index(spark, index, new_work_dir(spark, "digest-index"))
-    copies = exact_dedup.deduplicate(docs, index).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    groups = written(exact_dedup.deduplicate(keyed, index, ROW).select(ROW, F.col("text_sha256").alias("group")), "exact-groups")
+    return keep_first(keyed, groups).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    groups = written(simhash.near_duplicates(keyed, id_col=ROW).select(ROW, F.col("component_id").alias("group")), "near-groups")
+    return keep_first(keyed, groups).select(docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

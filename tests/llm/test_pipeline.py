@@ -33,3 +33,13 @@ def test_stages_take_empty_tables(spark, make_docs, sf_dir):
 def test_documents_stay_when_no_language_is_labelled(spark, make_docs, sf_dir):
     docs = make_docs([(1, "some words"), (2, "été"), (3, "123"), (4, None)]).withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, sf_dir).collect()} == {1, 2}
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark, make_docs, sf_dir):
+    # Made up for the test: a row delivered twice, copies without an id, and two texts that share an id.
+    one, two, three = ("river stone " * 9, "green field " * 9, "cold winter " * 9)
+    docs = make_docs([(1, one), (1, one), (None, one), (None, two), (None, two), (7, three), (7, "123"), (7, one)])
+    known = corpus_pipeline.keep_known_languages(spark, docs, sf_dir)
+    assert sorted(r["text"] for r in known.collect()) == sorted([one] * 4 + [two] * 2 + [three])
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted((r["doc_id"] or 0, r["text"]) for r in stage(spark, known, sf_dir).collect()) == [(0, two), (1, one), (7, three)]
