@@ -1,12 +1,15 @@
 """Language-model scores by logistic mixing of bit predictors.
 
-A text is a sequence of words, each either recalled whole from the exact word
-counts of the training texts or spelled bit by bit. For spelling, several
-predictors look up the counts of a bit under the last 0 to 6 bytes (hashed
-contexts). A mixer adds their logits with weights chosen by a gate, learned
-online, and a refinement table corrects the mix by what happened at similar
-probabilities before. Every choice is a proper probability, so the score of a
-text is one too and gives its bits per byte.
+A text is predicted bit by bit. Several predictors look up how often a bit came
+up after the last 0 to 6 bytes in the running text of the learned documents,
+across word borders. A mixer adds their logits with weights chosen by a gate, and
+a refinement table corrects the mix by what happened at similar probabilities.
+Every choice is a proper probability, so the score of a text is one too and gives
+its bits per byte.
+
+What a byte scores depends only on itself and the six bytes before it. Each such
+window is therefore counted, learned from and rated once, in a table that grows
+with the corpus and is spread over the tasks by the last three bytes of context.
 """
 
 from __future__ import annotations
@@ -24,9 +27,15 @@ from devpulse.llm.storage import written
 from devpulse.llm.text_arrays import LOWER, sums_by_text, text_slices
 
 ORDERS = (0, 1, 2, 3, 4, 6)
-SLOTS = 1 << 16
+#: Contexts up to this order are few whatever the corpus; every task has their counts.
+SHARED = 2
+GATES = (len(ORDERS) + 1) * 8
+INPUTS = len(ORDERS) * 2
 BINS = 24
+#: The first pass is far from the best weights; the second one's refinement table fits them.
+PASSES = 2
 _LOWER = bytes(LOWER)
+_PRIOR = np.eye(INPUTS) * 10
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -38,73 +47,157 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def word_bits(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all bits of all words (a space ends each): the slot under every order, the bit, its gate, and each word's first bit."""
-    lengths = np.array([len(w) + 1 for w in words], np.int64)
-    raw = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint64)
+def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each byte with the six before it, and each text's first one (one more at the end).
+
+    The nearest context byte comes first in the number and the byte itself last, so
+    that equal contexts of any order lie together when sorted.
+    """
+    streams = [b" ".join(words_of(t)) + b" " for t in texts.to_pylist()]
+    lengths = np.array([len(t) for t in streams], np.int64)
     first = np.append(0, np.cumsum(lengths))
+    raw = np.frombuffer(b"".join(streams), np.uint8).astype(np.int64)
     place = np.arange(len(raw)) - np.repeat(first[:-1], lengths)
-    shifts = np.arange(8, dtype=np.uint64)
-    node = (np.uint64(1) << shifts) | (raw[:, None] >> (np.uint64(8) - shifts))
-    bits = ((raw[:, None] >> (np.uint64(7) - shifts)) & np.uint64(1)).astype(np.int8)
-    context, slots = np.zeros(len(raw), np.uint64), []
-    for order in range(max(ORDERS) + 1):
-        if order:
-            earlier = np.where(place >= order, np.roll(raw, order), 0).astype(np.uint64)
-            context = (context + earlier + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        if order in ORDERS:
-            mixed = (context[:, None] + node * np.uint64(0xD6E8FEB86659FD93)) * np.uint64(0xC2B2AE3D27D4EB4F)
-            slots.append((mixed >> np.uint64(48)).astype(np.int64).ravel() + len(slots) * SLOTS)
-    gate = np.minimum(place, 7)[:, None] * 8 + np.arange(8)
-    return np.stack(slots, axis=1), bits.ravel(), gate.ravel(), first * 8
-
-
-class Speller:
-    """Bit counts by hashed context, mixer weights by gate, and the refinement table."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts  # a row per slot: zeros, ones
-        self.weights = np.full((64, len(ORDERS) * 2), 0.15)
-        self.refined = np.stack([np.full((64, BINS), 0.0), np.full((64, BINS), 0.0)])
-
-    @staticmethod
-    def _evidence(seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The logit of a one by these counts, and the same held back where counts are few."""
-        logit = np.log((seen[..., 1] + 0.2) / (seen[..., 0] + 0.2))
-        return logit, logit * np.minimum(seen.sum(axis=-1), 30) / 30
-
-    def _mix(self, slots: np.ndarray, gate: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen = self.counts[slots]
-        seen[np.arange(len(own)), :, own] -= 1  # a word that is learned from must not find itself in the counts
-        seen = np.maximum(seen, 0)
-        inputs = np.concatenate(self._evidence(seen), axis=1)
-        return inputs, 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate]).sum(axis=1), -9, 9)))
+    windows = raw.copy()
+    for k in range(1, 7):
+        windows |= np.where(place >= k, np.roll(raw, k), 0) << (56 - 8 * k)
+    return windows, first
+
+
+def shorter(windows: np.ndarray, order: int) -> np.ndarray:
+    """The windows with only the nearest ``order`` bytes of context."""
+    return windows >> (56 - 8 * order) << 8 | windows & 255
+
+
+def prefix_counts(windows: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """How often each window's context was followed by the first 0 to 8 bits of its byte."""
+    order = np.argsort(windows, kind="stable")
+    ordered, c = windows[order], c[order]
+    found = np.empty((len(windows), 9))
+    for bits in range(9 if len(windows) else 0):
+        prefix = ordered >> (8 - bits)
+        starts = np.append(0, np.flatnonzero(np.diff(prefix)) + 1)
+        found[order, bits] = np.repeat(np.add.reduceat(c, starts), np.diff(np.append(starts, len(c))))
+    return found
+
+
+class Mixer:
+    """Mixer weights by gate and the refinement table; ``near`` and ``c`` count the windows of order ``SHARED``."""
+
+    def __init__(self, near: np.ndarray, c: np.ndarray):
+        self.near = near  # sorted
+        self.near_counts = np.stack([prefix_counts(near >> (8 * (SHARED + 1 - k)) << 8 | near & 255, c) for k in range(SHARED + 1)], axis=1)
+        self.weights = np.full((GATES, INPUTS), 0.15)
+        self.start = self.weights.copy()
+        self.precision = np.tile(_PRIOR, (GATES, 1, 1))
+        self.refined = np.zeros((2, GATES, BINS))
+
+    def _inputs(self, windows: np.ndarray, c: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Evidence, gate and bit for the 8 bits of each window; ``own`` occurrences of it are left out of the counts."""
+        shared = self.near_counts[np.searchsorted(self.near, shorter(windows, SHARED))]
+        far = [prefix_counts(shorter(windows, k), c)[:, None] for k in ORDERS if k > SHARED]
+        counts = np.maximum(np.concatenate([shared, *far], axis=1) - own, 0)
+        same, total = counts[..., 1:], counts[..., :-1]
+        bits = (windows[:, None] >> np.arange(7, -1, -1)) & 1
+        logit = np.log((same + 0.2) / (total - same + 0.2)) * np.where(bits, 1, -1)[:, None]
+        inputs = np.concatenate([logit, logit * np.minimum(total, 30) / 30], axis=1).transpose(0, 2, 1)
+        gate = (total > 0).sum(axis=1) * 8 + np.arange(8)
+        return inputs.reshape(-1, INPUTS), gate.ravel(), bits.ravel()
+
+    def _mix(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate]).sum(axis=1), -12, 12)))
 
     @staticmethod
     def _bin(p: np.ndarray) -> np.ndarray:
-        return np.clip((np.log(p / (1 - p)) + 9) / 18 * BINS, 0, BINS - 1).astype(np.int64)
-
-    def learn(self, words: list[bytes], step: float = 0.02, at_once: int = 64) -> None:
-        for k in range(0, len(words), at_once):
-            slots, bits, gate, _ = word_bits(words[k:k + at_once])
-            inputs, p = self._mix(slots, gate, bits.astype(np.int64))
-            change = np.zeros_like(self.weights)
-            np.add.at(change, gate, (bits - p)[:, None] * inputs)
-            self.weights += step * change / np.maximum(np.bincount(gate, minlength=64), 1)[:, None]
-            np.add.at(self.refined, (bits.astype(np.int64), gate, self._bin(p)), 1)
-        self.logit, self.sure = (e.astype(np.float32) for e in self._evidence(self.counts))
-
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """The log10 probability that each word is spelled."""
-        slots, bits, gate, first = word_bits(words)
-        # Counts no longer change, so each slot's evidence is looked up, one order at a time.
-        total = np.zeros(len(bits))
-        for k in range(len(ORDERS)):
-            total += self.logit[slots[:, k]] * self.weights[gate, k] + self.sure[slots[:, k]] * self.weights[gate, len(ORDERS) + k]
-        p = 1 / (1 + np.exp(-np.clip(total, -9, 9)))
+        return np.clip((np.log(p / (1 - p)) + 12) / 24 * BINS, 0, BINS - 1).astype(np.int64)
+
+    def learn(self, windows: np.ndarray, c: np.ndarray) -> None:
+        """One Newton step on these windows, each as often as it was learned; they hold all those with their contexts."""
+        inputs, gate, bits = self._inputs(windows, c, 1)
+        weight = np.repeat(c, 8).astype(float)
+        p = self._mix(inputs, gate)
+        np.add.at(self.refined, (bits, gate, self._bin(p)), weight)
+        for g in np.unique(gate[weight > 0]):
+            at = np.flatnonzero((gate == g) & (weight > 0))
+            x = inputs[at]
+            self.precision[g] += (x * (weight[at] * np.maximum(p[at] * (1 - p[at]), 1e-3))[:, None]).T @ x
+            self.weights[g] += np.linalg.solve(self.precision[g], x.T @ (weight[at] * (bits[at] - p[at])))
+
+    def learned(self) -> np.ndarray:
+        """What this mixer has learned, as numbers whose sums over several mixers ``merge`` takes."""
+        gain = np.einsum("gij,gj->gi", self.precision, self.weights) - self.start @ _PRIOR
+        return np.concatenate([(self.precision - _PRIOR).ravel(), gain.ravel(), self.refined.ravel()])
+
+    def merge(self, total: np.ndarray) -> None:
+        """Takes the mean of all mixers' weights, each by how precisely it knows them, and is ready to learn on from there."""
+        precision, gain, refined = np.split(total, np.cumsum([GATES * INPUTS * INPUTS, GATES * INPUTS]))
+        known = precision.reshape(GATES, INPUTS, INPUTS) + _PRIOR
+        self.weights = np.linalg.solve(known, (gain.reshape(GATES, INPUTS) + self.start @ _PRIOR)[..., None])[..., 0]
+        self.start = self.weights.copy()
+        self.refined = refined.reshape(2, GATES, BINS)
+
+    def log10(self, windows: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """The log10 probability of each window's byte after its context; the windows hold all learned ones with their contexts."""
+        inputs, gate, bits = self._inputs(windows, c, 0)
+        p = self._mix(inputs, gate)
         zeros, ones = self.refined[:, gate, self._bin(p)]
         p = (p + (ones + 20 * p) / (zeros + ones + 20)) / 2
-        return sums_by_text(np.log10(np.where(bits == 1, p, 1 - p)), first)
+        return np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+
+
+def count_windows(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
+    """(window, n, c): how often each window occurs in all texts and in those that are learned from."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text", 16 << 20):
+                windows, first = windows_of(part["text"])
+                learned = np.repeat(part["learns"].fill_null(False).to_numpy(zero_copy_only=False), np.diff(first))
+                found, n = np.unique(windows << 1 | learned, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(n), pa.array(n * (found & 1))], names=["window", "n", "c"])
+
+    return docs.select(F.col(text_col).alias("text"), learns.alias("learns")).mapInArrow(count, "window bigint, n bigint, c bigint") \
+        .groupBy("window").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
+
+
+def _whole_contexts(batches: Iterator[pa.RecordBatch], least: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorted windows with n and c, cut only where the last three bytes of context change."""
+    kept, rows = [], 0
+    for batch in batches:
+        kept.append([batch[k].to_numpy() for k in ("window", "n", "c")])
+        rows += batch.num_rows
+        if rows >= least:
+            window, n, c = (np.concatenate(x) for x in zip(*kept, strict=True))
+            whole = np.searchsorted(window, window[-1] >> 32 << 32)
+            if whole:
+                yield window[:whole], n[:whole], c[:whole]
+            kept, rows = [[window[whole:], n[whole:], c[whole:]]], 0
+    if kept:
+        window, n, c = (np.concatenate(x) for x in zip(*kept, strict=True))
+        if len(window):
+            yield window, n, c
+
+
+def rate_windows(windows: DataFrame) -> DataFrame:
+    """(window, n, score): the log10 probability of every window by a mixer that learns from all learned ones."""
+    near = windows.groupBy(F.expr(f"shiftright(window, {56 - 8 * SHARED}) * 256 + (window & 255)").alias("near")).agg(F.sum("c").alias("c")) \
+        .orderBy("near").toPandas()
+    mixer = Mixer(near["near"].to_numpy(np.int64), near["c"].to_numpy(np.int64))
+    dealt = windows.repartition(F.shiftright("window", 32)).sortWithinPartitions("window")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, _, c in _whole_contexts(batches):
+            mixer.learn(window, c)
+        yield pa.RecordBatch.from_arrays([pa.array([mixer.learned()], pa.list_(pa.float64()))], names=["learned"])
+
+    for _ in range(PASSES):
+        mixer.merge(sum((np.array(row["learned"]) for row in dealt.mapInArrow(learn, "learned array<double>").collect()), np.zeros_like(mixer.learned())))
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for window, n, c in _whole_contexts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(n), pa.array(mixer.log10(window, c))], names=["window", "n", "score"])
+
+    return dealt.mapInArrow(rate, "window bigint, n bigint, score double")
 
 
 def count_words(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
@@ -125,35 +218,12 @@ def count_words(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
-def fit_speller(vocabulary: DataFrame, sample_words: int) -> Speller:
-    """Gathers bit counts from every learned word and the mixer from about ``sample_words`` of them."""
-    learned = vocabulary.where("c > 0").select("word")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ORDERS) * SLOTS * 2, np.int64)
-        for batch in batches:
-            for part in text_slices(batch, "word", 1 << 18):
-                slots, bits, _, _ = word_bits(part["word"].to_pylist())
-                total += np.bincount((slots * 2 + bits[:, None]).ravel(), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
-
-    counts = np.zeros(len(ORDERS) * SLOTS * 2)
-    gathered = learned.mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts[gathered["place"].to_numpy(np.int64)] = gathered["n"]
-    speller = Speller(counts.reshape(-1, 2))
-    share = min(1.0, sample_words / max(1, learned.count()))
-    sample = learned.where(F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < share * (1 << 20)).orderBy(F.xxhash64("word"), "word")
-    speller.learn([bytes(r["word"]) for r in sample.collect()])
-    return speller
-
-
-def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, sample_words: int = 20_000, id_col: str = "doc_id",
+def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, frequent_windows: int = 250_000, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """Scores every whole text by a model of the texts for which ``learns`` is true.
 
-    The ``frequent`` commonest words are looked up inside the tasks; all others
-    are joined, and none of them can be frequent enough to burden one task. A
+    The ``frequent`` commonest words and ``frequent_windows`` commonest windows are
+    looked up inside the tasks; all others are joined, and none of them can be frequent enough to burden one task. A
     null text counts as empty: one end. Returns one row per input row: ``id_col``,
     n_tokens (words and the end), n_known (of them in the learned texts),
     train_tokens, base_score (log10, smoothed word frequencies), score (log10
@@ -162,31 +232,28 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, sample_
     spark = docs.sparkSession
     vocabulary = written(count_words(docs, learns, text_col), "word-counts")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    speller = fit_speller(vocabulary, sample_words)
+    windows = written(rate_windows(written(count_windows(docs, learns, text_col), "window-counts")), "window-scores")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "word", 1 << 18):
                 words, c = part["word"].to_pylist(), part["c"].to_numpy(zero_copy_only=False).astype(float)
-                spelled = speller.log10(words)
-                novel = np.log10((distinct + 1) / (tokens + distinct + 1)) + spelled
-                recalled = np.log10(np.maximum(c, 1e-300) / (tokens + distinct + 1))
-                score = np.where(c > 0, np.logaddexp(novel * np.log(10), recalled * np.log(10)) / np.log(10), novel)
                 base = np.log10((c + 0.5) / (tokens + 0.5 * (distinct + 1)))
                 yield pa.RecordBatch.from_arrays([pa.array([word_key(w) for w in words], pa.int64()), part["n"], pa.array((c > 0).astype(np.int64)),
-                                                  pa.array(base), pa.array(score)], names=["key", "n", "known", "base", "score"])
+                                                  pa.array(base)], names=["key", "n", "known", "base"])
 
-    rated = written(vocabulary.mapInArrow(rate, "key bigint, n bigint, known bigint, base double, score double"), "word-scores")
-    common = {r["key"]: (r["known"], r["base"], r["score"]) for r in rated.orderBy(F.desc("n"), "key").limit(frequent).collect()}
-    lookup = spark.sparkContext.broadcast(common)
+    rated = written(vocabulary.mapInArrow(rate, "key bigint, n bigint, known bigint, base double"), "word-scores")
+    common = {r["key"]: (r["known"], r["base"]) for r in rated.orderBy(F.desc("n"), "key").limit(frequent).collect()}
+    often = windows.orderBy(F.desc("n"), "window").limit(frequent_windows).select("window", "score").toPandas().sort_values("window")
+    lookup = spark.sparkContext.broadcast((common, often["window"].to_numpy(np.int64), often["score"].to_numpy(float)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, keys = lookup.value, {}
+        (table, often, scores), keys = lookup.value, {}
         for batch in batches:
             for part in text_slices(batch, "text"):
                 rows = []
                 for text in part["text"].to_pylist():
-                    words, known, base, score, rest = words_of(text), 0, 0.0, 0.0, []
+                    words, known, base, rest = words_of(text), 0, 0.0, []
                     for word, n in Counter(words).items():
                         key = keys.get(word)
                         if key is None:
@@ -197,21 +264,27 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, sample_
                         if found is None:
                             rest.extend([key] * n)
                         else:
-                            known, base, score = known + n * found[0], base + n * found[1], score + n * found[2]
-                    rows.append((len(words), len((text or "").encode()), known, base, score, rest))
+                            known, base = known + n * found[0], base + n * found[1]
+                    rows.append((len(words), len((text or "").encode()), known, base, rest))
                 columns = list(zip(*rows, strict=True))
-                types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                                                 names=["id", "n_tokens", "n_bytes", "known", "base", "score", "rest"])
+                types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+                own, first = windows_of(part["text"])
+                at = np.minimum(np.searchsorted(often, own), len(often) - 1)
+                there = often[at] == own
+                missing = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~there))[first], pa.int32()), pa.array(own[~there]))
+                yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
+                                                  pa.array(sums_by_text(np.where(there, scores[at], 0.0), first)), missing],
+                                                 names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score", "windows"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = source.mapInArrow(look_up, f"id {source.schema['id'].dataType.simpleString()}, n_tokens bigint, n_bytes bigint, known bigint, "
-                                       "base double, score double, rest array<bigint>")
+                                       "base double, rest array<bigint>, score double, windows array<bigint>")
     texts = written(texts.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = texts.select("row", F.explode("rest").alias("key")).join(rated.drop("n"), "key").groupBy("row") \
-        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
+        .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"))
+    rarely = texts.select("row", F.explode("windows").alias("window")).join(windows.drop("n"), "window").groupBy("row").agg(F.sum("score").alias("more_score"))
     total = {c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0)) for c in ("known", "base", "score")}
-    return texts.drop("rest").join(rare, "row", "left").select(
+    return texts.drop("rest", "windows").join(rare, "row", "left").join(rarely, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", total["known"].alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         total["base"].alias("base_score"), total["score"].alias("score"),
         (total["score"] * float(-np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))

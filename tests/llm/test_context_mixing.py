@@ -21,11 +21,20 @@ def test_counts_and_base_match_brute_force(make_docs, sample_texts, frequent):
         assert r["score"] < 0
 
 
-def test_spelling_is_a_probability():
-    speller = context_mixing.Speller(np.random.default_rng(1).integers(0, 9, (len(context_mixing.ORDERS) * context_mixing.SLOTS, 2)).astype(float))
-    speller.learn([b"one", b"two", b"three"] * 50)
-    first = speller.log10([bytes([b]) for b in range(256) if b != 32])
-    assert 0 < (10 ** first).sum() < 1
+def test_bytes_after_a_context_share_one_probability():
+    rng = np.random.default_rng(1)
+    windows = (0x6162636465 << 16 | 0x6600) + np.arange(256)
+    c = rng.integers(0, 9, 256) * (rng.random(256) < 0.2)
+    mixer = context_mixing.Mixer(context_mixing.shorter(windows, context_mixing.SHARED), c)
+    mixer.learn(windows, c)
+    assert (10 ** mixer.log10(windows, c)).sum() == pytest.approx(1)
+
+
+def test_words_are_likelier_in_their_usual_order(make_docs):
+    # Made up for the test: the same words in both held-out texts, in the learned order and in another.
+    texts = [(k, "red fox ran far " * 20) for k in range(20)] + [(100, "red fox ran far " * 5), (101, "fox red far ran " * 5)]
+    got = {r["doc_id"]: r["score"] for r in context_mixing.score_texts(make_docs(texts), F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 5
 
 
 def test_empty_table_has_no_scores(make_docs):
