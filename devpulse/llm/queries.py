@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import context_mixing, decontaminate, exact_dedup, language_id, packing, simhash, token_counts, toxicity
+from devpulse.llm import (collocations, context_mixing, decontaminate, exact_dedup, language_id, packing, simhash, token_counts, toxicity,
+                          url_filter)
 from devpulse.session import new_work_dir
 
 
@@ -76,3 +77,18 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     found = context_mixing.score_texts(table(spark, data_dir, "documents"), ~held_out)
     return found.withColumn("held_out", held_out)
+
+
+#: Address rules for web pages: sections in some languages, and three corners of one site.
+PAGE_RULES = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1"),
+              url_filter.Rule("allow", "com", "/fr/"), url_filter.Rule("block", "com", "/de/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page may enter the corpus, by its address and its host's place in the link graph."""
+    return url_filter.judge_pages(table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two or three words in each language."""
+    return collocations.top_collocations(collocations.mine_collocations(table(spark, data_dir, "documents")))
