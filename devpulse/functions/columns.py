@@ -33,19 +33,29 @@ def normalize_or_unknown(c: Column | str) -> Column:
     return F.coalesce(normalize_key(c), F.lit("unknown"))
 
 
+def _dated(seconds: Column) -> Column:
+    """Epoch seconds within the years 1 to 9999; NULL for any other number."""
+    return F.when(seconds.between(-62135596800, 253402300799), seconds)
+
+
 def epoch_to_ts(c: Column | str) -> Column:
-    """Epoch seconds to a zoneless timestamp holding the UTC wall time."""
-    return F.timestamp_add("SECOND", col_of(c), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    """Epoch seconds to a zoneless timestamp holding the UTC wall time; NULL outside the years 1 to 9999."""
+    return F.timestamp_add("SECOND", _dated(col_of(c)), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
 
 
 def epoch_to_day(c: Column | str) -> Column:
-    """Epoch seconds to the UTC calendar day."""
-    return F.date_from_unix_date(F.floor(col_of(c) / 86400).cast("int"))
+    """Epoch seconds to the UTC calendar day; NULL outside the years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_dated(col_of(c)) / 86400).cast("int"))
 
 
 def iso_to_ts(c: Column | str) -> Column:
-    """ISO-8601 text such as ``2024-06-28T21:30:21Z`` to a zoneless UTC timestamp; NULL if unparseable."""
-    return col_of(c).try_cast("timestamp_ntz")
+    """ISO-8601 text such as ``2024-06-28T21:30:21Z`` to a zoneless UTC timestamp; NULL if unparseable.
+
+    Text with another offset (``+02:00``) is moved to UTC; text without one is read as UTC.
+    """
+    text = col_of(c)
+    other_offset = text.rlike(r":\d{2}(\.\d+)?\s*[+-]\d{1,2}(:?\d{2})?$")
+    return F.when(other_offset, instant_to_ntz(text.try_cast("timestamp"))).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def monday_of(day: Column | str) -> Column:

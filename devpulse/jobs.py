@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from devpulse.config import LANDED_TABLES
 from devpulse.operators.graph import connected_components, pagerank
 from devpulse.operators.quality import check_table_quality
-from devpulse.plans import (commits, correlation, dashboard, ingest, landing_health, loads, model, questions, repos,
+from devpulse.plans import (activity, commits, correlation, dashboard, ingest, landing_health, loads, model, questions, repos,
                             snapshots, staging)
 from devpulse.session import new_work_dir
 from devpulse.sources import parse
 from devpulse.sources.landing import read_landed, read_table, table_path
+from devpulse.sources.run_table import RunTable
+from devpulse.sources.stored_sql import LEADERBOARD_ACTIVITY_SQL, run_sql
 from devpulse.sources.warehouse import Warehouse
 from devpulse.streaming import incremental
 
@@ -395,8 +397,12 @@ def table_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- loads
 
 def popular_repos_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads every landed run into the leaderboard with insert-ignore and returns the table."""
+    """Loads every landed run into the leaderboard with insert-ignore and returns the table.
+
+    Search pages that the load cannot read go to the table of rejects beside it.
+    """
     wh, _ = _warehouse(spark, "popular-repos-load")
+    loads.record_rejects(wh, loads.POPULAR_REPOS, activity.search_page_rejects(read_landed(spark, data_dir, "repo_search_pages")))
     return loads.load_popular_repos(wh, _search_hits(spark, data_dir),
                                     read_table(spark, data_dir, "popular_repos_state"))
 
@@ -408,9 +414,14 @@ def popular_repos_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "popular_repos_state"), refresh=True)
 
 
+def _activity_landings(spark, d, with_landed_at=False):
+    """Search hits with details and commit statistics as landed; re-delivered rows do no harm to what reads them."""
+    hits = parse.repo_search_hits(read_landed(spark, d, "repo_search_pages"), dedup=False, with_landed_at=with_landed_at)
+    return hits, read_landed(spark, d, "repo_detail_responses"), read_landed(spark, d, "commit_activity_responses")
+
+
 def _activity_batches(spark, d):
-    return loads.activity_batches(_search_hits(spark, d), read_landed(spark, d, "repo_detail_responses"),
-                                  read_landed(spark, d, "commit_activity_responses"))
+    return activity.activity_batches(*_activity_landings(spark, d))
 
 
 def repo_activity_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -424,10 +435,38 @@ def repo_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upserts every run's activity rows into the activity table, keeping ids, and returns it."""
+    """Upserts every run's activity rows into the activity table, keeping ids, and returns it.
+
+    What the load leaves out goes to the table of rejects beside it.
+    """
     wh, root = _warehouse(spark, "repo-activity-load")
-    return loads.load_repo_activity(wh, _activity_batches(spark, data_dir), f"{root}/staging/repo_activity",
-                                    _state(spark, data_dir))
+    outcomes = activity.activity_outcomes(*_activity_landings(spark, data_dir)).persist()
+    loaded = loads.load_repo_activity(wh, activity.outcome_batches(outcomes), f"{root}/staging/repo_activity", _state(spark, data_dir))
+    loads.record_rejects(wh, loads.REPO_ANALYSIS, activity.outcome_rejects(outcomes))
+    outcomes.unpersist()
+    return loaded
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes what the two repository loads leave out, run by run and with reasons, and returns it."""
+    wh, _ = _warehouse(spark, "load-rejects")
+    pages = activity.search_page_rejects(read_landed(spark, data_dir, "repo_search_pages"))
+    repositories = activity.outcome_rejects(activity.activity_outcomes(*_activity_landings(spark, data_dir)))
+    return wh.replace(loads.REJECTS, pages.unionByName(repositories))
+
+
+def late_run_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges all landed responses into the per-run activity table and reports what each landing day changed."""
+    versions = activity.activity_versions(*_activity_landings(spark, data_dir, with_landed_at=True)).persist()
+    table = RunTable(spark, f"{new_work_dir(spark, 'late-runs')}/repo_activity", loads.ACTIVITY_BATCH_SCHEMA)
+    activity.merge_landed_runs(table, versions)
+    return activity.run_changes(versions)
+
+
+def stored_tables_sql(spark: SparkSession, data_dir: str, query: str | None = None) -> DataFrame:
+    """Runs SQL text over the stored tables by name; by default, how leaderboard repositories fare in the activity table."""
+    tables = {loads.POPULAR_REPOS: "popular_repos_state", loads.REPO_ANALYSIS: "repo_analysis_state", loads.CORRELATION: "correlation_history"}
+    return run_sql({name: read_table(spark, data_dir, stored) for name, stored in tables.items()}, query or LEADERBOARD_ACTIVITY_SQL)
 
 
 def questions_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,27 +9,24 @@ first, which gives the same table as loading the runs one after another.
 
 from __future__ import annotations
 
-import datetime
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from devpulse.config import (ACTIVITY_SEARCH_KEY, HARVESTED_TAGS, LEADERBOARD_K, MIN_STARS, NEWEST_QUESTIONS_K,
-                             PUSHED_AFTER, SEARCHED_LANGUAGES)
-from devpulse.functions.columns import (activity_score, avg_weekly_commits, commits_per_star, iso_to_ts, quantize,
-                                       stars_forks_ratio)
-from devpulse.operators.latest import first_row, pick_row
+from devpulse.config import HARVESTED_TAGS, LEADERBOARD_K, MIN_STARS, NEWEST_QUESTIONS_K, SEARCHED_LANGUAGES
+from devpulse.functions.columns import parse_bool, quantize, stars_forks_ratio
+from devpulse.operators.latest import first_row
 from devpulse.operators.loads import assign_ids, enforce_schema, full_refresh, insert_ignore, max_id, upsert
 from devpulse.operators.topk import top_k_per_group
+from devpulse.plans.activity import REJECTS_SCHEMA, activity_batches
 from devpulse.plans.correlation import CORRELATION_SCHEMA, CORRELATION_TABLE_SCHEMA, language_correlation
 from devpulse.plans.dashboard import dashboard_refresh
 from devpulse.plans.snapshots import QUESTION_TABLE_COLUMNS, QUESTION_TABLE_SCHEMA, project_questions
-from devpulse.sources.csvio import read_csv_optional, write_csv
-from devpulse.sources.parse import DETAIL_BODY, commit_series_usable, commit_weeks, detail_usable, week_totals
+from devpulse.sources.csvio import read_csv_typed, stage_csv
 from devpulse.sources.warehouse import Warehouse
 
 POPULAR_REPOS_SCHEMA = StructType([
@@ -70,6 +67,7 @@ REPO_ANALYSIS = "repo_analysis"
 QUESTIONS = "stackoverflow_questions"
 CORRELATION = "github_stack_correlation"
 DASHBOARD = "dashboard_data"
+REJECTS = "load_rejects"
 
 
 # --------------------------------------------------------------------------- leaderboard
@@ -148,80 +146,30 @@ def load_popular_repos(wh: Warehouse, hits: DataFrame, initial: DataFrame | None
 
 # --------------------------------------------------------------------------- activity
 
-def activity_batches(hits: DataFrame, details: DataFrame, commits: DataFrame,
-                     search_key: str = ACTIVITY_SEARCH_KEY, pushed_after: datetime.date = PUSHED_AFTER,
-                     min_stars: int = MIN_STARS) -> DataFrame:
-    """The activity rows of every run, before any upsert: one row per run and searched repository.
-
-    A repository is kept when the run's latest detail lookup is usable and the
-    run's latest commit poll is a usable series (not pending, not an error).
-    The latest response per run and repository is a grouped max carrying its
-    body, so only that body is parsed and a repository polled many times costs
-    one candidate per task. Re-delivered copies cannot change a max, so the
-    detail and commit landings are not de-duplicated first.
-    """
-    searched = hits.where((F.col("request_key") == search_key)
-                          & (F.to_date("pushed_at") > F.lit(pushed_after))
-                          & (F.col("stargazers_count") > min_stars)
-                          & F.col("full_name").isNotNull()) \
-        .select("run_date", F.col("full_name").alias("repository")).distinct()
-    latest = [F.col("fetched_at"), F.col("response_id")]
-    detail = pick_row(details.withColumnRenamed("request_key", "repository"),
-                      ["run_date", "repository"], latest, ["body"]) \
-        .where(detail_usable(F.col("body"))) \
-        .select("run_date", "repository", F.from_json("body", DETAIL_BODY).alias("d"),
-                F.json_object_keys("body").alias("keys"))
-    commit = pick_row(commits.withColumnRenamed("request_key", "repository"),
-                      ["run_date", "repository"], latest, ["status", "body"]) \
-        .select("run_date", "repository", "status", commit_weeks(F.col("body")).alias("weeks")) \
-        .where(commit_series_usable(F.col("status"), None, F.col("weeks"))) \
-        .select("run_date", "repository", "weeks")
-    rows = searched.join(detail, ["run_date", "repository"]).join(commit, ["run_date", "repository"])
-    totals = week_totals(F.col("weeks"))
-    rows = rows.select(
-        "run_date", "repository",
-        F.coalesce("d.stargazers_count", F.lit(0)).alias("stars"),
-        F.coalesce("d.forks_count", F.lit(0)).alias("forks"),
-        F.coalesce("d.open_issues_count", F.lit(0)).alias("open_issues"),
-        F.when(~F.array_contains("keys", "language"), F.lit("Unknown")).otherwise(F.col("d.language"))
-         .alias("language"),
-        iso_to_ts("d.updated_at").alias("last_updated"),
-        F.aggregate(totals, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("total"),
-        F.size("weeks").alias("n_weeks"),
-    )
-    rows = rows.withColumn("avg_weekly_commits", avg_weekly_commits("total", "n_weeks"))
-    return rows.select(
-        "run_date", "repository",
-        F.col("stars").cast("int").alias("stars"),
-        F.col("forks").cast("int").alias("forks"),
-        F.col("total").cast("int").alias("total_commits_last_year"),
-        "avg_weekly_commits",
-        F.col("open_issues").cast("int").alias("open_issues"),
-        "language", "last_updated",
-        commits_per_star("total", "stars").alias("commits_per_star"),
-        activity_score("avg_weekly_commits", "open_issues").alias("activity_score"),
-    )
-
-
 def load_repo_activity(wh: Warehouse, batches: DataFrame, staging_dir: str,
                        initial: DataFrame | None = None) -> DataFrame:
     """Weekly activity load: stage the batch as CSV, then upsert it by repository keeping ids.
 
-    The batch is computed once, by the staging write; an empty or missing
-    staging file leaves the table as it was.
+    The batch is computed once, by the staging write; an empty one leaves the
+    table and an earlier staging file as they were.
     """
     target = _current(wh, REPO_ANALYSIS, REPO_ANALYSIS_SCHEMA, initial)
-    write_csv(enforce_schema(batches, ACTIVITY_BATCH_SCHEMA), staging_dir)
-    staged = read_csv_optional(wh.spark, staging_dir, ACTIVITY_BATCH_SCHEMA)
-    if staged is None or staged.isEmpty():
+    if not stage_csv(enforce_schema(batches, ACTIVITY_BATCH_SCHEMA), staging_dir):
         _seed(wh, REPO_ANALYSIS, REPO_ANALYSIS_SCHEMA, initial)
         return wh.read(REPO_ANALYSIS)
-    batch = staged.withColumn("analysis_date", F.col("run_date"))
+    batch = read_csv_typed(wh.spark, staging_dir, ACTIVITY_BATCH_SCHEMA).withColumn("analysis_date", F.col("run_date"))
     state = upsert(target, batch.select("run_date", *[c for c in target.columns if c != "id"]), "repository",
                    [F.col("run_date")], id_col="id")
     return wh.replace(REPO_ANALYSIS, enforce_schema(state, REPO_ANALYSIS_SCHEMA))
 
 
+def record_rejects(wh: Warehouse, load_name: str, rejects: DataFrame) -> DataFrame:
+    """Replaces what the table of rejects holds of one load; those of other loads stay."""
+    _seed(wh, REJECTS, REJECTS_SCHEMA, None)
+    others = wh.read(REJECTS).where(F.col("load_name") != load_name)
+    return wh.replace(REJECTS, enforce_schema(others.unionByName(rejects.where(F.col("load_name") == load_name)), REJECTS_SCHEMA))
+
+
 # --------------------------------------------------------------------------- questions
 
 def question_extracts(hits: DataFrame, tags: Sequence[str] = HARVESTED_TAGS,
@@ -264,21 +212,18 @@ def latest_nonempty_run(extracts: DataFrame) -> DataFrame:
     return extracts.join(F.broadcast(last), "run_date").select(*QUESTION_TABLE_COLUMNS)
 
 
-def _empty_text_as_empty_string(df: DataFrame) -> DataFrame:
-    return df.withColumn("title", F.coalesce("title", F.lit(""))).withColumn("tags", F.coalesce("tags", F.lit("")))
-
-
 def load_questions(wh: Warehouse, extract: DataFrame, staging_dir: str) -> DataFrame:
     """Daily question load: stage as quoted CSV, check the key, drop and reload the table.
 
-    An empty extract or a missing staging file keeps the previous table.
+    An empty extract keeps the previous table and staging file.
     """
-    write_csv(extract.select(*QUESTION_TABLE_COLUMNS), staging_dir)
-    staged = read_csv_optional(wh.spark, staging_dir, QUESTION_TABLE_SCHEMA)
-    if staged is None or staged.isEmpty():
+    if not stage_csv(extract.select(*QUESTION_TABLE_COLUMNS), staging_dir):
         _seed(wh, QUESTIONS, QUESTION_TABLE_SCHEMA, None)
         return wh.read(QUESTIONS)
-    staged = full_refresh(_empty_text_as_empty_string(staged), "question_id")
+    # The flag is read as text: only 'true' counts, whatever else an edited file may hold.
+    as_text = StructType([StructField(f.name, StringType()) if f.name == "is_answered" else f for f in QUESTION_TABLE_SCHEMA.fields])
+    staged = read_csv_typed(wh.spark, staging_dir, as_text).withColumn("is_answered", parse_bool("is_answered"))
+    staged = full_refresh(staged, "question_id")
     return wh.replace(QUESTIONS, enforce_schema(staged, QUESTION_TABLE_SCHEMA))
 
 
@@ -292,10 +237,9 @@ def append_correlation(wh: Warehouse, repos: DataFrame, questions: DataFrame, st
     """
     _seed(wh, CORRELATION, CORRELATION_TABLE_SCHEMA, initial)
     rows = language_correlation(repos, questions)
-    write_csv(rows, staging_dir)
-    staged = read_csv_optional(wh.spark, staging_dir, CORRELATION_SCHEMA)
-    if staged is None or staged.isEmpty():
+    if not stage_csv(rows, staging_dir):
         return wh.spark.createDataFrame([], CORRELATION_SCHEMA)
+    staged = read_csv_typed(wh.spark, staging_dir, CORRELATION_SCHEMA)
     start = max_id(wh.read(CORRELATION))
     with_ids = assign_ids(staged, CORRELATION_SCHEMA.fieldNames(), start, "id")
     wh.append(CORRELATION, enforce_schema(with_ids, CORRELATION_TABLE_SCHEMA))
@@ -333,10 +277,6 @@ def weekly_refresh(wh: Warehouse, search_hits: DataFrame, details: DataFrame, co
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def new_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, f"{root}/warehouse")
-
-
 def repo_activity_history(batches: DataFrame) -> DataFrame:
     """Every run's activity row per repository as a history with validity dates.
 

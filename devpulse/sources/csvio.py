@@ -5,13 +5,16 @@ defaults would corrupt them (backslash escaping, trimmed values on write, one
 record per line on read), so staging uses RFC 4180 quoting: quotes are doubled,
 quoted fields may span lines, and nothing is trimmed. An empty string is
 written as ``""`` and read back as the empty string; only an unquoted empty
-field is NULL.
+field is NULL. Spark's reader takes both for NULL unless a quoted empty field
+gets a text of its own, so typed reads mark it with a NUL character, which no
+stored text can hold, and turn the mark back into the empty string.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 from pyspark.errors import AnalysisException
 
 WRITE_OPTIONS = {
@@ -34,6 +37,8 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_QUOTED_EMPTY = "\0"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrites ``path`` with a header CSV of ``df`` in its column order."""
@@ -42,7 +47,21 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a staged CSV into declared types; a value that does not fit fails the read."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).option("emptyValue", _QUOTED_EMPTY).option("mode", "FAILFAST").csv(path)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    return rows.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) if c in texts else F.col(c) for c in rows.columns])
+
+
+def stage_csv(df: DataFrame, path: str) -> bool:
+    """Writes ``df`` as CSV unless it is empty; an empty extract leaves an earlier file as it was. Tells whether it wrote."""
+    df = df.persist()
+    try:
+        if df.isEmpty():
+            return False
+        write_csv(df, path)
+        return True
+    finally:
+        df.unpersist()
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Parsers of the five landed response kinds into typed rows.
 
 Bodies are parsed with declared schemas (``from_json``). A field of the wrong
-JSON type becomes NULL on its own; a body that does not parse gives NULL for
-every field. Shape checks use the first character of the text and
+JSON type becomes NULL on its own, and so do the fields of a list element that
+is no object; a body that does not parse gives NULL for every field. Shape checks use the first character of the text and
 ``json_object_keys`` (top-level keys of an object, NULL for text of another
 shape), so an absent key can be told from an explicit null and each body is
 parsed as few times as possible.
@@ -87,14 +87,29 @@ def object_keys(body: Column) -> Column:
     return F.json_object_keys(body)
 
 
+def _each_element(texts: Column, element: StructType) -> Column:
+    """JSON texts parsed one by one, so that a broken one costs only its own fields."""
+    return F.transform(texts, lambda text: F.from_json(text, element))
+
+
+def body_items(body: Column, schema: StructType) -> Column:
+    """The ``items`` list of a JSON object; NULL when the body is no object or has no such list.
+
+    An element that is no object makes the typed parse drop the whole list. Only then are the elements parsed on their own.
+    """
+    texts = F.from_json(body, "items array<string>")["items"]
+    items = F.coalesce(F.from_json(body, schema)["items"], _each_element(texts, schema["items"].dataType.elementType))
+    return F.when(is_json_object(body), items)
+
+
 def _items_pages(landing: DataFrame, schema: StructType, require_ok_status: bool, dedup: bool = True) -> DataFrame:
     pages = distinct_responses(landing) if dedup else landing
     if require_ok_status:
         pages = pages.where(F.col("status") == 200)
     extra = [c for c in ("landed_at",) if c in landing.columns]
     parsed = pages.where(is_json_object(F.col("body"))).select(
-        *ENVELOPE, *extra, F.from_json("body", schema).alias("j"))
-    return parsed.where(F.col("j.items").isNotNull())
+        *ENVELOPE, *extra, body_items(F.col("body"), schema).alias("items"))
+    return parsed.where(F.col("items").isNotNull())
 
 
 def repo_search_hits(landing: DataFrame, dedup: bool = True, with_landed_at: bool = False) -> DataFrame:
@@ -104,7 +119,7 @@ def repo_search_hits(landing: DataFrame, dedup: bool = True, with_landed_at: boo
     """
     pages = _items_pages(landing, SEARCH_BODY, require_ok_status=True, dedup=dedup)
     extra = ["landed_at"] if with_landed_at else []
-    hits = pages.select(*ENVELOPE, *extra, F.posexplode("j.items").alias("position", "item"))
+    hits = pages.select(*ENVELOPE, *extra, F.posexplode("items").alias("position", "item"))
     return hits.select(
         "response_id", "run_date", "request_key", "request_order", "fetched_at", *extra,
         F.col("position").cast("int").alias("position"),
@@ -174,7 +189,8 @@ def commit_weeks(body: Column) -> Column:
     A body that starts like an array but does not parse gives NULL, so one
     parse both validates and reads the series.
     """
-    return F.when(_array_text(body), F.from_json(body, WEEKS)) \
+    weeks = F.coalesce(F.from_json(body, WEEKS), _each_element(F.from_json(body, "array<string>"), WEEK))
+    return F.when(_array_text(body), weeks) \
         .when(_empty_object_text(body), F.array().cast(WEEKS))
 
 
@@ -225,7 +241,7 @@ def latest_commit_weeks(landing: DataFrame) -> DataFrame:
 def question_hits(landing: DataFrame, dedup: bool = True) -> DataFrame:
     """One typed row per question listed on a page whose body holds an items array (status not checked)."""
     pages = _items_pages(landing, QUESTION_BODY, require_ok_status=False, dedup=dedup)
-    hits = pages.select(*ENVELOPE, F.posexplode("j.items").alias("position", "item"))
+    hits = pages.select(*ENVELOPE, F.posexplode("items").alias("position", "item"))
     return hits.select(
         "response_id", "run_date", "request_key", "request_order", "fetched_at",
         F.col("position").cast("int").alias("position"),
@@ -244,7 +260,7 @@ def question_hits(landing: DataFrame, dedup: bool = True) -> DataFrame:
 
 def answer_hits(landing: DataFrame) -> DataFrame:
     pages = _items_pages(landing, ANSWER_BODY, require_ok_status=False)
-    hits = pages.select(*ENVELOPE, F.posexplode("j.items").alias("position", "item"))
+    hits = pages.select(*ENVELOPE, F.posexplode("items").alias("position", "item"))
     return hits.select(
         "response_id", "run_date", "fetched_at", F.col("position").cast("int").alias("position"),
         F.col("item.answer_id").alias("answer_id"),
