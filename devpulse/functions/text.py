@@ -56,10 +56,14 @@ def decode_title_entities(title: Column | str) -> Column:
     return out
 
 
+def title_word_list(title: Column | str) -> Column:
+    """Lower-cased words of a title after decoding its entities, repeats included."""
+    return F.filter(F.split(F.lower(decode_title_entities(title)), _NON_WORD), lambda w: w != "")
+
+
 def title_words(title: Column | str) -> Column:
     """Distinct lower-cased words of a title after decoding its entities."""
-    lowered = F.lower(decode_title_entities(title))
-    return F.array_distinct(F.filter(F.split(lowered, _NON_WORD), lambda w: w != ""))
+    return F.array_distinct(title_word_list(title))
 
 
 def _quote(sep: str) -> str:

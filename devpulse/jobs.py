@@ -8,6 +8,7 @@ and return what they read back from there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from devpulse.config import LANDED_TABLES
 from devpulse.operators.graph import connected_components, pagerank
 from devpulse.operators.quality import check_table_quality
-from devpulse.plans import (activity, commits, correlation, dashboard, ingest, landing_health, loads, model, questions, repos,
-                            snapshots, staging)
+from devpulse.plans import (activity, commits, completeness, correlation, correlation_history, dashboard, ingest, landing_health,
+                            loads, model, question_matching, questions, repos, snapshots, staging)
 from devpulse.session import new_work_dir
 from devpulse.sources import parse
 from devpulse.sources.landing import read_landed, read_table, table_path
@@ -138,6 +139,11 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_health.duplicate_deliveries(_landings(spark, data_dir))
 
 
+def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scheduled run of the loads, the expected searches without a usable page."""
+    return completeness.run_completeness(read_landed(spark, data_dir, "repo_search_pages"), read_landed(spark, data_dir, "question_pages"))
+
+
 # --------------------------------------------------------------------------- repositories
 
 def language_star_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +340,29 @@ def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("tag"), "rank")
 
 
+def duplicate_question_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question, the most similar earlier one with a nearly equal title and a common tag."""
+    return question_matching.duplicate_candidates(_question_snapshot(spark, data_dir))
+
+
+def question_search(spark: SparkSession, data_dir: str,
+                    texts: Sequence[str] = ("dataframe merge error", "async timeout in Java")) -> DataFrame:
+    """The ten questions whose titles are most relevant to each search text."""
+    return question_matching.search_titles(_question_snapshot(spark, data_dir), texts)
+
+
+def unanswered_backlog_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag and day: questions opened, closed by a first answer, and still waiting."""
+    pages = read_landed(spark, data_dir, "answer_pages")
+    return questions.unanswered_backlog_by_tag(_question_snapshot(spark, data_dir), parse.asked_questions(pages), parse.answer_records(pages))
+
+
+def tag_experts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answerers of each tag, ranked by accepted answers and score."""
+    answers = parse.latest_answers(parse.answer_hits(read_landed(spark, data_dir, "answer_pages")))
+    return questions.tag_experts(_question_snapshot(spark, data_dir), answers)
+
+
 def answer_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trains an answered-or-not model on tags, title and timing and scores every question."""
     return model.answer_likelihood(_question_snapshot(spark, data_dir))
@@ -351,6 +380,18 @@ def language_correlation_by_tag(spark: SparkSession, data_dir: str) -> DataFrame
     return correlation.language_correlation_by_tag(_state(spark, data_dir), _question_table(spark, data_dir))
 
 
+def correlation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuilds the corrected correlation of every past run into a dated table and returns it."""
+    batches = _activity_batches(spark, data_dir).persist()
+    runs = sorted(r["run_date"] for r in batches.select("run_date").distinct().collect())
+    table = RunTable(spark, f"{new_work_dir(spark, 'correlation-history')}/language_correlation", correlation_history.DATED_CORRELATION_SCHEMA)
+    if runs:
+        hits = parse.question_hits(read_landed(spark, data_dir, "question_pages"), dedup=False)
+        table.replace_runs(correlation_history.correlation_by_run(batches, hits, runs), runs)
+    batches.unpersist()
+    return table.read()
+
+
 def stars_questions_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's r of mean stars and question count over the corrected correlation."""
     return correlation.stars_questions_pearson(language_correlation_by_tag(spark, data_dir))

@@ -50,9 +50,10 @@ def _question_side(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _finish(joined: DataFrame) -> DataFrame:
+def round_figures(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ratios from the unrounded means, then every figure rounded to its stored type."""
     return joined.select(
+        *keep,
         "language",
         quantize("avg_stars", 2).alias("avg_stars"),
         F.col("total_commits").cast("bigint").alias("total_commits"),
@@ -81,7 +82,7 @@ def language_correlation(repos: DataFrame, questions: DataFrame,
         .where(F.col("language").isin(list(tag_map))) \
         .withColumn("tag", map_language_to_tag("language", tag_map))
     per_tags = _question_side(questions, "tags").withColumn("tag", normalize_key("tags")).drop("tags")
-    return _finish(per_language.join(per_tags, "tag"))
+    return round_figures(per_language.join(per_tags, "tag"))
 
 
 def language_correlation_by_tag(repos: DataFrame, questions: DataFrame,
@@ -95,7 +96,7 @@ def language_correlation_by_tag(repos: DataFrame, questions: DataFrame,
             F.sum(F.col("total_commits_last_year").cast("bigint")).alias("total_commits"))
     tagged = questions.select("answer_count", "score", "is_answered",
                               F.explode(split_tags_normalized("tags")).alias("language"))
-    return _finish(per_language.join(_question_side(tagged, "language"), "language"))
+    return round_figures(per_language.join(_question_side(tagged, "language"), "language"))
 
 
 def stars_questions_pearson(correlation: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from devpulse.config import HARVESTED_TAGS, NEWEST_QUESTIONS_K
 from devpulse.functions.columns import answered_flag, exact_seconds_between, monday_of, seconds_between
 from devpulse.functions.text import split_tags, title_words
 from devpulse.operators.latest import pick_row
+from devpulse.operators.quantiles import lower_medians
+from devpulse.operators.ranking import rank_all
 from devpulse.operators.topk import top_k_per_group
 
 
@@ -87,11 +89,11 @@ def first_answer_latency_by_tag(snapshot_full: DataFrame, answers: DataFrame) ->
                                             lambda t: t.isNotNull()))).alias("tag"))
     rows = questions.join(first, "question_id").withColumn(
         "latency", seconds_between("creation_ts", "first_answer_ts"))
-    return rows.groupBy("tag").agg(
+    means = rows.groupBy("tag").agg(
         F.count(F.lit(1)).alias("answered_questions"),
-        F.avg(F.col("latency").cast("double")).alias("avg_seconds"),
-        lower_median("latency").cast("bigint").alias("median_seconds"),
-    )
+        F.avg(F.col("latency").cast("double")).alias("avg_seconds"))
+    medians = lower_medians(rows, "tag", "latency")
+    return means.join(medians, "tag").select("tag", "answered_questions", "avg_seconds", F.col("median").cast("bigint").alias("median_seconds"))
 
 
 def newest_questions_per_tag(snapshot_full: DataFrame, tags: Sequence[str] = HARVESTED_TAGS,
@@ -141,10 +143,6 @@ def approx_distinct_askers_by_tag(hits: DataFrame, rsd: float = 0.01) -> DataFra
         .agg(F.approx_count_distinct("owner_user_id", rsd).alias("approx_askers"))
 
 
-def tag_sizes(snapshot: DataFrame) -> DataFrame:
-    return question_tags(snapshot, "question_id").groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-
-
 def tag_neighbors_jaccard(snapshot: DataFrame, k: int = 5) -> DataFrame:
     """For each tag, its k most similar tags by Jaccard similarity of their question sets.
 
@@ -194,3 +192,33 @@ def tag_weekly_growth(snapshot: DataFrame) -> DataFrame:
     return running.select(
         "tag", "week_start", "new_questions", F.col("running_total").cast("bigint").alias("running_total"),
         (F.col("new_questions") / F.lag("running_total").over(w)).cast("double").alias("growth_rate"))
+
+
+def unanswered_backlog_by_tag(snapshot: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per tag and day: questions opened, closed by a first answer, and still waiting at the end of the day.
+
+    ``asked`` has the questions whose answers were requested, with the time of each request; the others take no part.
+    Openings and closings are counted per day first, so the running sum of a tag only sees the days of the calendar.
+    """
+    first = answers.where(F.col("creation_ts").isNotNull()).groupBy("question_id").agg(F.to_date(F.min("creation_ts")).alias("answered_on"))
+    followed = snapshot.join(asked.select("question_id").distinct(), "question_id").join(first, "question_id", "left")
+    closed_on = F.when(F.col("answered_on").isNotNull(), F.greatest("answered_on", "creation_date"))
+    events = question_tags(followed.withColumn("closed_on", closed_on), "tags", "creation_date", "closed_on") \
+        .select("tag", F.explode(F.array(F.struct(F.col("creation_date").alias("day"), F.lit(1).alias("opened"), F.lit(0).alias("closed")),
+                                         F.struct(F.col("closed_on").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed")))).alias("e")) \
+        .where(F.col("e.day").isNotNull()).groupBy("tag", "e.day").agg(F.sum("e.opened").alias("opened"), F.sum("e.closed").alias("closed"))
+    end = F.lit(asked.agg(F.max(F.to_date("fetched_at")).alias("end")).first()["end"]).cast("date")
+    starts = events.groupBy("tag").agg(F.min("day").alias("start")).where(F.col("start") <= end)
+    days = starts.select("tag", F.explode(F.sequence("start", end)).alias("day"))
+    filled = days.join(events, ["tag", "day"], "left").na.fill(0, ["opened", "closed"])
+    so_far = Window.partitionBy("tag").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select("tag", "day", "opened", "closed", F.sum(F.col("opened") - F.col("closed")).over(so_far).alias("backlog"))
+
+
+def tag_experts(snapshot: DataFrame, answers: DataFrame) -> DataFrame:
+    """All answerers of each tag, ranked by accepted answers, then by score."""
+    rows = question_tags(snapshot, "question_id").join(answers.where(F.col("owner_user_id").isNotNull()).drop("tag"), "question_id")
+    users = rows.groupBy("tag", F.col("owner_user_id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(F.col("is_accepted")).alias("accepted"),
+        F.sum(F.coalesce("score", F.lit(0))).alias("total_score"))
+    return rank_all(users, "tag", [F.col("accepted").desc(), F.col("total_score").desc(), F.col("user_id")], "expert_rank")

@@ -933,6 +933,183 @@ TAG_WEEKLY_GROWTH_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + """, w
            new_questions / lag(running_total) OVER (PARTITION BY tag ORDER BY week_start) AS growth_rate
     FROM running"""
 
+LOAD_REJECTS_SQL = "WITH" + ACTIVITY_BATCH_CTE + f""", latest_detail AS (
+        SELECT * FROM repo_detail_responses
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), latest_stats AS (
+        SELECT * FROM commit_activity_responses
+        QUALIFY row_number() OVER (PARTITION BY run_date, request_key ORDER BY fetched_at DESC, response_id DESC) = 1
+    ), judged AS (
+        SELECT s.run_date, s.repository, d.response_id AS detail_id, c.response_id AS stats_id,
+               CASE WHEN d.response_id IS NULL THEN 'detail_missing'
+                    WHEN (s.run_date, s.repository) NOT IN (SELECT (run_date, repository) FROM det_ok) THEN 'detail_rejected'
+                    WHEN c.response_id IS NULL THEN 'stats_missing'
+                    WHEN c.status = 202 THEN 'stats_pending'
+                    WHEN (s.run_date, s.repository) NOT IN (SELECT (run_date, repository) FROM com_ok) THEN 'stats_rejected' END AS reason
+        FROM searched s
+        LEFT JOIN latest_detail d ON d.run_date = s.run_date AND d.request_key = s.repository
+        LEFT JOIN latest_stats c ON c.run_date = s.run_date AND c.request_key = s.repository
+    )
+    SELECT CASE WHEN request_key LIKE 'pushed:%' THEN 'repo_analysis' ELSE 'popular_repos' END AS load_name, run_date, request_key,
+           response_id, CASE WHEN status = 200 THEN 'no_items' ELSE 'bad_status' END AS reason
+    FROM typed
+    WHERE (request_key IN {_LANGS20} OR request_key = 'pushed:>2024-12-01 stars:>1000')
+      AND response_id NOT IN (SELECT response_id FROM valid)
+    UNION ALL
+    SELECT 'repo_analysis', run_date, repository,
+           CASE WHEN reason LIKE 'detail%' THEN detail_id ELSE stats_id END, reason
+    FROM judged WHERE reason IS NOT NULL"""
+
+# Every landed table as it was at the end of each day that brought news of a run; the run's key then holds both days.
+_AS_LANDED = ", ".join(f"""{t} AS (
+        SELECT p.* REPLACE ({{'day': d.day, 'run': p.run_date}} AS run_date)
+        FROM main.{t} p JOIN news d ON d.run = p.run_date AND CAST(p.landed_at AS DATE) <= d.day
+    )""" for t in ("repo_search_pages", "repo_detail_responses", "commit_activity_responses"))
+
+LATE_RUN_MERGE_SQL = """WITH news AS (
+        SELECT DISTINCT run_date AS run, CAST(landed_at AS DATE) AS day FROM (
+            SELECT run_date, landed_at FROM main.repo_search_pages UNION ALL
+            SELECT run_date, landed_at FROM main.repo_detail_responses UNION ALL
+            SELECT run_date, landed_at FROM main.commit_activity_responses)
+    ), """ + _AS_LANDED + "," + ACTIVITY_BATCH_CTE + """, state AS (
+        SELECT b.run_date.day AS day, b.run_date.run AS run, b.repository,
+               (b.stars, b.forks, b.total_commits_last_year, b.avg_weekly_commits, b.open_issues, b.language, b.last_updated,
+                b.commits_per_star, b.activity_score) AS figures
+        FROM activity_batch b
+    ), steps AS (
+        SELECT run, day, lag(day) OVER (PARTITION BY run ORDER BY day) AS earlier FROM news
+    ), both_days AS (
+        SELECT day, run, repository, max(new) AS new, max(old) AS old FROM (
+            SELECT s.day, s.run, n.repository, n.figures AS new, NULL AS old FROM steps s JOIN state n ON n.run = s.run AND n.day = s.day
+            UNION ALL
+            SELECT s.day, s.run, o.repository, NULL, o.figures FROM steps s JOIN state o ON o.run = s.run AND o.day = s.earlier)
+        GROUP BY ALL
+    )
+    SELECT day AS landed_on, run AS run_date, count(*) FILTER (WHERE old IS NULL) AS added, count(*) FILTER (WHERE new IS NULL) AS removed,
+           count(*) FILTER (WHERE old IS NOT NULL AND new IS NOT NULL AND new IS DISTINCT FROM old) AS changed, count(new) AS repositories
+    FROM both_days GROUP BY ALL HAVING count(*) FILTER (WHERE new IS DISTINCT FROM old) > 0"""
+
+STORED_TABLES_SQL = """
+    WITH pairs AS (
+        SELECT p.language, a.activity_score, a.stars - p.stars AS drift
+        FROM popular_repos_state p JOIN repo_analysis_state a ON a.repository = p.name
+    )
+    SELECT language, count(*) AS leaderboard_repos,
+           count(*) FILTER (WHERE name IN (SELECT repository FROM repo_analysis_state WHERE repository IS NOT NULL)) AS analysed_repos,
+           (SELECT avg(CAST(activity_score AS DOUBLE)) FROM pairs WHERE pairs.language IS NOT DISTINCT FROM p.language) AS avg_activity,
+           (SELECT CAST(sum(drift) AS BIGINT) FROM pairs WHERE pairs.language IS NOT DISTINCT FROM p.language) AS star_drift
+    FROM popular_repos_state p GROUP BY language"""
+
+CORRELATION_BACKFILL_SQL = "WITH" + ACTIVITY_BATCH_CTE + "," + QUESTION_HITS_CTE.replace("pages AS", "qpages AS").replace("FROM pages", "FROM qpages") \
+    .replace("typed AS", "qtyped AS").replace("FROM typed", "FROM qtyped").replace("valid AS", "qvalid AS").replace("FROM valid", "FROM qvalid") \
+    .replace("listed AS", "qlisted AS").replace("FROM listed", "FROM qlisted") + f""", runs AS (
+        SELECT DISTINCT run_date AS run FROM activity_batch
+    ), repos AS (
+        SELECT run, {_norm('language')} AS language, stars, total_commits_last_year
+        FROM runs JOIN activity_batch b ON b.run_date <= run
+        QUALIFY row_number() OVER (PARTITION BY run, repository ORDER BY run_date DESC) = 1
+    ), per_language AS (
+        SELECT run, language, avg(stars) AS avg_stars, sum(total_commits_last_year) AS total_commits
+        FROM repos WHERE language IN {_MAPPED} GROUP BY ALL
+    ), asked AS (
+        SELECT run, question_id, tags, coalesce(answer_count, 0) AS answers, coalesce(score, 0) AS score, coalesce(is_answered, false) AS answered
+        FROM runs JOIN question_hits h ON h.run_date <= run
+        WHERE question_id IS NOT NULL AND creation_ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY run, question_id ORDER BY fetched_at DESC, response_id DESC, position) = 1
+    ), tagged AS (
+        SELECT DISTINCT run, question_id, answers, score, answered, {_norm('tag')} AS language
+        FROM (SELECT *, unnest(string_split(array_to_string(tags, ','), ',')) AS tag FROM asked
+              WHERE list_has_any(tags, ['python', 'javascript', 'java', 'docker']))
+    ), per_tag AS (
+        SELECT run, language, count(*) AS questions, avg(answers) AS avg_answers, avg(score) AS avg_score, avg(CAST(answered AS INT)) AS answer_ratio
+        FROM tagged GROUP BY ALL
+    )
+    SELECT run AS run_date, language, {_dec('avg_stars', 2)} AS avg_stars, CAST(total_commits AS BIGINT) AS total_commits, questions AS question_count,
+           {_dec('avg_answers', 2)} AS avg_answers, {_dec('avg_score', 2)} AS avg_score, {_dec('answer_ratio', 4)} AS answer_ratio,
+           {_dec('questions / nullif(avg_stars, 0)', 4)} AS questions_per_star, {_dec('total_commits / questions', 2)} AS commits_per_question
+    FROM per_language JOIN per_tag USING (run, language)"""
+
+_TITLE_WORDS = r"""list_filter(regexp_split_to_array(lower(replace(replace(replace(replace(replace(title,
+                   '&quot;', '"'), '&#39;', chr(39)), '&lt;', '<'), '&gt;', '>'), '&amp;', '&')),
+                   '[^\p{L}\p{Nd}]+'), lambda w: w <> '')"""
+
+DUPLICATE_QUESTION_CANDIDATES_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + f""", q AS (
+        SELECT question_id, creation_date, list_filter(string_split(tags, ','), lambda t: t <> '') AS tags, list_distinct({_TITLE_WORDS}) AS words
+        FROM question_snapshot
+    ), pairs AS (
+        SELECT a.question_id, b.question_id AS duplicate_of, b.creation_date,
+               len(list_intersect(a.words, b.words)) / len(list_distinct(list_concat(a.words, b.words))) AS similarity
+        FROM q a JOIN q b ON (b.creation_date, b.question_id) < (a.creation_date, a.question_id) AND list_has_any(a.tags, b.tags)
+        WHERE len(a.words) > 0 AND len(b.words) > 0
+    )
+    SELECT question_id, duplicate_of, similarity FROM pairs WHERE similarity >= 0.8
+    QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, creation_date, duplicate_of) = 1"""
+
+QUESTION_SEARCH_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + f""", t AS (
+        SELECT question_id, {_TITLE_WORDS} AS words FROM question_snapshot
+    ), titles AS (
+        SELECT *, len(words) AS length, count(*) OVER () AS total, avg(len(words)) OVER () AS mean_length FROM t WHERE len(words) > 0
+    ), terms AS (
+        SELECT title AS search_text, unnest(list_distinct({_TITLE_WORDS})) AS word
+        FROM (VALUES ('dataframe merge error'), ('async timeout in Java')) v(title)
+    ), held AS (
+        SELECT search_text, word, question_id, length, total, mean_length, len(list_filter(words, lambda w: w = word)) AS f,
+               count(*) OVER (PARTITION BY search_text, word) AS n
+        FROM terms JOIN titles ON list_contains(words, word)
+    ), scored AS (
+        SELECT search_text, question_id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5))
+               * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))), 6) AS score
+        FROM held GROUP BY ALL
+    )
+    SELECT search_text, CAST(row_number() OVER (PARTITION BY search_text ORDER BY score DESC, question_id) AS INTEGER) AS rank, question_id, score
+    FROM scored QUALIFY rank <= 10"""
+
+UNANSWERED_BACKLOG_BY_TAG_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + "," + ANSWERS_CTE + """
+    , asked AS (SELECT DISTINCT CAST(unnest(string_split(request_key, ';')) AS BIGINT) AS question_id FROM avalid)
+    , q AS (
+        SELECT tag, creation_date AS opened_on, greatest(creation_date, (
+                   SELECT CAST(min(a.creation_ts) AS DATE) FROM answers a WHERE a.question_id = s.question_id)) AS closed_on,
+               (SELECT min(a.creation_ts) FROM answers a WHERE a.question_id = s.question_id) AS answered_at
+        FROM snapshot_tags s JOIN asked USING (question_id)
+    ), days AS (
+        SELECT tag, CAST(unnest(generate_series(min(opened_on), (SELECT CAST(max(fetched_at) AS DATE) FROM avalid), INTERVAL 1 DAY)) AS DATE) AS day
+        FROM q GROUP BY tag
+    )
+    SELECT d.tag, d.day, count(*) FILTER (WHERE opened_on = day) AS opened,
+           count(*) FILTER (WHERE answered_at IS NOT NULL AND closed_on = day) AS closed,
+           count(*) FILTER (WHERE opened_on <= day AND (answered_at IS NULL OR closed_on > day)) AS backlog
+    FROM days d JOIN q USING (tag) GROUP BY ALL"""
+
+TAG_EXPERTS_SQL = "WITH" + QUESTION_SNAPSHOT_CTE + _SNAPSHOT_TAGS + "," + ANSWERS_CTE.split("), answers AS (")[0] + f""")
+    , a AS (
+        SELECT {_int('item', '$.question_id')} AS question_id, {_int('item', '$.owner.user_id')} AS user_id,
+               coalesce({_int('item', '$.score')}, 0) AS score, coalesce({_bool('item', '$.is_accepted')}, false) AS accepted
+        FROM alisted WHERE {_int('item', '$.answer_id')} IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY {_int('item', '$.answer_id')} ORDER BY fetched_at DESC, response_id DESC, position) = 1
+    ), users AS (
+        SELECT tag, user_id, count(*) AS answers, count(*) FILTER (WHERE a.accepted) AS accepted, CAST(sum(a.score) AS BIGINT) AS total_score
+        FROM a JOIN snapshot_tags USING (question_id) WHERE user_id IS NOT NULL GROUP BY ALL
+    )
+    SELECT *, row_number() OVER (PARTITION BY tag ORDER BY accepted DESC, total_score DESC, user_id) AS expert_rank FROM users"""
+
+
+def _completeness(load: str, table: str, keys: str, days: int, status: str) -> str:
+    usable = f"{status} AND (CASE WHEN {_guarded('body')} = 'OBJECT' THEN json_type(body, '$.items') END) = 'ARRAY'"
+    return f"""
+    SELECT '{load}' AS load_name, run_date, CAST(len({keys}) AS INTEGER) AS expected,
+           list_sort(list_filter({keys}, lambda k: NOT list_contains(found, k))) AS missing, len(missing) = 0 AS complete
+    FROM (SELECT run_date, coalesce(list(DISTINCT request_key) FILTER (WHERE {usable}), []) AS found
+          FROM (SELECT run_date, request_key, status, body FROM {table} WHERE list_contains({keys}, request_key)
+                UNION ALL SELECT CAST(unnest(generate_series(min(run_date), max(run_date), INTERVAL {days} DAY)) AS DATE), NULL, NULL, NULL
+                FROM {table} WHERE list_contains({keys}, request_key))
+          GROUP BY run_date)"""
+
+
+RUN_COMPLETENESS_SQL = " UNION ALL ".join([
+    _completeness("popular_repos", "repo_search_pages", f"[{_LANGS20.strip('()')}]", 7, "status = 200"),
+    _completeness("repo_analysis", "repo_search_pages", "['pushed:>2024-12-01 stars:>1000']", 7, "status = 200"),
+    _completeness("stackoverflow_questions", "question_pages", "['python', 'javascript', 'java', 'docker']", 1, "true")])
+
 REFERENCE_SQL: dict[str, str] = {
     "repo_search_hits": REPO_SEARCH_HITS_SQL,
     "repo_detail_records": REPO_DETAIL_RECORDS_SQL,
@@ -998,4 +1175,13 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_status_alerts": STREAM_STATUS_ALERTS_SQL,
     "repo_activity_history": REPO_ACTIVITY_HISTORY_SQL,
     "tag_weekly_growth": TAG_WEEKLY_GROWTH_SQL,
+    "load_rejects": LOAD_REJECTS_SQL,
+    "late_run_merge": LATE_RUN_MERGE_SQL,
+    "stored_tables_sql": STORED_TABLES_SQL,
+    "correlation_backfill": CORRELATION_BACKFILL_SQL,
+    "duplicate_question_candidates": DUPLICATE_QUESTION_CANDIDATES_SQL,
+    "question_search": QUESTION_SEARCH_SQL,
+    "unanswered_backlog_by_tag": UNANSWERED_BACKLOG_BY_TAG_SQL,
+    "tag_experts": TAG_EXPERTS_SQL,
+    "run_completeness": RUN_COMPLETENESS_SQL,
 }

@@ -71,6 +71,7 @@ ANSWER_ITEM = StructType([
     StructField("is_accepted", BooleanType()),
     StructField("score", LongType()),
     StructField("creation_date", LongType()),
+    StructField("owner", StructType([StructField("user_id", LongType())])),
 ])
 ANSWER_BODY = StructType([StructField("items", ArrayType(ANSWER_ITEM))])
 
@@ -268,12 +269,20 @@ def answer_hits(landing: DataFrame) -> DataFrame:
         epoch_to_ts("item.creation_date").alias("creation_ts"),
         F.col("item.score").alias("score"),
         F.col("item.is_accepted").alias("is_accepted"),
+        F.col("item.owner.user_id").alias("owner_user_id"),
     )
 
 
 def answer_records(landing: DataFrame) -> DataFrame:
     """Latest known state of every answer: the item of the latest-fetched page listing it."""
-    return latest_answers(answer_hits(landing))
+    return latest_answers(answer_hits(landing)).drop("owner_user_id")
+
+
+def asked_questions(landing: DataFrame) -> DataFrame:
+    """(question_id, fetched_at) for every question that a readable page of answers was requested for."""
+    pages = _items_pages(landing, ANSWER_BODY, require_ok_status=False, dedup=False)
+    ids = F.transform(F.split("request_key", ";"), lambda i: i.try_cast("bigint"))
+    return pages.select(F.explode(F.array_distinct(ids)).alias("question_id"), "fetched_at").where(F.col("question_id").isNotNull())
 
 
 def latest_answers(answer_items: DataFrame) -> DataFrame:
@@ -282,4 +291,4 @@ def latest_answers(answer_items: DataFrame) -> DataFrame:
     hits = answer_items.where(F.col("answer_id").isNotNull())
     return pick_row(hits, ["answer_id"],
                     [F.col("fetched_at"), F.col("response_id"), -F.col("position")],
-                    ["question_id", "creation_ts", "score", "is_accepted"])
+                    ["question_id", "creation_ts", "score", "is_accepted", "owner_user_id"])

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 #: Per stored leaderboard language: its repositories, those that the activity table also has, and how they fare there.
 LEADERBOARD_ACTIVITY_SQL = """
     SELECT p.language,
-           count(DISTINCT p.row_id) AS leaderboard_repos,
-           count(DISTINCT CASE WHEN a.repository IS NOT NULL THEN p.row_id END) AS analysed_repos,
-           CAST(sum(a.activity_score) AS DOUBLE) / count(a.activity_score) AS avg_activity,
-           sum(CAST(a.stars AS BIGINT) - p.stars) AS star_drift
-    FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY language, stars) || ' ' || name AS row_id FROM popular_repos) p
-    LEFT JOIN repo_analysis a ON a.repository = p.name
+           count(*) AS leaderboard_repos,
+           count(a.repository) AS analysed_repos,
+           CAST(sum(a.score) AS DOUBLE) / nullif(sum(a.scored), 0) AS avg_activity,
+           CAST(sum(a.stars - a.counted * p.stars) AS BIGINT) AS star_drift
+    FROM popular_repos p
+    LEFT JOIN (SELECT repository, sum(activity_score) AS score, count(activity_score) AS scored,
+                      sum(stars) AS stars, count(stars) AS counted
+               FROM repo_analysis GROUP BY repository) a ON a.repository = p.name
     GROUP BY p.language"""
 
 

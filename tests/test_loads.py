@@ -14,6 +14,7 @@ from devpulse.plans.reference_sql import REPO_ACTIVITY_LOAD_WITHOUT_NEW_IDS_SQL
 from devpulse.plans.snapshots import QUESTION_TABLE_SCHEMA
 from devpulse.plans.staging import questions_csv_round_trip
 from devpulse.sources import parse
+from devpulse.sources.csvio import read_csv_typed, stage_csv
 from devpulse.sources.landing import read_landed, read_table
 from devpulse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, duckdb_rows
@@ -222,3 +223,15 @@ def test_failed_step_keeps_its_table_and_all_later_ones(spark, sf_dir, scratch_d
         loads.weekly_refresh(wh, staging_root=f"{scratch_dir}/s2", **inputs)
     after = Warehouse(spark, f"{scratch_dir}/wh")
     assert {t: Counter(map(tuple, after.read(t).collect())) for t in later} == before
+
+
+def test_staged_texts_keep_empty_and_null_apart(spark, scratch_dir):
+    rows = spark.createDataFrame([("", None, 1), (None, "", None), ('a,"\n', " b ", 3)], "a string, b string, c int")
+    assert stage_csv(rows, f"{scratch_dir}/csv")
+    assert sorted(map(str, read_csv_typed(spark, f"{scratch_dir}/csv", rows.schema).collect())) == sorted(map(str, rows.collect()))
+
+
+def test_an_empty_extract_leaves_the_staged_file_alone(spark, scratch_dir):
+    rows = spark.createDataFrame([("x",)], "a string")
+    assert stage_csv(rows, f"{scratch_dir}/csv") and not stage_csv(rows.limit(0), f"{scratch_dir}/csv")
+    assert read_csv_typed(spark, f"{scratch_dir}/csv", rows.schema).collect() == rows.collect()

@@ -5,7 +5,8 @@ import datetime
 import pytest
 
 from devpulse.operators.validate import rejected
-from devpulse.plans.loads import activity_batches
+from devpulse.functions.columns import iso_to_ts
+from devpulse.plans.activity import activity_batches
 from devpulse.plans.snapshots import latest_question_snapshot
 from devpulse.sources import parse
 from devpulse.sources.landing import LANDING_SCHEMA
@@ -120,3 +121,23 @@ def test_activity_batch_drops_pending_and_broken_responses(spark):
     assert (rows["o/a"].total_commits_last_year, str(rows["o/a"].avg_weekly_commits)) == (3, "1.50")
     assert str(rows["o/a"].activity_score) == "2.90"
     assert (str(rows["o/e"].avg_weekly_commits), str(rows["o/e"].commits_per_star)) == ("0.12", "0.0000")
+
+
+def test_a_bad_element_costs_only_itself(spark):
+    page = '{"items":[{"full_name":"o/a","stargazers_count":5},7,null,{"full_name":"o/b"}]}'
+    hits = parse.repo_search_hits(landing(spark, [(1, "python", 200, page), (2, "python", 200, '{"items":[1,{"full_na'), (3, "python", 200, "[1]")]))
+    assert [(r.position, r.full_name) for r in hits.orderBy("position").collect()] == [(0, "o/a"), (1, None), (2, None), (3, "o/b")]
+    series = parse.commit_activity_series(landing(spark, [(1, "o/a", 200, '[1,{"total":5}]')])).first()
+    assert (series.n_weeks, series.week_totals, series.total_commits) == (2, [0, 5], 5)
+
+
+def test_a_time_out_of_range_is_null(spark):
+    page = '{"items":[{"question_id":1,"creation_date":99999999999999},{"question_id":2,"creation_date":0}]}'
+    rows = {r.question_id: r.creation_ts for r in parse.question_hits(landing(spark, [(1, "python", 200, page)])).collect()}
+    assert rows == {1: None, 2: datetime.datetime(1970, 1, 1)}
+
+
+def test_times_with_another_offset_move_to_utc(spark):
+    texts = spark.createDataFrame([("2024-06-28T21:30:21Z",), ("2024-06-28T21:30:21+02:00",), ("2024-06-28T21:30:21",), ("soon",)], "t string")
+    got = [r[0] for r in texts.select(iso_to_ts("t")).collect()]
+    assert got == [datetime.datetime(2024, 6, 28, 21, 30, 21), datetime.datetime(2024, 6, 28, 19, 30, 21), datetime.datetime(2024, 6, 28, 21, 30, 21), None]
