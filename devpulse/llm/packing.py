@@ -96,12 +96,31 @@ def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     """Which lengths share a sequence, and how many sequences do so.
 
     ``counts[n]`` is the number of pieces of length n; the last n is the
-    capacity. The steps grow with the number of lengths, not of pieces: each
-    uses up a length or a kind of gap.
+    capacity. Exact fillings can use up short pieces that other gaps need. Unless
+    the plan is as short as any can be, it is therefore compared with plans that
+    fill only the gaps beside longer pieces exactly, down to none, and the
+    shortest is taken: it never needs more sequences than best fit alone.
+    """
+    capacity = len(counts) - 1
+    least = -(-int((counts * np.arange(capacity + 1)).sum()) // capacity)
+    best: list[tuple[tuple[int, ...], int]] = []
+    for shortest in (1, capacity // 4, capacity // 2, capacity):
+        plan = _plan(counts, shortest)
+        if not best or sum(times for _, times in plan) < sum(times for _, times in best):
+            best = plan
+        if sum(times for _, times in best) == least:
+            break
+    return best
+
+
+def _plan(counts: np.ndarray, shortest: int) -> list[tuple[tuple[int, ...], int]]:
+    """The plan that looks for exact fillings beside pieces of at least ``shortest`` tokens.
+
+    The steps grow with the number of lengths, not of pieces: each uses up a length or a kind of gap.
     """
     capacity, available, plan = len(counts) - 1, _Available(counts), []
     left = available.counts
-    for length in range(capacity, 0, -1):
+    for length in range(capacity, max(shortest, 1) - 1, -1):
         while left[length]:
             left[length] -= 1
             filling = available.filling(capacity - length) if length < capacity else ()

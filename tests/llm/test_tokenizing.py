@@ -1,3 +1,4 @@
+import bisect
 import os
 import struct
 import zlib
@@ -52,6 +53,17 @@ def test_empty_table_has_no_counts(make_docs, scratch_dir):
     assert token_counts.count_tokens(make_docs([]), tokenizer_definition("byte_bpe_50k.json"), f"{scratch_dir}/c").collect() == []
 
 
+def best_fit(lengths, capacity):
+    """Number of sequences when each piece, longest first, goes to the tightest gap that holds it."""
+    gaps, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        k = bisect.bisect_left(gaps, length)
+        opened += k == len(gaps)
+        gap = gaps.pop(k) if k < len(gaps) else capacity
+        bisect.insort(gaps, gap - length)
+    return opened
+
+
 def test_packing_loses_nothing(make_docs, sample_texts):
     capacity, rows = 256, sample_texts + sample_texts[:3]
     got = packing.pack_documents(make_docs(rows), tokenizer_definition("word_bpe_49k.json"), capacity, with_ids=True).collect()
@@ -67,8 +79,7 @@ def test_packing_loses_nothing(make_docs, sample_texts):
     for places in sequences.values():
         ends = [a + n for a, n in sorted(places)]
         assert [a for a, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= capacity
-    total = sum(r["length"] for r in got)
-    assert len(sequences) <= -(-total // capacity) + 1
+    assert len(sequences) <= best_fit([r["length"] for r in got], capacity)
 
 
 def test_empty_table_has_no_pieces(make_docs):
@@ -86,6 +97,7 @@ def test_plan_uses_every_piece_once(seed):
         assert times > 0 and sum(combination) <= capacity
         np.add.at(used, list(combination), times)
     assert (used == counts).all()
+    assert sum(times for _, times in packing.plan_sequences(counts)) <= best_fit(lengths.tolist(), capacity)
 
 
 def test_exact_complements_are_found():
