@@ -19,7 +19,9 @@ from devpulse.session import new_work_dir
 
 
 #: A key for every row, since document ids may be missing or repeated.
-ROW = "row_key"
+ROW = "__corpus_row__"
+#: Row keys that are sent to every task at most, about 32 MB.
+MOST_SENT = 2_000_000
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -27,12 +29,22 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
 
 
+def without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose row keys are not among ``dropped``.
+
+    Up to ``MOST_SENT`` keys are counted and then sent to every task, so that the texts stay where they are; more are
+    matched by a shuffle.
+    """
+    dropped = written(dropped, "dropped-rows")
+    return keyed.join(F.broadcast(dropped) if dropped.count() <= MOST_SENT else dropped, ROW, "left_anti")
+
+
 def keep_first(keyed: DataFrame, groups: DataFrame) -> DataFrame:
     """Keeps one row of each group: the one with the smallest document id. ``groups`` has the key and group of every row."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     first = groups.join(keyed.select(ROW, "doc_id"), ROW).groupBy("group").agg(F.min_by(ROW, order).alias(ROW)).select(ROW)
     copies = groups.select(ROW).join(first, ROW, "left_anti")
-    return keyed.join(copies, ROW, "left_anti").drop(ROW)
+    return without(keyed, copies).drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +58,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     keyed = with_row_keys(docs)
     found = language_id.identify(keyed, languages, trigrams, ROW, F.col("text"), F.col("source"), F.lower("lang"))
     rejected = found.where(F.col("language") == language_id.UNDETERMINED).select(ROW)
-    return keyed.join(rejected, ROW, "left_anti").select(docs.columns)
+    return without(keyed, rejected).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
