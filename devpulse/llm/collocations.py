@@ -38,6 +38,8 @@ TABLE_BITS = 28
 RANGE_BYTES = 64 << 20
 #: Hashes that a task gathers before it counts and ships them.
 HASHES_AT_ONCE = 1 << 22
+#: Tasks that share the phrases of one language.
+SPREAD = 64
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -235,8 +237,10 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
         .groupBy("lang", joined(F.col("start"), F.col("size")).alias("phrase")).agg(F.max("a").alias("longer"))
     kept = best.join(inner, ["lang", "phrase"], "left") \
         .where(F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * covered_percent))
-    words = counts.where(F.col("size") == 0).select("lang", F.col("count").alias("n"))
-    return kept.join(words, "lang").select("lang", "phrase", "a", "l", "r", "n", "score")
+    # One language may have most phrases: they are dealt over several tasks, and its one number goes to each.
+    words = counts.where(F.col("size") == 0).select("lang", F.col("count").alias("n"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    dealt = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(words, ["lang", "part"]).select("lang", "phrase", "a", "l", "r", "n", "score")
 
 
 def top_collocations(found: DataFrame, k: int = 2000) -> DataFrame:

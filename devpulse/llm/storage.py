@@ -11,8 +11,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder of the shared work root and reads it back.
 
     The rows are computed once, later steps start from storage, and a lost
-    executor costs only its running tasks.
+    executor costs only its running tasks. Such tables are read a few times at
+    most, so they are packed tighter than Spark does by default.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -25,6 +25,19 @@ def test_stages_act_on_what_is_left(spark, make_docs, sample_texts, sf_dir):
     assert {r["doc_id"] for r in packed.collect()} == set(cut)
 
 
+def test_columns_of_any_name_pass_through(spark, make_docs, sf_dir):
+    docs = make_docs([(1, "green field " * 9), (2, "green  field " * 9)]).withColumn("row_key", F.lit("own")).withColumn("group", F.lit("x"))
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, sf_dir)
+    assert [(r["doc_id"], r["row_key"], r["group"]) for r in docs.collect()] == [(1, "own", "x")]
+
+
+def test_many_dropped_rows_leave_by_a_shuffle(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "MOST_SENT", 0)
+    keyed = make_docs([(k, "text") for k in range(9)]).withColumn(corpus_pipeline.ROW, F.col("doc_id"))
+    assert corpus_pipeline.without(keyed, keyed.where("doc_id < 7").select(corpus_pipeline.ROW)).count() == 2
+
+
 def test_stages_take_empty_tables(spark, make_docs, sf_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, make_docs([]), sf_dir).collect() == []
