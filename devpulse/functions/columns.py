@@ -121,6 +121,12 @@ def mean_as_double(c: Column | str) -> Column:
     return F.try_divide(F.sum(x).cast("double"), F.count(x).cast("double"))
 
 
+def hour_of(c: Column | str) -> Column:
+    """A zoneless timestamp truncated to its hour. ``date_trunc`` would go through the session time zone and its summer time."""
+    hours = F.floor(F.timestamp_diff("SECOND", _epoch_ntz(), col_of(c)) / 3600)
+    return F.timestamp_add("HOUR", hours, _epoch_ntz())
+
+
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 

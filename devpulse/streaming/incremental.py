@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from devpulse.functions.columns import hour_of
 from devpulse.operators.latest import first_row, pick_row
 from devpulse.operators.loads import assign_ids, enforce_schema, max_id
 from devpulse.operators.validate import REJECT_COLUMNS, parse_body, rejected, rejection_reason
@@ -33,6 +34,7 @@ from devpulse.plans.loads import (ACTIVITY_BATCH_SCHEMA, POPULAR_REPOS_SCHEMA, R
 from devpulse.plans.snapshots import QUESTION_TABLE_SCHEMA
 from devpulse.sources import parse
 from devpulse.sources.landing import LANDING_SCHEMA, read_landing_stream
+from devpulse.sources.run_table import RunTable
 from devpulse.sources.warehouse import Warehouse
 from devpulse.streaming.sinks import drain, read_batches, write_batch
 
@@ -163,8 +165,7 @@ def status_alerts(spark: SparkSession, landing_paths: Mapping[str, str], wh: War
     (and writes to the ``api_alerts`` table) every hour with a counted response
     and its alert flag.
     """
-    hour = F.date_trunc("hour", "fetched_at").cast("timestamp_ntz")
-    responses = _sourced_streams(spark, landing_paths, max_files).withColumn("window_start", hour) \
+    responses = _sourced_streams(spark, landing_paths, max_files).withColumn("window_start", hour_of("fetched_at")) \
         .where(F.col("landed_at") <= F.col("window_start") + F.expr(f"INTERVAL {lateness_hours + 1} HOURS")) \
         .select("source_table", "response_id", "status", "window_start", F.to_date("window_start").alias("day"))
     error = ~F.coalesce(F.col("status").isin(200, 202), F.lit(False))
@@ -310,7 +311,7 @@ def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str],
         wh.replace(ACTIVITY_BASE, enforce_schema(initial, REPO_ANALYSIS_SCHEMA))
     if not wh.exists(ACTIVITY_TABLE):
         wh.replace(ACTIVITY_TABLE, wh.read(ACTIVITY_BASE))
-    wh.ensure(ACTIVITY_PER_RUN, ACTIVITY_BATCH_SCHEMA)
+    per_run = RunTable(spark, f"{wh.root}/{ACTIVITY_PER_RUN}", ACTIVITY_BATCH_SCHEMA)
     stream = _sourced_streams(spark, landing_paths, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -330,18 +331,17 @@ def repo_activity_upsert(spark: SparkSession, landing_paths: Mapping[str, str],
 
         recomputed = activity_batches(parse.repo_search_hits(source("repo_search_pages")),
                                       source("repo_detail_responses"), source("commit_activity_responses"))
-        kept = wh.read(ACTIVITY_PER_RUN).where(~F.col("run_date").isin(runs))
-        wh.replace(ACTIVITY_PER_RUN, enforce_schema(kept.unionByName(recomputed), ACTIVITY_BATCH_SCHEMA))
-        _rebuild_activity_table(wh)
+        per_run.replace_runs(recomputed, runs)
+        _rebuild_activity_table(wh, per_run.read())
 
     drain(stream, checkpoint, sink)
     return wh.read(ACTIVITY_TABLE)
 
 
-def _rebuild_activity_table(wh: Warehouse) -> None:
+def _rebuild_activity_table(wh: Warehouse, per_run: DataFrame) -> None:
     """Base rows upserted with each repository's newest-run row; ids kept across rebuilds."""
     values = [c for c in ACTIVITY_BATCH_SCHEMA.fieldNames() if c not in ("repository",)]
-    latest = pick_row(wh.read(ACTIVITY_PER_RUN), ["repository"], [F.col("run_date")], values) \
+    latest = pick_row(per_run, ["repository"], [F.col("run_date")], values) \
         .withColumn("analysis_date", F.col("run_date"))
     base = wh.read(ACTIVITY_BASE)
     previous = wh.read(ACTIVITY_TABLE)
