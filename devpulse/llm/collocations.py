@@ -244,6 +244,12 @@ def mine_collocations(docs: DataFrame, max_words: int = 3, min_count: int = 10,
 
 
 def top_collocations(found: DataFrame, k: int = 2000) -> DataFrame:
-    """The first ``k`` collocations of each language: by score, then by count, then in byte order."""
-    ranked = top_k_per_group(found, ["lang"], [F.col("score").desc(), F.col("a").desc(), F.col("phrase")], k)
+    """The first ``k`` collocations of each language: by score, then by count, then in byte order.
+
+    Each of ``SPREAD`` parts of a language passes on its own first ``k``, so that no task ranks all its phrases.
+    """
+    order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+    dealt = found.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(SPREAD)))
+    first = top_k_per_group(dealt, ["lang", "part"], order, k).drop("rank", "part")
+    ranked = top_k_per_group(first, ["lang"], order, k)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
