@@ -1,15 +1,16 @@
-"""Language-model scores by logistic mixing of bit predictors.
-
-A text is predicted bit by bit. Several predictors look up how often a bit came
-up after the last 0 to 6 bytes in the running text of the learned documents,
-across word borders. A mixer adds their logits with weights chosen by a gate, and
-a refinement table corrects the mix by what happened at similar probabilities.
-Every choice is a proper probability, so the score of a text is one too and gives
-its bits per byte.
-
-What a byte scores depends only on itself and the six bytes before it. Each such
-window is therefore counted, learned from and rated once, in a table that grows
-with the corpus and is spread over the tasks by the last three bytes of context.
+"""Language-model scores by online logistic mixing of hashed bit predictors.
+
+A text is predicted bit by bit. Several predictors, one per context length, count in
+a hashed table which bit came up after the last 0 to 6 bytes of running text, across
+word borders. A mixer adds their logits with weights chosen by a gate, and a
+refinement table corrects the mix by what happened at similar probabilities. Every
+choice is a proper probability, so the score of a text is one too and gives its bits
+per byte.
+
+Learners read the texts once. Each predicts a stretch of text from what it has
+counted so far, moves its weights and refinement by the outcome, and only then counts
+the stretch. Their tables and weights are then summed part by part, and every task
+scores its texts with the sum where they lie.
 """
 
 from __future__ import annotations
@@ -27,15 +28,27 @@ from devpulse.llm.storage import written
 from devpulse.llm.text_arrays import LOWER, sums_by_text, text_slices
 
 ORDERS = (0, 1, 2, 3, 4, 6)
-#: Contexts up to this order are few whatever the corpus; every task has their counts.
-SHARED = 2
-GATES = (len(ORDERS) + 1) * 8
-INPUTS = len(ORDERS) * 2
+GATES = len(ORDERS) + 1
 BINS = 24
-#: The first pass is far from the best weights; the second one's refinement table fits them.
-PASSES = 2
+#: The table is summed and stored in parts of this many slots.
+PART = 1 << 16
+#: Most text that is predicted before any of it is counted.
+STRETCH = 8 << 20
+#: Slots by code: a logit in sixteenths; the lowest code marks a slot that nothing was counted in.
+UNSEEN = -128
+_LOGITS = np.roll(np.where(np.arange(-128, 128) == UNSEEN, 0, np.arange(-128, 128) / 16), 128).astype(np.float32)
 _LOWER = bytes(LOWER)
-_PRIOR = np.eye(INPUTS) * 10
+_PRIOR = np.eye(len(ORDERS)) * 10
+
+
+def table_slots(text_bytes: int) -> int:
+    """Slots of the hashed table for this much learned text.
+
+    They grow with its fourth root, as every task holds the table at a byte a slot, and
+    every learner at nine: 14 million slots for 0.2 GB of text, 67 million for 100 GB,
+    380 million for 100 TB.
+    """
+    return PART * max(1, round(120_000 * text_bytes ** 0.25 / PART))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,157 +60,159 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each byte with the six before it, and each text's first one (one more at the end).
+def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows of some texts, the window of each byte, and each text's first byte (one more at the end).
 
-    The nearest context byte comes first in the number and the byte itself last, so
-    that equal contexts of any order lie together when sorted.
+    A window is a byte, in the lowest place, with the six before it. Before a text come zeros.
     """
     streams = [b" ".join(words_of(t)) + b" " for t in texts.to_pylist()]
     lengths = np.array([len(t) for t in streams], np.int64)
-    first = np.append(0, np.cumsum(lengths))
-    raw = np.frombuffer(b"".join(streams), np.uint8).astype(np.int64)
-    place = np.arange(len(raw)) - np.repeat(first[:-1], lengths)
-    windows = raw.copy()
-    for k in range(1, 7):
-        windows |= np.where(place >= k, np.roll(raw, k), 0) << (56 - 8 * k)
-    return windows, first
-
-
-def shorter(windows: np.ndarray, order: int) -> np.ndarray:
-    """The windows with only the nearest ``order`` bytes of context."""
-    return windows >> (56 - 8 * order) << 8 | windows & 255
-
-
-def prefix_counts(windows: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """How often each window's context was followed by the first 0 to 8 bits of its byte."""
-    order = np.argsort(windows, kind="stable")
-    ordered, c = windows[order], c[order]
-    found = np.empty((len(windows), 9))
-    for bits in range(9 if len(windows) else 0):
-        prefix = ordered >> (8 - bits)
-        starts = np.append(0, np.flatnonzero(np.diff(prefix)) + 1)
-        found[order, bits] = np.repeat(np.add.reduceat(c, starts), np.diff(np.append(starts, len(c))))
-    return found
-
-
-class Mixer:
-    """Mixer weights by gate and the refinement table; ``near`` and ``c`` count the windows of order ``SHARED``."""
-
-    def __init__(self, near: np.ndarray, c: np.ndarray):
-        self.near = near  # sorted
-        self.near_counts = np.stack([prefix_counts(near >> (8 * (SHARED + 1 - k)) << 8 | near & 255, c) for k in range(SHARED + 1)], axis=1)
-        self.weights = np.full((GATES, INPUTS), 0.15)
+    raw = bytes(7) + bytes(6).join(streams)
+    windows = np.ndarray(len(raw) - 7, ">u8", raw, strides=(1,)).astype(np.uint64) & np.uint64((1 << 56) - 1)
+    kept = np.ones(len(windows), bool)
+    ends = np.cumsum(lengths + 6)[:-1]
+    kept[(ends[:, None] - np.arange(1, 7)).ravel()] = False
+    found = pa.array(windows[kept]).dictionary_encode()
+    return found.dictionary.to_numpy(), found.indices.to_numpy(), np.append(0, np.cumsum(lengths))
+
+
+class BitModel:
+    """The hashed counts of bits, the mixer's weights by gate and bit, and the refinement table."""
+
+    def __init__(self, slots: int):
+        self.codes = np.full(slots, UNSEEN, np.int8)
+        self.weights = np.full((8, GATES, len(ORDERS)), 0.3)
         self.start = self.weights.copy()
-        self.precision = np.tile(_PRIOR, (GATES, 1, 1))
-        self.refined = np.zeros((2, GATES, BINS))
-
-    def _inputs(self, windows: np.ndarray, c: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Evidence, gate and bit for the 8 bits of each window; ``own`` occurrences of it are left out of the counts."""
-        shared = self.near_counts[np.searchsorted(self.near, shorter(windows, SHARED))]
-        far = [prefix_counts(shorter(windows, k), c)[:, None] for k in ORDERS if k > SHARED]
-        counts = np.maximum(np.concatenate([shared, *far], axis=1) - own, 0)
-        same, total = counts[..., 1:], counts[..., :-1]
-        bits = (windows[:, None] >> np.arange(7, -1, -1)) & 1
-        logit = np.log((same + 0.2) / (total - same + 0.2)) * np.where(bits, 1, -1)[:, None]
-        inputs = np.concatenate([logit, logit * np.minimum(total, 30) / 30], axis=1).transpose(0, 2, 1)
-        gate = (total > 0).sum(axis=1) * 8 + np.arange(8)
-        return inputs.reshape(-1, INPUTS), gate.ravel(), bits.ravel()
-
-    def _mix(self, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip((inputs * self.weights[gate]).sum(axis=1), -12, 12)))
-
-    @staticmethod
-    def _bin(p: np.ndarray) -> np.ndarray:
-        return np.clip((np.log(p / (1 - p)) + 12) / 24 * BINS, 0, BINS - 1).astype(np.int64)
-
-    def learn(self, windows: np.ndarray, c: np.ndarray) -> None:
-        """One Newton step on these windows, each as often as it was learned; they hold all those with their contexts."""
-        inputs, gate, bits = self._inputs(windows, c, 1)
-        weight = np.repeat(c, 8).astype(float)
-        p = self._mix(inputs, gate)
-        np.add.at(self.refined, (bits, gate, self._bin(p)), weight)
-        for g in np.unique(gate[weight > 0]):
-            at = np.flatnonzero((gate == g) & (weight > 0))
-            x = inputs[at]
-            self.precision[g] += (x * (weight[at] * np.maximum(p[at] * (1 - p[at]), 1e-3))[:, None]).T @ x
-            self.weights[g] += np.linalg.solve(self.precision[g], x.T @ (weight[at] * (bits[at] - p[at])))
+        self.precision = np.tile(_PRIOR, (8, GATES, 1, 1))
+        self.refined = np.zeros((2, 8, GATES, BINS))
+
+    def slots_of(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For each bit of the windows' bytes, highest first: the bit, and each predictor's slot for it."""
+        mask, odd = (1 << 64) - 1, 0x9E3779B97F4A7C15
+        contexts = [((windows >> np.uint64(8) & np.uint64((1 << 8 * k) - 1)) + np.uint64(k + 1 << 56)) * np.uint64(odd) for k in ORDERS]
+        contexts = [h ^ h >> np.uint64(29) for h in contexts]
+        for bit in range(8):
+            node = (np.uint64(1 << bit) | (windows & np.uint64(255)) >> np.uint64(8 - bit)) * np.uint64(odd * odd & mask)
+            yield (windows >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), [
+                (((h + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(len(self.codes)) >> np.uint64(32)).astype(np.int64)
+                for h in contexts]
+
+    def _mix(self, bit: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Logits of the predictors, gate, mixed probability of a one, and its bin in the refinement table."""
+        codes = [self.codes[s] for s in slots]
+        inputs = np.stack([_LOGITS[c.view(np.uint8)] for c in codes])
+        gate = sum((c != UNSEEN).astype(np.int64) for c in codes)
+        mixed = np.clip(sum(w[gate] * x for w, x in zip(self.weights[bit].T.astype(np.float32), inputs, strict=True)), -11.9, 11.9)
+        return inputs, gate, 1 / (1 + np.exp(-mixed.astype(float))), ((mixed + 12) * (BINS / 24)).astype(np.int64)
+
+    def learn(self, windows: np.ndarray, n: np.ndarray, counts: np.ndarray) -> None:
+        """Predicts the windows, each seen ``n`` times, moves the weights by the outcome, then adds them to ``counts``."""
+        touched = []
+        for bit, (ones, slots) in enumerate(self.slots_of(windows)):
+            inputs, gate, p, place = self._mix(bit, slots)
+            self.refined[:, bit] += np.bincount((ones * GATES + gate) * BINS + place, n, 2 * GATES * BINS).reshape(2, GATES, BINS)
+            slope, error = n * np.maximum(p * (1 - p), 1e-3), n * (ones - p)
+            for g in np.unique(gate):
+                at = gate == g
+                x = inputs[:, at].astype(float)
+                self.precision[bit, g] += (x * slope[at]) @ x.T
+                self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[at])
+            for s in slots:
+                np.add.at(counts, s * 2 + ones, n)
+            if 8 * len(ORDERS) * len(windows) < len(self.codes):
+                touched += slots
+        if touched:
+            at = np.concatenate(touched)
+            self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
+        else:
+            self.codes = codes_of(counts)
 
     def learned(self) -> np.ndarray:
-        """What this mixer has learned, as numbers whose sums over several mixers ``merge`` takes."""
-        gain = np.einsum("gij,gj->gi", self.precision, self.weights) - self.start @ _PRIOR
+        """What the mixer has learned, as numbers whose sums over several learners ``merge`` takes."""
+        gain = np.einsum("bgij,bgj->bgi", self.precision, self.weights) - self.start @ _PRIOR
         return np.concatenate([(self.precision - _PRIOR).ravel(), gain.ravel(), self.refined.ravel()])
 
     def merge(self, total: np.ndarray) -> None:
-        """Takes the mean of all mixers' weights, each by how precisely it knows them, and is ready to learn on from there."""
-        precision, gain, refined = np.split(total, np.cumsum([GATES * INPUTS * INPUTS, GATES * INPUTS]))
-        known = precision.reshape(GATES, INPUTS, INPUTS) + _PRIOR
-        self.weights = np.linalg.solve(known, (gain.reshape(GATES, INPUTS) + self.start @ _PRIOR)[..., None])[..., 0]
-        self.start = self.weights.copy()
-        self.refined = refined.reshape(2, GATES, BINS)
-
-    def log10(self, windows: np.ndarray, c: np.ndarray) -> np.ndarray:
-        """The log10 probability of each window's byte after its context; the windows hold all learned ones with their contexts."""
-        inputs, gate, bits = self._inputs(windows, c, 0)
-        p = self._mix(inputs, gate)
-        zeros, ones = self.refined[:, gate, self._bin(p)]
-        p = (p + (ones + 20 * p) / (zeros + ones + 20)) / 2
-        return np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
-
-
-def count_windows(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
-    """(window, n, c): how often each window occurs in all texts and in those that are learned from."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text", 16 << 20):
-                windows, first = windows_of(part["text"])
-                learned = np.repeat(part["learns"].fill_null(False).to_numpy(zero_copy_only=False), np.diff(first))
-                found, n = np.unique(windows << 1 | learned, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found >> 1), pa.array(n), pa.array(n * (found & 1))], names=["window", "n", "c"])
-
-    return docs.select(F.col(text_col).alias("text"), learns.alias("learns")).mapInArrow(count, "window bigint, n bigint, c bigint") \
-        .groupBy("window").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
-
-
-def _whole_contexts(batches: Iterator[pa.RecordBatch], least: int = 50_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorted windows with n and c, cut only where the last three bytes of context change."""
-    kept, rows = [], 0
+        """Takes the mean of all learners' weights, each by how precisely it knows them, and the sum of their refinements."""
+        precision, gain, refined = np.split(total, np.cumsum([self.precision.size, self.weights.size]))
+        known = precision.reshape(self.precision.shape) + _PRIOR
+        self.weights = np.linalg.solve(known, (gain.reshape(self.weights.shape) + self.start @ _PRIOR)[..., None])[..., 0]
+        self.refined = refined.reshape(self.refined.shape)
+
+    def log10(self, windows: np.ndarray) -> np.ndarray:
+        """The log10 probability of each window's byte after the bytes before it."""
+        total = np.zeros(len(windows))
+        for bit, (ones, slots) in enumerate(self.slots_of(windows)):
+            _, gate, p, place = self._mix(bit, slots)
+            no, yes = self.refined[:, bit, gate, place]
+            p = (p + (yes + 20 * p) / (no + yes + 20)) / 2
+            total += np.log10(np.where(ones == 1, p, 1 - p))
+        return total
+
+
+def codes_of(counts: np.ndarray) -> np.ndarray:
+    """The code of each slot, from its zeros and ones in turn."""
+    no, yes = counts.reshape(-1, 2).T.astype(np.float32)
+    codes = np.clip(np.rint(16 * np.log((yes + 0.2) / (no + 0.2))), -127, 127).astype(np.int8)
+    codes[no + yes == 0] = UNSEEN
+    return codes
+
+
+def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """Texts in stretches as long as everything before, up to ``STRETCH``, so that little is predicted without evidence."""
+    read = 1 << 15
     for batch in batches:
-        kept.append([batch[k].to_numpy() for k in ("window", "n", "c")])
-        rows += batch.num_rows
-        if rows >= least:
-            window, n, c = (np.concatenate(x) for x in zip(*kept, strict=True))
-            whole = np.searchsorted(window, window[-1] >> 32 << 32)
-            if whole:
-                yield window[:whole], n[:whole], c[:whole]
-            kept, rows = [[window[whole:], n[whole:], c[whole:]]], 0
-    if kept:
-        window, n, c = (np.concatenate(x) for x in zip(*kept, strict=True))
-        if len(window):
-            yield window, n, c
-
-
-def rate_windows(windows: DataFrame) -> DataFrame:
-    """(window, n, score): the log10 probability of every window by a mixer that learns from all learned ones."""
-    near = windows.groupBy(F.expr(f"shiftright(window, {56 - 8 * SHARED}) * 256 + (window & 255)").alias("near")).agg(F.sum("c").alias("c")) \
-        .orderBy("near").toPandas()
-    mixer = Mixer(near["near"].to_numpy(np.int64), near["c"].to_numpy(np.int64))
-    dealt = windows.repartition(F.shiftright("window", 32)).sortWithinPartitions("window")
+        while batch.num_rows:
+            part = next(text_slices(batch, "text", min(read, STRETCH)))
+            yield part["text"]
+            read += part.nbytes
+            batch = batch.slice(part.num_rows)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window, _, c in _whole_contexts(batches):
-            mixer.learn(window, c)
-        yield pa.RecordBatch.from_arrays([pa.array([mixer.learned()], pa.list_(pa.float64()))], names=["learned"])
 
-    for _ in range(PASSES):
-        mixer.merge(sum((np.array(row["learned"]) for row in dealt.mapInArrow(learn, "learned array<double>").collect()), np.zeros_like(mixer.learned())))
+def fit_model(docs: DataFrame, text_bytes: int, text_col: str = "text") -> BitModel:
+    """A model of all texts of ``docs``, which hold about ``text_bytes`` bytes.
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for window, n, c in _whole_contexts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(window), pa.array(n), pa.array(mixer.log10(window, c))], names=["window", "n", "score"])
+    A learner reads at least 16 bytes of text for each slot where there is that much,
+    so that the tables to be summed stay small beside the texts.
+    """
+    slots = table_slots(text_bytes)
 
-    return dealt.mapInArrow(rate, "window bigint, n bigint, score double")
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, counts = BitModel(slots), np.zeros(slots * 2, np.int32)
+        for texts in stretches(batches):
+            windows, at, _ = windows_of(texts)
+            model.learn(windows, np.bincount(at, minlength=len(windows)).astype(np.int32), counts)
+        yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([model.learned().tobytes()])], names=["part", "data"])
+        for part, values in enumerate(counts.reshape(-1, PART * 2)):
+            if values.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([values.tobytes()])], names=["part", "data"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(part: int, total: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([(total if part < 0 else codes_of(total)).tobytes()])], names=["part", "data"])
+
+        part, total = None, np.zeros(0)
+        for batch in batches:
+            for key, data in zip(batch["part"].to_pylist(), batch["data"], strict=True):
+                values = np.frombuffer(data.as_buffer(), float if key < 0 else np.int32)
+                if key == part:
+                    total += values
+                    continue
+                if part is not None:
+                    yield summed(part, total)
+                part, total = key, values.astype(float if key < 0 else np.int64)
+        if part is not None:
+            yield summed(part, total)
+
+    learners = max(docs.sparkSession.sparkContext.defaultParallelism, text_bytes // (16 * slots))
+    tables = docs.select(F.col(text_col).alias("text")).coalesce(learners).mapInArrow(learn, "part bigint, data binary")
+    model = BitModel(slots)
+    for row in written(tables.repartition("part").sortWithinPartitions("part").mapInArrow(add, "part bigint, data binary"), "bit-model").toLocalIterator():
+        if row["part"] < 0:
+            model.merge(np.frombuffer(row["data"], float))
+        else:
+            model.codes[row["part"] * PART:(row["part"] + 1) * PART] = np.frombuffer(row["data"], np.int8)
+    return model
 
 
 def count_words(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
@@ -218,21 +233,22 @@ def count_words(docs: DataFrame, learns: Column, text_col: str) -> DataFrame:
         .groupBy("word").agg(F.sum("n").alias("n"), F.sum("c").alias("c"))
 
 
-def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, frequent_windows: int = 250_000, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Scores every whole text by a model of the texts for which ``learns`` is true.
 
-    The ``frequent`` commonest words and ``frequent_windows`` commonest windows are
-    looked up inside the tasks; all others are joined, and none of them can be frequent enough to burden one task. A
-    null text counts as empty: one end. Returns one row per input row: ``id_col``,
-    n_tokens (words and the end), n_known (of them in the learned texts),
-    train_tokens, base_score (log10, smoothed word frequencies), score (log10
-    probability under the model), bits_per_byte.
+    The ``frequent`` commonest words are looked up inside the tasks; all others are
+    joined, and none of them can be frequent enough to burden one task. A null text
+    counts as empty: one end. Repeated rows and ids are scored one by one; an empty
+    table has no scores. Returns one row per input row: ``id_col``, n_tokens (words
+    and the end), n_known (of them in the learned texts), train_tokens, base_score
+    (log10, smoothed word frequencies), score (log10 probability under the model),
+    bits_per_byte.
     """
     spark = docs.sparkSession
     vocabulary = written(count_words(docs, learns, text_col), "word-counts")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
-    windows = written(rate_windows(written(count_windows(docs, learns, text_col), "window-counts")), "window-scores")
+    tokens, distinct, text_bytes = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0),
+                                                  F.coalesce(F.sum(F.col("c") * (F.octet_length("word") + 1)), F.lit(0))).first()
+    model = fit_model(docs.where(learns), text_bytes, text_col)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,13 +260,12 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, frequen
 
     rated = written(vocabulary.mapInArrow(rate, "key bigint, n bigint, known bigint, base double"), "word-scores")
     common = {r["key"]: (r["known"], r["base"]) for r in rated.orderBy(F.desc("n"), "key").limit(frequent).collect()}
-    often = windows.orderBy(F.desc("n"), "window").limit(frequent_windows).select("window", "score").toPandas().sort_values("window")
-    lookup = spark.sparkContext.broadcast((common, often["window"].to_numpy(np.int64), often["score"].to_numpy(float)))
+    lookup = spark.sparkContext.broadcast((common, model))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (table, often, scores), keys = lookup.value, {}
+        (table, model), keys = lookup.value, {}
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", STRETCH):
                 rows = []
                 for text in part["text"].to_pylist():
                     words, known, base, rest = words_of(text), 0, 0.0, []
@@ -268,23 +283,19 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, frequen
                     rows.append((len(words), len((text or "").encode()), known, base, rest))
                 columns = list(zip(*rows, strict=True))
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
-                own, first = windows_of(part["text"])
-                at = np.minimum(np.searchsorted(often, own), len(often) - 1)
-                there = often[at] == own
-                missing = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~there))[first], pa.int32()), pa.array(own[~there]))
+                windows, at, first = windows_of(part["text"])
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
-                                                  pa.array(sums_by_text(np.where(there, scores[at], 0.0), first)), missing],
-                                                 names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score", "windows"])
+                                                  pa.array(sums_by_text(model.log10(windows)[at], first))],
+                                                 names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = source.mapInArrow(look_up, f"id {source.schema['id'].dataType.simpleString()}, n_tokens bigint, n_bytes bigint, known bigint, "
-                                       "base double, rest array<bigint>, score double, windows array<bigint>")
+                                       "base double, rest array<bigint>, score double")
     texts = written(texts.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = texts.select("row", F.explode("rest").alias("key")).join(rated.drop("n"), "key").groupBy("row") \
         .agg(F.sum("known").alias("more_known"), F.sum("base").alias("more_base"))
-    rarely = texts.select("row", F.explode("windows").alias("window")).join(windows.drop("n"), "window").groupBy("row").agg(F.sum("score").alias("more_score"))
-    total = {c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0)) for c in ("known", "base", "score")}
-    return texts.drop("rest", "windows").join(rare, "row", "left").join(rarely, "row", "left").select(
+    total = {c: F.col(c) + F.coalesce(F.col(f"more_{c}"), F.lit(0)) for c in ("known", "base")}
+    return texts.drop("rest").join(rare, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", total["known"].alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        total["base"].alias("base_score"), total["score"].alias("score"),
-        (total["score"] * float(-np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+        total["base"].alias("base_score"), "score",
+        (F.col("score") * float(-np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))

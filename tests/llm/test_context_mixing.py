@@ -1,7 +1,9 @@
 import math
+import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from devpulse.llm import context_mixing
 
 @pytest.mark.parametrize("frequent", [20, 50_000])
 def test_counts_and_base_match_brute_force(make_docs, sample_texts, frequent):
-    got = {r["doc_id"]: r for r in context_mixing.score_texts(make_docs(sample_texts), F.col("doc_id") % 5 != 1, frequent, 500).collect()}
+    got = {r["doc_id"]: r for r in context_mixing.score_texts(make_docs(sample_texts), F.col("doc_id") % 5 != 1, frequent).collect()}
     counts = Counter(w for i, t in sample_texts if i % 5 != 1 for w in context_mixing.words_of(t))
     total, distinct = sum(counts.values()), len(counts)
     assert len(got) == len(sample_texts)
@@ -21,13 +23,48 @@ def test_counts_and_base_match_brute_force(make_docs, sample_texts, frequent):
         assert r["score"] < 0
 
 
+def small_model(texts):
+    model, counts = context_mixing.BitModel(context_mixing.PART), np.zeros(context_mixing.PART * 2, np.int32)
+    for text in texts:
+        windows, at, _ = context_mixing.windows_of(pa.array([text]))
+        model.learn(windows, np.bincount(at).astype(np.int32), counts)
+    return model
+
+
 def test_bytes_after_a_context_share_one_probability():
-    rng = np.random.default_rng(1)
-    windows = (0x6162636465 << 16 | 0x6600) + np.arange(256)
-    c = rng.integers(0, 9, 256) * (rng.random(256) < 0.2)
-    mixer = context_mixing.Mixer(context_mixing.shorter(windows, context_mixing.SHARED), c)
-    mixer.learn(windows, c)
-    assert (10 ** mixer.log10(windows, c)).sum() == pytest.approx(1)
+    model = small_model(["abcdef abcdeg abcdeh " * 9] * 3)
+    for context in (b"abcde", b"zzzzz"):
+        windows = (int.from_bytes(context) << 8) + np.arange(256, dtype=np.uint64)
+        assert (10 ** model.log10(windows)).sum() == pytest.approx(1)
+
+
+def test_score_matches_a_plain_loop():
+    # Made up for the test: learned texts, and some with unseen, repeated and non-ASCII parts.
+    model = small_model(["the cat sat on the mat " * 5, "a dog ran to the cat " * 5])
+    texts = ["The cat ran", None, "", "über\t\nthe the mat", "cat\0cat"]
+    windows, at, first = context_mixing.windows_of(pa.array(texts))
+    scores = model.log10(windows)[at]
+    for k, text in enumerate(texts):
+        stream, total = b" ".join(context_mixing.words_of(text)) + b" ", 0.0
+        for i in range(len(stream)):
+            window = np.array([int.from_bytes(stream[max(i - 6, 0):i + 1])], np.uint64)
+            for bit, (one, slots) in enumerate(model.slots_of(window)):
+                codes = [int(model.codes[s[0]]) for s in slots]
+                gate = sum(c != context_mixing.UNSEEN for c in codes)
+                mixed = sum(w * c / 16 for w, c in zip(model.weights[bit, gate], codes) if c != context_mixing.UNSEEN)
+                mixed = min(max(mixed, -11.9), 11.9)
+                p = 1 / (1 + math.exp(-mixed))
+                no, yes = model.refined[:, bit, gate, int((mixed + 12) * context_mixing.BINS / 24)]
+                p = (p + (yes + 20 * p) / (no + yes + 20)) / 2
+                total += math.log10(p if one[0] else 1 - p)
+        assert scores[first[k]:first[k + 1]].sum() == pytest.approx(total, rel=1e-4)
+
+
+def test_held_out_texts_are_likelier_than_by_word_frequencies(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    got = context_mixing.score_texts(docs, ~held_out).where(held_out).agg(F.sum("score"), F.sum("base_score")).first()
+    assert got[0] > got[1]
 
 
 def test_words_are_likelier_in_their_usual_order(make_docs):
