@@ -1,7 +1,7 @@
 """Language-model scores by online logistic mixing of hashed bit predictors.
 
 A text is predicted bit by bit. Several predictors, one per context length, count in
-a hashed table which bit came up after the last 0 to 6 bytes of running text, across
+a hashed table which bit came up after the last 1 to 6 bytes of running text, across
 word borders. A mixer adds their logits with weights chosen by a gate, and a
 refinement table corrects the mix by what happened at similar probabilities. Every
 choice is a proper probability, so the score of a text is one too and gives its bits
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,17 @@ from pyspark.sql import functions as F
 from devpulse.llm.storage import written
 from devpulse.llm.text_arrays import LOWER, sums_by_text, text_slices
 
-ORDERS = (0, 1, 2, 3, 4, 6)
+ORDERS = (1, 2, 3, 4, 6)
 GATES = len(ORDERS) + 1
 BINS = 24
 #: The table is summed and stored in parts of this many slots.
 PART = 1 << 16
-#: Most text that is predicted before any of it is counted.
-STRETCH = 8 << 20
-#: Slots by code: a logit in sixteenths; the lowest code marks a slot that nothing was counted in.
-UNSEEN = -128
-_LOGITS = np.roll(np.where(np.arange(-128, 128) == UNSEEN, 0, np.arange(-128, 128) / 16), 128).astype(np.float32)
+#: Text whose windows are looked up at once.
+SLICE = 4 << 20
+#: Windows handled at once; their arrays stay in the processor's cache.
+BLOCK = 1 << 16
+#: A slot holds a logit in steps of this size; 0 is no evidence.
+STEP = 1 / 16
 _LOWER = bytes(LOWER)
 _PRIOR = np.eye(len(ORDERS)) * 10
 
@@ -80,52 +82,59 @@ class BitModel:
     """The hashed counts of bits, the mixer's weights by gate and bit, and the refinement table."""
 
     def __init__(self, slots: int):
-        self.codes = np.full(slots, UNSEEN, np.int8)
+        self.codes = np.zeros(slots, np.int8)
         self.weights = np.full((8, GATES, len(ORDERS)), 0.3)
         self.start = self.weights.copy()
         self.precision = np.tile(_PRIOR, (8, GATES, 1, 1))
         self.refined = np.zeros((2, 8, GATES, BINS))
 
-    def slots_of(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    def slots_of(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each bit of the windows' bytes, highest first: the bit, and each predictor's slot for it."""
-        mask, odd = (1 << 64) - 1, 0x9E3779B97F4A7C15
-        contexts = [((windows >> np.uint64(8) & np.uint64((1 << 8 * k) - 1)) + np.uint64(k + 1 << 56)) * np.uint64(odd) for k in ORDERS]
-        contexts = [h ^ h >> np.uint64(29) for h in contexts]
+        odd, half = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+        reach = np.array([[(1 << 8 * k) - 1] for k in ORDERS], np.uint64)
+        hashed = ((windows >> np.uint64(8) & reach) + np.array([[k + 1 << 56] for k in ORDERS], np.uint64)) * odd
+        hashed ^= hashed >> np.uint64(29)
+        byte = windows & np.uint64(255)
         for bit in range(8):
-            node = (np.uint64(1 << bit) | (windows & np.uint64(255)) >> np.uint64(8 - bit)) * np.uint64(odd * odd & mask)
-            yield (windows >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), [
-                (((h + node) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)) * np.uint64(len(self.codes)) >> np.uint64(32)).astype(np.int64)
-                for h in contexts]
-
-    def _mix(self, bit: int, slots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Logits of the predictors, gate, mixed probability of a one, and its bin in the refinement table."""
-        codes = [self.codes[s] for s in slots]
-        inputs = np.stack([_LOGITS[c.view(np.uint8)] for c in codes])
-        gate = sum((c != UNSEEN).astype(np.int64) for c in codes)
-        mixed = np.clip(sum(w[gate] * x for w, x in zip(self.weights[bit].T.astype(np.float32), inputs, strict=True)), -11.9, 11.9)
-        return inputs, gate, 1 / (1 + np.exp(-mixed.astype(float))), ((mixed + 12) * (BINS / 24)).astype(np.int64)
+            node = (np.uint64(1 << bit) | byte >> np.uint64(8 - bit)) * odd
+            yield (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), (
+                ((hashed + node) * np.uint64(0xD6E8FEB86659FD93) >> half) * np.uint64(len(self.codes)) >> half).astype(np.int64)
+
+    def _mix(self, bit: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Logits of the predictors in steps, gate, mixed probability of a one, and its cell in the refinement table."""
+        codes = self.codes.take(slots)
+        gate = np.count_nonzero(codes, axis=0)
+        weights = (self.weights[bit].T * STEP).astype(np.float32)
+        mixed = np.clip(sum(w.take(gate) * x for w, x in zip(weights, codes, strict=True)), -11.9, 11.9)
+        return codes, gate, 1 / (1 + np.exp(-mixed.astype(float))), gate * BINS + ((mixed + 12) * (BINS / 24)).astype(np.int64)
 
     def learn(self, windows: np.ndarray, n: np.ndarray, counts: np.ndarray) -> None:
-        """Predicts the windows, each seen ``n`` times, moves the weights by the outcome, then adds them to ``counts``."""
+        """Predicts the windows, each seen ``n`` times, moves the weights by the outcome, and adds them to ``counts``.
+
+        The counts take part in predictions only when all windows have been predicted.
+        """
         touched = []
-        for bit, (ones, slots) in enumerate(self.slots_of(windows)):
-            inputs, gate, p, place = self._mix(bit, slots)
-            self.refined[:, bit] += np.bincount((ones * GATES + gate) * BINS + place, n, 2 * GATES * BINS).reshape(2, GATES, BINS)
-            slope, error = n * np.maximum(p * (1 - p), 1e-3), n * (ones - p)
-            for g in np.unique(gate):
-                at = gate == g
-                x = inputs[:, at].astype(float)
-                self.precision[bit, g] += (x * slope[at]) @ x.T
-                self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[at])
-            for s in slots:
-                np.add.at(counts, s * 2 + ones, n)
-            if 8 * len(ORDERS) * len(windows) < len(self.codes):
-                touched += slots
+        for start in range(0, len(windows), BLOCK):
+            seen = n[start:start + BLOCK]
+            for bit, (ones, slots) in enumerate(self.slots_of(windows[start:start + BLOCK])):
+                codes, gate, p, cell = self._mix(bit, slots)
+                self.refined[:, bit] += np.bincount(ones * GATES * BINS + cell, seen, 2 * GATES * BINS).reshape(2, GATES, BINS)
+                slope, error = seen * np.maximum(p * (1 - p), 1e-3), seen * (ones - p)
+                for g in np.flatnonzero(np.bincount(gate)):
+                    at = np.flatnonzero(gate == g)
+                    x = codes[:, at] * STEP
+                    self.precision[bit, g] += (x * slope[at]) @ x.T
+                    self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[at])
+                for s in slots * 2 + ones:
+                    np.add.at(counts, s, seen)
+                if 8 * len(ORDERS) * len(windows) < len(self.codes):
+                    touched.append(slots.ravel())
         if touched:
             at = np.concatenate(touched)
             self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
         else:
-            self.codes = codes_of(counts)
+            for start in range(0, len(self.codes), PART):
+                self.codes[start:start + PART] = codes_of(counts[start * 2:(start + PART) * 2])
 
     def learned(self) -> np.ndarray:
         """What the mixer has learned, as numbers whose sums over several learners ``merge`` takes."""
@@ -142,31 +151,72 @@ class BitModel:
     def log10(self, windows: np.ndarray) -> np.ndarray:
         """The log10 probability of each window's byte after the bytes before it."""
         total = np.zeros(len(windows))
-        for bit, (ones, slots) in enumerate(self.slots_of(windows)):
-            _, gate, p, place = self._mix(bit, slots)
-            no, yes = self.refined[:, bit, gate, place]
-            p = (p + (yes + 20 * p) / (no + yes + 20)) / 2
-            total += np.log10(np.where(ones == 1, p, 1 - p))
+        seen = self.refined.sum(axis=0) + 20
+        refined, kept = (self.refined[1] / seen).reshape(8, -1), (20 / seen).reshape(8, -1)
+        for start in range(0, len(windows), BLOCK):
+            chance = np.ones(len(windows[start:start + BLOCK]))
+            for bit, (ones, slots) in enumerate(self.slots_of(windows[start:start + BLOCK])):
+                _, _, p, cell = self._mix(bit, slots)
+                p = (p + refined[bit].take(cell) + kept[bit].take(cell) * p) / 2
+                chance *= np.abs(1 - ones - p)
+            total[start:start + BLOCK] = np.log10(chance)
         return total
 
 
+class RatedWindows:
+    """Scores of the windows a task has met, so that each is rated once; forgotten when they are too many to hold."""
+
+    def __init__(self, model: BitModel, most: int = 4_000_000):
+        self.model, self.most = model, most
+        self.windows, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+
+    def log10(self, windows: np.ndarray) -> np.ndarray:
+        at = pc.fill_null(pc.index_in(pa.array(windows), pa.array(self.windows)), -1).to_numpy()
+        new = at < 0
+        scores = np.empty(len(windows))
+        scores[~new] = self.scores[at[~new]]
+        scores[new] = self.model.log10(windows[new])
+        if len(self.windows) > self.most:
+            self.windows, self.scores = windows, scores
+        else:
+            self.windows, self.scores = np.append(self.windows, windows[new]), np.append(self.scores, scores[new])
+        return scores
+
+
 def codes_of(counts: np.ndarray) -> np.ndarray:
-    """The code of each slot, from its zeros and ones in turn."""
+    """The logit of each slot in steps, from its zeros and ones in turn."""
     no, yes = counts.reshape(-1, 2).T.astype(np.float32)
-    codes = np.clip(np.rint(16 * np.log((yes + 0.2) / (no + 0.2))), -127, 127).astype(np.int8)
-    codes[no + yes == 0] = UNSEEN
-    return codes
+    return np.clip(np.rint(np.log((yes + 0.2) / (no + 0.2)) / STEP), -127, 127).astype(np.int8)
+
+
+def stretches(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct windows and their counts, for stretches of text three times as long as everything before.
+
+    So little is predicted without evidence, and a window that comes again and again
+    is learned from a few times only. Windows are merged when ``most`` are held, and the
+    stretch ends where more than half of them differ.
+    """
+    read, ahead, held, found = 0, 1 << 16, 0, []
 
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        coded = pa.array(np.concatenate([w for w, _ in found])).dictionary_encode()
+        return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), np.concatenate([n for _, n in found])).astype(np.int32)
 
-def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """Texts in stretches as long as everything before, up to ``STRETCH``, so that little is predicted without evidence."""
-    read = 1 << 15
     for batch in batches:
         while batch.num_rows:
-            part = next(text_slices(batch, "text", min(read, STRETCH)))
-            yield part["text"]
-            read += part.nbytes
+            part = next(text_slices(batch, "text", min(ahead, SLICE)))
             batch = batch.slice(part.num_rows)
+            windows, at, first = windows_of(part["text"])
+            found.append((windows, np.bincount(at, minlength=len(windows))))
+            read, held = read + int(first[-1]), held + len(windows)
+            if held > most:
+                found = [joined()]
+                held = len(found[0][0])
+            if read >= ahead or len(found) == 1 and held > most // 2:
+                yield joined()
+                ahead, held, found = max(ahead, 4 * read), 0, []
+    if found:
+        yield joined()
 
 
 def fit_model(docs: DataFrame, text_bytes: int, text_col: str = "text") -> BitModel:
@@ -179,9 +229,8 @@ def fit_model(docs: DataFrame, text_bytes: int, text_col: str = "text") -> BitMo
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = BitModel(slots), np.zeros(slots * 2, np.int32)
-        for texts in stretches(batches):
-            windows, at, _ = windows_of(texts)
-            model.learn(windows, np.bincount(at, minlength=len(windows)).astype(np.int32), counts)
+        for windows, n in stretches(batches):
+            model.learn(windows, n, counts)
         yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([model.learned().tobytes()])], names=["part", "data"])
         for part, values in enumerate(counts.reshape(-1, PART * 2)):
             if values.any():
@@ -264,8 +313,9 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (table, model), keys = lookup.value, {}
+        rated = RatedWindows(model)
         for batch in batches:
-            for part in text_slices(batch, "text", STRETCH):
+            for part in text_slices(batch, "text", SLICE):
                 rows = []
                 for text in part["text"].to_pylist():
                     words, known, base, rest = words_of(text), 0, 0.0, []
@@ -285,7 +335,7 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
                 windows, at, first = windows_of(part["text"])
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
-                                                  pa.array(sums_by_text(model.log10(windows)[at], first))],
+                                                  pa.array(sums_by_text(rated.log10(windows)[at], first))],
                                                  names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

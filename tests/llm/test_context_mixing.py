@@ -43,15 +43,17 @@ def test_score_matches_a_plain_loop():
     model = small_model(["the cat sat on the mat " * 5, "a dog ran to the cat " * 5])
     texts = ["The cat ran", None, "", "über\t\nthe the mat", "cat\0cat"]
     windows, at, first = context_mixing.windows_of(pa.array(texts))
-    scores = model.log10(windows)[at]
+    rated = context_mixing.RatedWindows(model, 10)
+    rated.log10(windows[::2])
+    scores = rated.log10(windows)[at]
     for k, text in enumerate(texts):
         stream, total = b" ".join(context_mixing.words_of(text)) + b" ", 0.0
         for i in range(len(stream)):
             window = np.array([int.from_bytes(stream[max(i - 6, 0):i + 1])], np.uint64)
             for bit, (one, slots) in enumerate(model.slots_of(window)):
                 codes = [int(model.codes[s[0]]) for s in slots]
-                gate = sum(c != context_mixing.UNSEEN for c in codes)
-                mixed = sum(w * c / 16 for w, c in zip(model.weights[bit, gate], codes) if c != context_mixing.UNSEEN)
+                gate = sum(c != 0 for c in codes)
+                mixed = sum(w * c * context_mixing.STEP for w, c in zip(model.weights[bit, gate], codes))
                 mixed = min(max(mixed, -11.9), 11.9)
                 p = 1 / (1 + math.exp(-mixed))
                 no, yes = model.refined[:, bit, gate, int((mixed + 12) * context_mixing.BINS / 24)]
