@@ -127,7 +127,7 @@ class BitModel:
                     self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[at])
                 for s in slots * 2 + ones:
                     np.add.at(counts, s, seen)
-                if 8 * len(ORDERS) * len(windows) < len(self.codes):
+                if len(windows) <= BLOCK:
                     touched.append(slots.ravel())
         if touched:
             at = np.concatenate(touched)
@@ -166,7 +166,7 @@ class BitModel:
 class RatedWindows:
     """Scores of the windows a task has met, so that each is rated once; forgotten when they are too many to hold."""
 
-    def __init__(self, model: BitModel, most: int = 4_000_000):
+    def __init__(self, model: BitModel, most: int = 3_000_000):
         self.model, self.most = model, most
         self.windows, self.scores = np.zeros(0, np.uint64), np.zeros(0)
 
@@ -189,7 +189,7 @@ def codes_of(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log((yes + 0.2) / (no + 0.2)) / STEP), -127, 127).astype(np.int8)
 
 
-def stretches(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def stretches(batches: Iterator[pa.RecordBatch], most: int = 3_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct windows and their counts, for stretches of text three times as long as everything before.
 
     So little is predicted without evidence, and a window that comes again and again
