@@ -130,8 +130,8 @@ class BitModel:
                 if len(windows) <= BLOCK:
                     touched.append(slots.ravel())
         if touched:
-            at = np.concatenate(touched)
-            self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
+            for at in touched:
+                self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
         else:
             for start in range(0, len(self.codes), PART):
                 self.codes[start:start + PART] = codes_of(counts[start * 2:(start + PART) * 2])
@@ -189,7 +189,7 @@ def codes_of(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log((yes + 0.2) / (no + 0.2)) / STEP), -127, 127).astype(np.int8)
 
 
-def stretches(batches: Iterator[pa.RecordBatch], most: int = 3_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def stretches(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct windows and their counts, for stretches of text three times as long as everything before.
 
     So little is predicted without evidence, and a window that comes again and again
@@ -199,15 +199,18 @@ def stretches(batches: Iterator[pa.RecordBatch], most: int = 3_000_000) -> Itera
     read, ahead, held, found = 0, 1 << 16, 0, []
 
     def joined() -> tuple[np.ndarray, np.ndarray]:
-        coded = pa.array(np.concatenate([w for w, _ in found])).dictionary_encode()
-        return coded.dictionary.to_numpy(), np.bincount(coded.indices.to_numpy(), np.concatenate([n for _, n in found])).astype(np.int32)
+        windows, n = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(windows)
+        windows = windows[order]
+        starts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
+        return windows[starts], np.add.reduceat(n[order], starts, dtype=np.int32)
 
     for batch in batches:
         while batch.num_rows:
-            part = next(text_slices(batch, "text", min(ahead, SLICE)))
+            part = next(text_slices(batch, "text", min(ahead, SLICE // 2)))
             batch = batch.slice(part.num_rows)
             windows, at, first = windows_of(part["text"])
-            found.append((windows, np.bincount(at, minlength=len(windows))))
+            found.append((windows, np.bincount(at, minlength=len(windows)).astype(np.int32)))
             read, held = read + int(first[-1]), held + len(windows)
             if held > most:
                 found = [joined()]
@@ -230,6 +233,7 @@ def fit_model(docs: DataFrame, text_bytes: int, text_col: str = "text") -> BitMo
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = BitModel(slots), np.zeros(slots * 2, np.int32)
         for windows, n in stretches(batches):
+            pa.default_memory_pool().release_unused()
             model.learn(windows, n, counts)
         yield pa.RecordBatch.from_arrays([pa.array([-1]), pa.array([model.learned().tobytes()])], names=["part", "data"])
         for part, values in enumerate(counts.reshape(-1, PART * 2)):
