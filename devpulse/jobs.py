@@ -63,11 +63,17 @@ def _answers(spark, d):
 
 
 def _latest_weeks(spark, d):
-    return parse.latest_commit_weeks(read_landed(spark, d, "commit_activity_responses"))
+    return parse.latest_commit_weeks(read_landed(spark, d, "commit_activity_responses"), days=False)
+
+
+def _weekly_lists(spark, d, lists=("week_starts", "commits")):
+    # A re-delivered copy cannot change which series is the latest.
+    weeks = parse.parse_commit_weeks(read_landed(spark, d, "commit_activity_responses"), dedup=False)
+    return commits.latest_weekly_lists(weeks, lists)
 
 
 def _weekly(spark, d):
-    return commits.repo_weekly_commits(_latest_weeks(spark, d))
+    return commits.weekly_rows(_weekly_lists(spark, d, ("week_starts", "commits", "active_days")))
 
 
 def _state(spark, d):
@@ -226,7 +232,7 @@ def repo_weekly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_weekly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly commit volume per repository language."""
-    return commits.language_weekly_commits(_weekly(spark, data_dir), _repo_snapshot(spark, data_dir))
+    return commits.language_weekly_commits(_weekly_lists(spark, data_dir), _repo_snapshot(spark, data_dir))
 
 
 def repo_commit_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +257,7 @@ def pending_stats_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_weekly_questions_vs_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """New questions per language tag per week beside that language's weekly commits."""
-    lang_weekly = commits.language_weekly_commits(_weekly(spark, data_dir), _repo_snapshot(spark, data_dir))
+    lang_weekly = commits.language_weekly_commits(_weekly_lists(spark, data_dir), _repo_snapshot(spark, data_dir))
     return commits.language_weekly_questions_vs_commits(_question_snapshot(spark, data_dir), lang_weekly)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from devpulse.config import MAPPED_LANGUAGES
 from devpulse.functions.columns import epoch_to_day, monday_of, normalize_or_unknown
 from devpulse.functions.text import split_tags
+from devpulse.operators.latest import last_row
 from devpulse.sources.parse import week_totals
 
 
@@ -26,30 +27,63 @@ def _sum_array(arr) -> F.Column:
     return F.aggregate(arr, _zero(), lambda acc, x: acc + x)
 
 
+def weekly_lists(series: DataFrame) -> DataFrame:
+    """Replaces the parsed ``weeks`` of each series by three lists: ``week_starts``, ``commits`` and ``active_days``.
+
+    Elements without a week are skipped; two elements of the same week add up.
+    Plain lists take a sixth of the memory of the parsed weeks, so they are what
+    is sorted, shuffled and joined; rows per week are made last.
+    """
+    dated = F.filter("weeks", lambda w: w["week"].isNotNull())
+    days = F.transform(dated, lambda w: epoch_to_day(w["week"]))
+    totals = week_totals(dated)
+    active = F.transform(dated, lambda w: F.size(F.filter(
+        F.coalesce(w["days"], F.array().cast("array<bigint>")), lambda d: d > 0)))
+    rest = [c for c in series.columns if c != "weeks"]
+    lists = series.select(*rest, days.alias("_days"), totals.alias("_totals"), active.alias("_active"))
+
+    def by_week(values: str, kind: str) -> F.Column:
+        pairs = F.arrays_zip(F.col("_days").alias("day"), F.col(values).alias("value"))
+        added = F.transform(F.array_distinct("_days"), lambda day: F.aggregate(
+            F.filter(pairs, lambda p: p["day"].eqNullSafe(day)), F.lit(0).cast(kind), lambda acc, p: acc + p["value"]))
+        return F.when(F.size(F.array_distinct("_days")) == F.size("_days"), F.col(values)).otherwise(added)
+
+    return lists.select(*rest, F.array_distinct("_days").alias("week_starts"), by_week("_totals", "bigint").alias("commits"),
+                        by_week("_active", "int").alias("active_days"))
+
+
+def latest_weekly_lists(series: DataFrame, lists: Sequence[str] = ("week_starts", "commits")) -> DataFrame:
+    """Those ``lists`` of ``weekly_lists`` for each repository's latest series (latest fetched_at, ties larger response_id).
+
+    ``series`` is ``sources.parse.parse_commit_weeks``; re-delivered copies may stay in it.
+    """
+    return last_row(weekly_lists(series), ["repository"], [F.col("fetched_at"), F.col("response_id")], lists)
+
+
+def weekly_rows(lists: DataFrame) -> DataFrame:
+    """One row per repository and week of its ``weekly_lists``."""
+    rows = lists.select("repository", F.explode(F.arrays_zip("week_starts", "commits", "active_days")).alias("w"))
+    return rows.select("repository", F.col("w.week_starts").alias("week_start"), "w.commits", "w.active_days")
+
+
 def repo_weekly_commits(latest_weeks: DataFrame) -> DataFrame:
     """One row per repository and week of its latest usable series.
 
-    ``latest_weeks`` is ``sources.parse.latest_commit_weeks``. Elements without a
-    week are skipped; two elements of the same week add up.
+    ``latest_weeks`` is ``sources.parse.latest_commit_weeks``, one row per repository.
     """
-    weeks = latest_weeks.select("repository", F.explode("weeks").alias("w")).where(F.col("w.week").isNotNull())
-    rows = weeks.select(
-        "repository",
-        epoch_to_day("w.week").alias("week_start"),
-        F.coalesce(F.col("w.total"), _zero()).alias("commits"),
-        F.size(F.filter(F.coalesce(F.col("w.days"), F.array().cast("array<bigint>")), lambda d: d > 0))
-         .alias("active_days"),
-    )
-    return rows.groupBy("repository", "week_start").agg(
-        F.sum("commits").alias("commits"), F.sum("active_days").cast("int").alias("active_days"))
+    return weekly_rows(weekly_lists(latest_weeks))
+
 
+def language_weekly_commits(lists: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Weekly commit volume per normalized repository language (repositories without details left out).
 
-def language_weekly_commits(weekly: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Weekly commit volume per normalized repository language (repositories without details left out)."""
+    ``lists`` is ``latest_weekly_lists``: a repository finds its language once, not once a week.
+    """
     langs = snapshot.select("repository", normalize_or_unknown("language").alias("language"))
-    # ``weekly`` has one row per repository and week, so counting rows counts distinct repositories.
-    return weekly.join(langs, "repository").groupBy("language", "week_start").agg(
-        F.count(F.lit(1)).alias("repos"), F.sum("commits").alias("commits"))
+    weeks = lists.join(langs, "repository").select("language", F.explode(F.arrays_zip("week_starts", "commits")).alias("w"))
+    # A repository has one element per week, so counting elements counts distinct repositories.
+    return weeks.groupBy("language", F.col("w.week_starts").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("repos"), F.sum("w.commits").alias("commits"))
 
 
 def repo_commit_rolling_avg(weekly: DataFrame, weeks: int = 4) -> DataFrame:

@@ -226,15 +226,19 @@ def commit_activity_series(landing: DataFrame, dedup: bool = True) -> DataFrame:
     )
 
 
-def latest_commit_weeks(landing: DataFrame) -> DataFrame:
+def latest_commit_weeks(landing: DataFrame, days: bool = True) -> DataFrame:
     """Each repository's latest usable series (latest fetched_at, ties larger response_id).
 
     A grouped max of a struct: partial aggregation keeps one candidate per
     repository per task, so a repository that is polled over and over does not
     pile up in one task. Re-delivered copies are equal, so the landing is not
-    de-duplicated first; that saves a shuffle of the largest landing.
+    de-duplicated first; that saves a shuffle of the largest landing. The max
+    sorts whole series in memory: without the ``days`` of each week they take a
+    third of the room.
     """
     weeks = parse_commit_weeks(landing, dedup=False)  # a re-delivered copy cannot change a max
+    if not days:
+        weeks = weeks.withColumn("weeks", F.transform("weeks", lambda w: F.struct(w["total"].alias("total"), w["week"].alias("week"))))
     return pick_row(weeks, ["repository"], [F.col("fetched_at"), F.col("response_id")],
                     ["run_date", "status", "weeks"])
 
