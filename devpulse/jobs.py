@@ -237,7 +237,7 @@ def language_weekly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repo_commit_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week trailing mean of commits for every repository week."""
-    return commits.repo_commit_rolling_avg(_weekly(spark, data_dir))
+    return commits.repo_commit_rolling_avg(_weekly_lists(spark, data_dir))
 
 
 def repo_commit_trend(spark: SparkSession, data_dir: str) -> DataFrame:

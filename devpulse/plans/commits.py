@@ -8,8 +8,10 @@ repository with a grouped max (map-side combined), and only then explodes weeks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.config import MAPPED_LANGUAGES
@@ -86,15 +88,21 @@ def language_weekly_commits(lists: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("repos"), F.sum("w.commits").alias("commits"))
 
 
-def repo_commit_rolling_avg(weekly: DataFrame, weeks: int = 4) -> DataFrame:
+def repo_commit_rolling_avg(lists: DataFrame, weeks: int = 4) -> DataFrame:
     """Trailing mean over the row and up to ``weeks - 1`` earlier rows of the same repository.
 
-    Each repository has one series of about a year of weeks, so a window per
-    repository is small whatever the size of the landing.
+    ``lists`` is ``latest_weekly_lists``. Each repository has one series of about a year
+    of weeks, so the means are taken within its list and no rows are sorted.
     """
-    w = Window.partitionBy("repository").orderBy("week_start").rowsBetween(-(weeks - 1), 0)
-    return weekly.select("repository", "week_start", "commits",
-                         F.avg(F.col("commits").cast("double")).over(w).alias("rolling_avg"))
+    ordered = lists.select("repository", F.sort_array(F.arrays_zip("week_starts", "commits")).alias("s"))
+
+    def mean(i: F.Column) -> F.Column:
+        values = [F.coalesce(F.get("s", i - back)["commits"].cast("double"), F.lit(0.0)) for back in reversed(range(weeks))]
+        return reduce(add, values) / F.least(i + 1, F.lit(weeks))
+
+    rows = ordered.select("repository", F.explode(F.transform("s", lambda w, i: F.struct(
+        w["week_starts"].alias("week_start"), w["commits"].alias("commits"), mean(i).alias("rolling_avg")))).alias("w"))
+    return rows.select("repository", "w.week_start", "w.commits", "w.rolling_avg")
 
 
 def repo_commit_trend(latest_weeks: DataFrame) -> DataFrame:

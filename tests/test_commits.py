@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from devpulse import jobs
 from devpulse.plans import commits
 from devpulse.sources import parse
 from devpulse.sources.landing import LANDING_SCHEMA
@@ -31,7 +32,24 @@ def series(spark):
     return parse.parse_commit_weeks(spark.createDataFrame(rows, LANDING_SCHEMA), dedup=False)
 
 
+def test_rolling_mean_takes_the_row_and_three_before(series):
+    rows = commits.repo_commit_rolling_avg(commits.latest_weekly_lists(series)).where("repository = 'o/a'").collect()
+    assert {r.week_start: r.rolling_avg for r in rows} == {
+        None: 8.0, day(0): 6.5, day(1): 5.0, day(2): 3.75, day(3): 4.0, day(5): 15.25}
+
+
 def test_language_weeks_count_each_repository_once(spark, series):
     snapshot = spark.createDataFrame([("o/a", " Go"), ("o/c", "go"), ("o/d", None)], "repository string, language string")
     rows = commits.language_weekly_commits(commits.latest_weekly_lists(series), snapshot).where("week_start = '2024-01-07'").collect()
     assert [tuple(r) for r in rows] == [("go", day(0), 2, 8)]
+
+
+def steps_after_weeks_become_rows(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[:plan.rindex("Generate explode")]
+
+
+@pytest.mark.parametrize("job", [jobs.repo_commit_rolling_avg])
+def test_rows_per_week_are_never_sorted_or_grouped(spark, sf_dir, job):
+    steps = steps_after_weeks_become_rows(job(spark, sf_dir))
+    assert not [s for s in ("Sort", "Aggregate", "Exchange", "Window") if s in steps]
