@@ -53,3 +53,9 @@ def steps_after_weeks_become_rows(df):
 def test_rows_per_week_are_never_sorted_or_grouped(spark, sf_dir, job):
     steps = steps_after_weeks_become_rows(job(spark, sf_dir))
     assert not [s for s in ("Sort", "Aggregate", "Exchange", "Window") if s in steps]
+
+
+
+
+def test_repositories_find_their_language_before_weeks_become_rows(spark, sf_dir):
+    assert "Join" not in steps_after_weeks_become_rows(jobs.language_weekly_commits(spark, sf_dir))
