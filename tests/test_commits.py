@@ -32,6 +32,13 @@ def series(spark):
     return parse.parse_commit_weeks(spark.createDataFrame(rows, LANDING_SCHEMA), dedup=False)
 
 
+def test_weeks_of_the_latest_series_add_up(series):
+    lists = commits.latest_weekly_lists(series, ["week_starts", "commits", "active_days"])
+    got = {(r.repository, r.week_start): (r.commits, r.active_days) for r in commits.weekly_rows(lists).collect()}
+    assert got == {("o/a", day(5)): (50, 2), ("o/a", day(0)): (5, 3), ("o/a", day(1)): (2, 2), ("o/a", day(2)): (0, 0),
+                   ("o/a", day(3)): (9, 2), ("o/a", None): (8, 0), ("o/c", day(0)): (3, 2)}
+
+
 def test_rolling_mean_takes_the_row_and_three_before(series):
     rows = commits.repo_commit_rolling_avg(commits.latest_weekly_lists(series)).where("repository = 'o/a'").collect()
     assert {r.week_start: r.rolling_avg for r in rows} == {
@@ -49,13 +56,11 @@ def steps_after_weeks_become_rows(df):
     return plan[:plan.rindex("Generate explode")]
 
 
-@pytest.mark.parametrize("job", [jobs.repo_commit_rolling_avg])
+@pytest.mark.parametrize("job", [jobs.repo_weekly_commits, jobs.repo_commit_rolling_avg])
 def test_rows_per_week_are_never_sorted_or_grouped(spark, sf_dir, job):
     steps = steps_after_weeks_become_rows(job(spark, sf_dir))
     assert not [s for s in ("Sort", "Aggregate", "Exchange", "Window") if s in steps]
 
 
-
-
 def test_repositories_find_their_language_before_weeks_become_rows(spark, sf_dir):
     assert "Join" not in steps_after_weeks_become_rows(jobs.language_weekly_commits(spark, sf_dir))
