@@ -41,6 +41,7 @@ BLOCK = 1 << 16
 STEP = 1 / 16
 _LOWER = bytes(LOWER)
 _PRIOR = np.eye(len(ORDERS)) * 10
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def table_slots(text_bytes: int) -> int:
@@ -62,20 +63,54 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct windows of some texts, the window of each byte, and each text's first byte (one more at the end).
+def running(words: list[bytes]) -> bytes:
+    """The words of a text as running text."""
+    return b" ".join(words) + b" "
+
+
+def byte_windows(streams: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The window of each byte of some ``running`` texts, and each text's first byte (one more at the end).
 
     A window is a byte, in the lowest place, with the six before it. Before a text come zeros.
     """
-    streams = [b" ".join(words_of(t)) + b" " for t in texts.to_pylist()]
     lengths = np.array([len(t) for t in streams], np.int64)
     raw = bytes(7) + bytes(6).join(streams)
-    windows = np.ndarray(len(raw) - 7, ">u8", raw, strides=(1,)).astype(np.uint64) & np.uint64((1 << 56) - 1)
+    windows = np.ndarray(len(raw) - 7, ">u8", raw, strides=(1,)).astype(np.uint64)
+    windows &= np.uint64((1 << 56) - 1)
     kept = np.ones(len(windows), bool)
     ends = np.cumsum(lengths + 6)[:-1]
     kept[(ends[:, None] - np.arange(1, 7)).ravel()] = False
-    found = pa.array(windows[kept]).dictionary_encode()
-    return found.dictionary.to_numpy(), found.indices.to_numpy(), np.append(0, np.cumsum(lengths))
+    return windows[kept], np.append(0, np.cumsum(lengths))
+
+
+def grouped(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows, in the order of ``spread``, and the place among them of each window given.
+
+    Plain numbers are sorted fastest, so each holds the upper bits of a spread window
+    and its position. Windows that share those bits may come more than once.
+    """
+    low = np.uint64((1 << len(windows).bit_length()) - 1)
+    keys = spread(windows)
+    keys &= ~low
+    keys |= np.arange(len(windows), dtype=np.uint64)
+    keys.sort()
+    order = (keys & low).view(np.int64)
+    windows = windows[order]
+    new = np.append(True, windows[1:] != windows[:-1])[:len(windows)]
+    at = np.empty(len(windows), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - 1
+    return windows[new], at
+
+
+def spread(windows: np.ndarray) -> np.ndarray:
+    """Another number for each window, with its bits spread over all places."""
+    return windows * _ODD
+
+
+def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct windows of some texts, the window of each byte, and each text's first byte (one more at the end)."""
+    windows, first = byte_windows([running(words_of(t)) for t in texts.to_pylist()])
+    return *grouped(windows), first
 
 
 class BitModel:
@@ -88,22 +123,25 @@ class BitModel:
         self.precision = np.tile(_PRIOR, (8, GATES, 1, 1))
         self.refined = np.zeros((2, 8, GATES, BINS))
 
-    def slots_of(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each bit of the windows' bytes, highest first: the bit, and each predictor's slot for it."""
-        odd, half = np.uint64(0x9E3779B97F4A7C15), np.uint64(32)
+    def slots_of(self, windows: np.ndarray, halves: tuple[int, ...] = (0, 1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bit of these ``halves`` of the windows' bytes, highest first: the bit, and each predictor's slot for it."""
+        upper, mixer = np.uint64(32), np.uint64(0xD6E8FEB86659FD93)
         reach = np.array([[(1 << 8 * k) - 1] for k in ORDERS], np.uint64)
-        hashed = ((windows >> np.uint64(8) & reach) + np.array([[k + 1 << 56] for k in ORDERS], np.uint64)) * odd
+        hashed = ((windows >> np.uint64(8) & reach) + np.array([[k + 1 << 56] for k in ORDERS], np.uint64)) * _ODD
         hashed ^= hashed >> np.uint64(29)
+        hashed *= mixer
         byte = windows & np.uint64(255)
-        for bit in range(8):
-            node = (np.uint64(1 << bit) | byte >> np.uint64(8 - bit)) * odd
-            yield (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64), (
-                ((hashed + node) * np.uint64(0xD6E8FEB86659FD93) >> half) * np.uint64(len(self.codes)) >> half).astype(np.int64)
+        for bit in (b for half in halves for b in range(4 * half, 4 * half + 4)):
+            slots = hashed + (np.uint64(1 << bit) | byte >> np.uint64(8 - bit)) * _ODD * mixer
+            slots >>= upper
+            slots *= np.uint64(len(self.codes))
+            slots >>= upper
+            yield (byte >> np.uint64(7 - bit) & np.uint64(1)).view(np.int64), slots.view(np.int64)
 
     def _mix(self, bit: int, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Logits of the predictors in steps, gate, mixed probability of a one, and its cell in the refinement table."""
         codes = self.codes.take(slots)
-        gate = np.count_nonzero(codes, axis=0)
+        gate = (codes != 0).sum(axis=0, dtype=np.uint8).astype(np.int64)
         weights = (self.weights[bit].T * STEP).astype(np.float32)
         mixed = np.clip(sum(w.take(gate) * x for w, x in zip(weights, codes, strict=True)), -11.9, 11.9)
         return codes, gate, 1 / (1 + np.exp(-mixed.astype(float))), gate * BINS + ((mixed + 12) * (BINS / 24)).astype(np.int64)
@@ -115,20 +153,17 @@ class BitModel:
         """
         touched = []
         for start in range(0, len(windows), BLOCK):
-            seen = n[start:start + BLOCK]
-            for bit, (ones, slots) in enumerate(self.slots_of(windows[start:start + BLOCK])):
-                codes, gate, p, cell = self._mix(bit, slots)
-                self.refined[:, bit] += np.bincount(ones * GATES * BINS + cell, seen, 2 * GATES * BINS).reshape(2, GATES, BINS)
-                slope, error = seen * np.maximum(p * (1 - p), 1e-3), seen * (ones - p)
-                for g in np.flatnonzero(np.bincount(gate)):
-                    at = np.flatnonzero(gate == g)
-                    x = codes[:, at] * STEP
-                    self.precision[bit, g] += (x * slope[at]) @ x.T
-                    self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[at])
-                for s in slots * 2 + ones:
-                    np.add.at(counts, s, seen)
-                if len(windows) <= BLOCK:
-                    touched.append(slots.ravel())
+            block, seen = windows[start:start + BLOCK], n[start:start + BLOCK]
+            # In ascending order, windows that differ only in the lower half of their byte are one until there.
+            alike = block >> np.uint64(4)
+            first = np.flatnonzero(np.append(True, alike[1:] != alike[:-1]))
+            for half, part, times in ((0, block[first], np.add.reduceat(seen, first, dtype=np.int32)), (1, block, seen)):
+                for bit, (ones, slots) in enumerate(self.slots_of(part, (half,)), 4 * half):
+                    self._learn_bit(bit, ones, slots, times)
+                    for s in slots * 2 + ones:
+                        np.add.at(counts, s, times)
+                    if len(windows) <= BLOCK:
+                        touched.append(slots.ravel())
         if touched:
             for at in touched:
                 self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
@@ -136,6 +171,20 @@ class BitModel:
             for start in range(0, len(self.codes), PART):
                 self.codes[start:start + PART] = codes_of(counts[start * 2:(start + PART) * 2])
 
+    def _learn_bit(self, bit: int, ones: np.ndarray, slots: np.ndarray, seen: np.ndarray) -> None:
+        """Moves the weights and the refinement of one bit by its outcomes, each ``seen`` so many times."""
+        codes, gate, p, cell = self._mix(bit, slots)
+        self.refined[:, bit] += np.bincount(ones * GATES * BINS + cell, seen, 2 * GATES * BINS).reshape(2, GATES, BINS)
+        by_gate = np.argsort(gate.astype(np.uint8), kind="stable")
+        inputs = codes.take(by_gate, axis=1) * STEP
+        slope, error = (x.take(by_gate) for x in (seen * np.maximum(p * (1 - p), 1e-3), seen * (ones - p)))
+        ends = np.cumsum(np.bincount(gate, minlength=GATES))
+        for g, (first, end) in enumerate(zip([0, *ends], ends)):
+            if first < end:
+                x = inputs[:, first:end]
+                self.precision[bit, g] += (x * slope[first:end]) @ x.T
+                self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[first:end])
+
     def learned(self) -> np.ndarray:
         """What the mixer has learned, as numbers whose sums over several learners ``merge`` takes."""
         gain = np.einsum("bgij,bgj->bgi", self.precision, self.weights) - self.start @ _PRIOR
@@ -168,18 +217,19 @@ class RatedWindows:
 
     def __init__(self, model: BitModel, most: int = 3_000_000):
         self.model, self.most = model, most
-        self.windows, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+        self.keys, self.scores = np.zeros(0, np.uint64), np.zeros(0)
 
     def log10(self, windows: np.ndarray) -> np.ndarray:
-        at = pc.fill_null(pc.index_in(pa.array(windows), pa.array(self.windows)), -1).to_numpy()
-        new = at < 0
-        scores = np.empty(len(windows))
-        scores[~new] = self.scores[at[~new]]
+        """The model's scores of ``windows``, found fastest in the order of ``grouped``."""
+        if len(self.keys) > self.most:
+            self.keys, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+        keys = spread(windows)
+        at = np.searchsorted(self.keys, keys)
+        new = np.append(self.keys, 0)[at] != keys
+        new |= at == len(self.keys)
+        scores = np.append(self.scores, 0)[at]
         scores[new] = self.model.log10(windows[new])
-        if len(self.windows) > self.most:
-            self.windows, self.scores = windows, scores
-        else:
-            self.windows, self.scores = np.append(self.windows, windows[new]), np.append(self.scores, scores[new])
+        self.keys, self.scores = np.insert(self.keys, at[new], keys[new]), np.insert(self.scores, at[new], scores[new])
         return scores
 
 
@@ -199,18 +249,25 @@ def stretches(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Itera
     read, ahead, held, found = 0, 1 << 16, 0, []
 
     def joined() -> tuple[np.ndarray, np.ndarray]:
+        if len(found) == 1:
+            return found[0]
         windows, n = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(windows)
-        windows = windows[order]
+        # Plain numbers are sorted fastest: a window with up to 255 of its count in the lowest byte, and the rest in more of them.
+        times = (n + 254) // 255
+        packed = np.repeat(windows << np.uint64(8) | np.uint64(255), times)
+        packed[np.cumsum(times) - 1] -= (times * 255 - n).astype(np.uint64)
+        packed.sort()
+        windows = packed >> np.uint64(8)
         starts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
-        return windows[starts], np.add.reduceat(n[order], starts, dtype=np.int32)
+        return windows[starts], np.add.reduceat((packed & np.uint64(255)).astype(np.int32), starts, dtype=np.int32)
 
     for batch in batches:
         while batch.num_rows:
             part = next(text_slices(batch, "text", min(ahead, SLICE // 2)))
             batch = batch.slice(part.num_rows)
-            windows, at, first = windows_of(part["text"])
-            found.append((windows, np.bincount(at, minlength=len(windows)).astype(np.int32)))
+            every, first = byte_windows([running(words_of(t)) for t in part["text"].to_pylist()])
+            windows, n = np.unique(every, return_counts=True)
+            found.append((windows, n.astype(np.int32)))
             read, held = read + int(first[-1]), held + len(windows)
             if held > most:
                 found = [joined()]
@@ -320,9 +377,10 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
         rated = RatedWindows(model)
         for batch in batches:
             for part in text_slices(batch, "text", SLICE):
-                rows = []
+                rows, streams = [], []
                 for text in part["text"].to_pylist():
                     words, known, base, rest = words_of(text), 0, 0.0, []
+                    streams.append(running(words))
                     for word, n in Counter(words).items():
                         key = keys.get(word)
                         if key is None:
@@ -337,7 +395,8 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
                     rows.append((len(words), len((text or "").encode()), known, base, rest))
                 columns = list(zip(*rows, strict=True))
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
-                windows, at, first = windows_of(part["text"])
+                every, first = byte_windows(streams)
+                windows, at = grouped(every)
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
                                                   pa.array(sums_by_text(rated.log10(windows)[at], first))],
                                                  names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score"])

@@ -78,3 +78,34 @@ def test_words_are_likelier_in_their_usual_order(make_docs):
 
 def test_empty_table_has_no_scores(make_docs):
     assert context_mixing.score_texts(make_docs([]), F.lit(True)).collect() == []
+
+
+def test_stretches_count_every_window_once(monkeypatch):
+    # Made up for the test: windows that come far more than 255 times, in several texts and slices.
+    monkeypatch.setattr(context_mixing, "SLICE", 2000)
+    texts = ["the cat sat on the mat " * 90, "a" * 3000, None, "the dog " * 400, "über " * 50]
+    every, first = context_mixing.byte_windows([context_mixing.running(context_mixing.words_of(t)) for t in texts])
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]
+    (windows, n), = context_mixing.stretches(iter(batches))
+    assert first[-1] == len(every)
+    assert dict(zip(windows.tolist(), n.tolist(), strict=True)) == Counter(every.tolist())
+
+
+def test_windows_met_before_are_not_rated_again():
+    model = small_model(["the cat sat on the mat " * 5])
+    rated, asked = context_mixing.RatedWindows(model), []
+    model.log10 = lambda windows: asked.extend(windows.tolist()) or np.zeros(len(windows))
+    for text in ("the cat sat", "the cat ran", "the cat sat"):
+        rated.log10(context_mixing.windows_of(pa.array([text]))[0])
+    assert len(asked) == len(set(asked))
+
+
+def test_windows_alike_but_for_half_a_byte_are_learned_as_one(monkeypatch):
+    # Made up for the test: in "abcdef1" and "abcdef2" the first four bits of the last byte are predicted once.
+    learned = Counter()
+    monkeypatch.setattr(context_mixing.BitModel, "_learn_bit", lambda self, bit, ones, slots, seen: learned.update({bit: len(seen)}))
+    windows = np.array([int.from_bytes(w) for w in (b"abcdef1", b"abcdef2", b"abcdefz")], np.uint64)
+    counts = np.zeros(context_mixing.PART * 2, np.int32)
+    context_mixing.BitModel(context_mixing.PART).learn(windows, np.array([5, 6, 7], np.int32), counts)
+    assert learned == {0: 2, 1: 2, 2: 2, 3: 2, 4: 3, 5: 3, 6: 3, 7: 3}
+    assert counts.sum() == 18 * 8 * len(context_mixing.ORDERS)
