@@ -34,9 +34,11 @@ BINS = 24
 #: The table is summed and stored in parts of this many slots.
 PART = 1 << 16
 #: Text whose windows are looked up at once.
-SLICE = 4 << 20
-#: Windows handled at once; their arrays stay in the processor's cache.
+SLICE = 1 << 20
+#: Windows predicted before the mixer's weights move.
 BLOCK = 1 << 16
+#: Windows handled at once. Their arrays stay in the processor's cache, and in memory that the process has already.
+PIECE = 1 << 14
 #: A slot holds a logit in steps of this size; 0 is no evidence.
 STEP = 1 / 16
 _LOWER = bytes(LOWER)
@@ -83,34 +85,10 @@ def byte_windows(streams: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return windows[kept], np.append(0, np.cumsum(lengths))
 
 
-def grouped(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct windows, in the order of ``spread``, and the place among them of each window given.
-
-    Plain numbers are sorted fastest, so each holds the upper bits of a spread window
-    and its position. Windows that share those bits may come more than once.
-    """
-    low = np.uint64((1 << len(windows).bit_length()) - 1)
-    keys = spread(windows)
-    keys &= ~low
-    keys |= np.arange(len(windows), dtype=np.uint64)
-    keys.sort()
-    order = (keys & low).view(np.int64)
-    windows = windows[order]
-    new = np.append(True, windows[1:] != windows[:-1])[:len(windows)]
-    at = np.empty(len(windows), np.int32)
-    at[order] = np.cumsum(new, dtype=np.int32) - 1
-    return windows[new], at
-
-
-def spread(windows: np.ndarray) -> np.ndarray:
-    """Another number for each window, with its bits spread over all places."""
-    return windows * _ODD
-
-
 def windows_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct windows of some texts, the window of each byte, and each text's first byte (one more at the end)."""
     windows, first = byte_windows([running(words_of(t)) for t in texts.to_pylist()])
-    return *grouped(windows), first
+    return *np.unique(windows, return_inverse=True), first
 
 
 class BitModel:
@@ -121,6 +99,7 @@ class BitModel:
         self.weights = np.full((8, GATES, len(ORDERS)), 0.3)
         self.start = self.weights.copy()
         self.precision = np.tile(_PRIOR, (8, GATES, 1, 1))
+        self.gain = np.zeros((8, GATES, len(ORDERS)))
         self.refined = np.zeros((2, 8, GATES, BINS))
 
     def slots_of(self, windows: np.ndarray, halves: tuple[int, ...] = (0, 1)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -158,12 +137,15 @@ class BitModel:
             alike = block >> np.uint64(4)
             first = np.flatnonzero(np.append(True, alike[1:] != alike[:-1]))
             for half, part, times in ((0, block[first], np.add.reduceat(seen, first, dtype=np.int32)), (1, block, seen)):
-                for bit, (ones, slots) in enumerate(self.slots_of(part, (half,)), 4 * half):
-                    self._learn_bit(bit, ones, slots, times)
-                    for s in slots * 2 + ones:
-                        np.add.at(counts, s, times)
-                    if len(windows) <= BLOCK:
-                        touched.append(slots.ravel())
+                for at in range(0, len(part), PIECE):
+                    for bit, (ones, slots) in enumerate(self.slots_of(part[at:at + PIECE], (half,)), 4 * half):
+                        self._learn_bit(bit, ones, slots, times[at:at + PIECE])
+                        for s in slots * 2 + ones:
+                            np.add.at(counts, s, times[at:at + PIECE])
+                        if len(windows) <= BLOCK:
+                            touched.append(slots.ravel())
+            self.weights += np.linalg.solve(self.precision, self.gain[..., None])[..., 0]
+            self.gain[:] = 0
         if touched:
             for at in touched:
                 self.codes[at] = codes_of(counts.reshape(-1, 2)[at])
@@ -172,18 +154,15 @@ class BitModel:
                 self.codes[start:start + PART] = codes_of(counts[start * 2:(start + PART) * 2])
 
     def _learn_bit(self, bit: int, ones: np.ndarray, slots: np.ndarray, seen: np.ndarray) -> None:
-        """Moves the weights and the refinement of one bit by its outcomes, each ``seen`` so many times."""
+        """Counts the outcomes of one bit, each ``seen`` so many times, for its refinement and the next move of its weights."""
         codes, gate, p, cell = self._mix(bit, slots)
         self.refined[:, bit] += np.bincount(ones * GATES * BINS + cell, seen, 2 * GATES * BINS).reshape(2, GATES, BINS)
-        by_gate = np.argsort(gate.astype(np.uint8), kind="stable")
-        inputs = codes.take(by_gate, axis=1) * STEP
-        slope, error = (x.take(by_gate) for x in (seen * np.maximum(p * (1 - p), 1e-3), seen * (ones - p)))
-        ends = np.cumsum(np.bincount(gate, minlength=GATES))
-        for g, (first, end) in enumerate(zip([0, *ends], ends)):
-            if first < end:
-                x = inputs[:, first:end]
-                self.precision[bit, g] += (x * slope[first:end]) @ x.T
-                self.weights[bit, g] += np.linalg.solve(self.precision[bit, g], x @ error[first:end])
+        slope, error = seen * np.maximum(p * (1 - p), 1e-3), seen * (ones - p)
+        for g in np.flatnonzero(np.bincount(gate)):
+            own = np.flatnonzero(gate == g)
+            x = codes.take(own, axis=1) * STEP
+            self.precision[bit, g] += (x * slope.take(own)) @ x.T
+            self.gain[bit, g] += x @ error.take(own)
 
     def learned(self) -> np.ndarray:
         """What the mixer has learned, as numbers whose sums over several learners ``merge`` takes."""
@@ -202,36 +181,50 @@ class BitModel:
         total = np.zeros(len(windows))
         seen = self.refined.sum(axis=0) + 20
         refined, kept = (self.refined[1] / seen).reshape(8, -1), (20 / seen).reshape(8, -1)
-        for start in range(0, len(windows), BLOCK):
-            chance = np.ones(len(windows[start:start + BLOCK]))
-            for bit, (ones, slots) in enumerate(self.slots_of(windows[start:start + BLOCK])):
+        for start in range(0, len(windows), PIECE):
+            chance = np.ones(len(windows[start:start + PIECE]))
+            for bit, (ones, slots) in enumerate(self.slots_of(windows[start:start + PIECE])):
                 _, _, p, cell = self._mix(bit, slots)
                 p = (p + refined[bit].take(cell) + kept[bit].take(cell) * p) / 2
                 chance *= np.abs(1 - ones - p)
-            total[start:start + BLOCK] = np.log10(chance)
+            total[start:start + PIECE] = np.log10(chance)
         return total
 
 
 class RatedWindows:
-    """Scores of the windows a task has met, so that each is rated once; forgotten when they are too many to hold."""
+    """Scores of the windows a process has met, so that few are rated twice.
 
-    def __init__(self, model: BitModel, most: int = 3_000_000):
+    Each window has two places, by its hash, in tables of at least ``most`` places. A new
+    one takes the first, and the one that was there moves to the second. The tables stay
+    in the process: only the model is sent.
+    """
+
+    def __init__(self, model: BitModel, most: int = 2_000_000):
         self.model, self.most = model, most
-        self.keys, self.scores = np.zeros(0, np.uint64), np.zeros(0)
+        self.keys = np.full((2, 1 << most.bit_length()), np.iinfo(np.uint64).max)
+        self.scores = np.zeros(self.keys.shape)
+
+    def __reduce__(self) -> tuple:
+        return RatedWindows, (self.model, self.most)
 
     def log10(self, windows: np.ndarray) -> np.ndarray:
-        """The model's scores of ``windows``, found fastest in the order of ``grouped``."""
-        if len(self.keys) > self.most:
-            self.keys, self.scores = np.zeros(0, np.uint64), np.zeros(0)
-        keys = spread(windows)
-        at = np.searchsorted(self.keys, keys)
-        new = np.append(self.keys, 0)[at] != keys
-        new |= at == len(self.keys)
-        scores = np.append(self.scores, 0)[at]
-        scores[new] = self.model.log10(windows[new])
-        self.keys, self.scores = np.insert(self.keys, at[new], keys[new]), np.insert(self.scores, at[new], scores[new])
+        """The model's scores of ``windows``."""
+        places = self._places(windows)
+        scores = self.scores[0].take(places)
+        new = np.flatnonzero(self.keys[0].take(places) != windows)
+        scores[new] = self.scores[1].take(places[new])
+        new = new[self.keys[1].take(places[new]) != windows[new]]
+        missing, at = np.unique(windows[new], return_inverse=True)
+        rated, places = self.model.log10(missing), self._places(missing)
+        scores[new] = rated[at]
+        for table, values in ((self.keys, missing), (self.scores, rated)):
+            table[1, places] = table[0, places]
+            table[0, places] = values
         return scores
 
+    def _places(self, windows: np.ndarray) -> np.ndarray:
+        return (windows * _ODD >> np.uint64(64 - self.most.bit_length())).view(np.int64)
+
 
 def codes_of(counts: np.ndarray) -> np.ndarray:
     """The logit of each slot in steps, from its zeros and ones in turn."""
@@ -239,43 +232,59 @@ def codes_of(counts: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log((yes + 0.2) / (no + 0.2)) / STEP), -127, 127).astype(np.int8)
 
 
-def stretches(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def stretches(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct windows and their counts, for stretches of text three times as long as everything before.
 
     So little is predicted without evidence, and a window that comes again and again
     is learned from a few times only. Windows are merged when ``most`` are held, and the
-    stretch ends where more than half of them differ.
+    stretch ends where more than half of them differ. They are held in one array that is
+    sorted where it lies: a window with up to 255 of its count in the lowest byte, and
+    more of them for the rest.
     """
-    read, ahead, held, found = 0, 1 << 16, 0, []
+    read, ahead, held, numbers = 0, 1 << 16, 0, np.empty(most, np.uint64)
 
-    def joined() -> tuple[np.ndarray, np.ndarray]:
-        if len(found) == 1:
-            return found[0]
-        windows, n = (np.concatenate(x) for x in zip(*found, strict=True))
-        # Plain numbers are sorted fastest: a window with up to 255 of its count in the lowest byte, and the rest in more of them.
+    def hold(windows: np.ndarray, n: np.ndarray) -> None:
+        nonlocal held, numbers
         times = (n + 254) // 255
-        packed = np.repeat(windows << np.uint64(8) | np.uint64(255), times)
-        packed[np.cumsum(times) - 1] -= (times * 255 - n).astype(np.uint64)
-        packed.sort()
-        windows = packed >> np.uint64(8)
+        first, held = held, held + int(times.sum())
+        if held > len(numbers):
+            numbers = np.append(numbers[:first], np.empty(held - first, np.uint64))
+        new = numbers[first:held]
+        new[:] = np.repeat(windows, times)
+        new <<= np.uint64(8)
+        new |= np.uint64(255)
+        new[np.cumsum(times) - 1] -= (times * 255 - n).astype(np.uint64)
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        nonlocal held
+        windows, held = numbers[:held], 0
+        windows.sort()
+        n = windows.astype(np.uint8)
+        windows >>= np.uint64(8)
         starts = np.flatnonzero(np.append(True, windows[1:] != windows[:-1]))
-        return windows[starts], np.add.reduceat((packed & np.uint64(255)).astype(np.int32), starts, dtype=np.int32)
+        return windows[starts], np.add.reduceat(n, starts, dtype=np.int32)
 
     for batch in batches:
         while batch.num_rows:
-            part = next(text_slices(batch, "text", min(ahead, SLICE // 2)))
+            part = next(text_slices(batch, "text", min(ahead, 2 * SLICE)))
             batch = batch.slice(part.num_rows)
-            every, first = byte_windows([running(words_of(t)) for t in part["text"].to_pylist()])
-            windows, n = np.unique(every, return_counts=True)
-            found.append((windows, n.astype(np.int32)))
-            read, held = read + int(first[-1]), held + len(windows)
-            if held > most:
-                found = [joined()]
-                held = len(found[0][0])
-            if read >= ahead or len(found) == 1 and held > most // 2:
+            for texts in text_slices(part, "text", SLICE):
+                every, first = byte_windows([running(words_of(t)) for t in texts["text"].to_pylist()])
+                windows, n = np.unique(every, return_counts=True)
+                if held and held + len(windows) > most:
+                    merged = joined()
+                    if len(merged[0]) > most // 2:
+                        yield merged
+                        ahead = max(ahead, 4 * read)
+                    else:
+                        hold(*merged)
+                    del merged
+                hold(windows, n)
+                read += int(first[-1])
+            if read >= ahead:
                 yield joined()
-                ahead, held, found = max(ahead, 4 * read), 0, []
-    if found:
+                ahead = 4 * read
+    if held:
         yield joined()
 
 
@@ -370,11 +379,10 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
 
     rated = written(vocabulary.mapInArrow(rate, "key bigint, n bigint, known bigint, base double"), "word-scores")
     common = {r["key"]: (r["known"], r["base"]) for r in rated.orderBy(F.desc("n"), "key").limit(frequent).collect()}
-    lookup = spark.sparkContext.broadcast((common, model))
+    lookup = spark.sparkContext.broadcast((common, RatedWindows(model)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (table, model), keys = lookup.value, {}
-        rated = RatedWindows(model)
+        (table, rated), keys = lookup.value, {}
         for batch in batches:
             for part in text_slices(batch, "text", SLICE):
                 rows, streams = [], []
@@ -396,9 +404,8 @@ def score_texts(docs: DataFrame, learns: Column, frequent: int = 50_000, id_col:
                 columns = list(zip(*rows, strict=True))
                 types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
                 every, first = byte_windows(streams)
-                windows, at = grouped(every)
                 yield pa.RecordBatch.from_arrays([part["id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
-                                                  pa.array(sums_by_text(rated.log10(windows)[at], first))],
+                                                  pa.array(sums_by_text(rated.log10(every), first))],
                                                  names=["id", "n_tokens", "n_bytes", "known", "base", "rest", "score"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

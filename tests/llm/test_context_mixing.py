@@ -1,5 +1,7 @@
 import math
 import os
+import pickle
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -109,3 +111,26 @@ def test_windows_alike_but_for_half_a_byte_are_learned_as_one(monkeypatch):
     context_mixing.BitModel(context_mixing.PART).learn(windows, np.array([5, 6, 7], np.int32), counts)
     assert learned == {0: 2, 1: 2, 2: 2, 3: 2, 4: 3, 5: 3, 6: 3, 7: 3}
     assert counts.sum() == 18 * 8 * len(context_mixing.ORDERS)
+
+
+def test_held_windows_take_little_memory(monkeypatch):
+    # Made up for the test: texts of random letters, in which nearly every window is new.
+    monkeypatch.setattr(context_mixing, "SLICE", 1 << 15)
+    letters = np.random.default_rng(5).integers(97, 123, (400, 2000), np.uint8)
+    batches = [pa.RecordBatch.from_arrays([pa.array([row.tobytes().decode() for row in letters])], names=["text"])]
+    tracemalloc.start()
+    try:
+        learned = sum(int(n.sum()) for _, n in context_mixing.stretches(iter(batches), 400_000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert learned == 400 * 2002
+    assert peak < 400_000 * 50
+
+
+def test_rated_windows_are_sent_without_their_tables():
+    model = small_model(["the cat sat on the mat " * 5])
+    rated, windows = context_mixing.RatedWindows(model), context_mixing.windows_of(pa.array(["the cat ran"]))[0]
+    sent = pickle.dumps(rated)
+    assert len(sent) < 2 * context_mixing.PART
+    assert pickle.loads(sent).log10(windows).tolist() == rated.log10(windows).tolist()
